@@ -40,16 +40,49 @@ def stamp_ingest_day(clock: Column | None = None) -> Column:
     return utc_day_key(clock if clock is not None else F.current_timestamp()).alias("ts")
 
 
-def land_messages(messages: DataFrame, clock: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def document_fields(doc: Column) -> list[Column]:
+    """The 25 landing columns read from a parsed event document as text.
+
+    Strings come as they are, integers and booleans as their JSON text,
+    fractions as exact decimal text and nested values as compact JSON; keys
+    match case-sensitively and a missing or non-object ``meta`` gives null
+    ``meta_*`` fields.
+    """
+    def text(path: str) -> Column:
+        return F.try_variant_get(doc, path, "string")
+
+    cols = [text("$['$schema']").alias("schema")]
+    cols += [text(f"$.meta.{f}").alias(f"meta_{f}") for f in META_FIELDS]
+    cols += [text(f"$.{f}").alias(f) for f in TOP_FIELDS]
+    return cols
+
+
+def land_messages(
+    messages: DataFrame,
+    clock: Column | None = None,
+    keep: tuple[str, ...] = (),
+    exact_numbers: bool = True,
+) -> DataFrame:
     """Parse and flatten every message into the 26 landing columns.
 
     Null, empty, non-JSON and non-object values give 25 null fields; the row
     is kept. Works on batch and streaming DataFrames. With ``clock=None`` the
     message timestamp stands for the processing clock.
+
+    By default the value is parsed once as a schema-less document, which
+    keeps fractional numbers (event times such as ``1772400000.7``) as exact
+    decimal text and rejects text that is not strict JSON. Build inside
+    :func:`changeline.functions.json.last_key_wins` so a repeated key keeps
+    its last value. ``exact_numbers=False`` reads the value with ``from_json``
+    against the declared change schema instead, which writes fractions in
+    double precision (``1.7724000007E9``).
     """
-    ev = parse_change(F.col("value").cast("string"))
+    if exact_numbers:
+        fields = document_fields(parse_message_value(F.col("value")))
+    else:
+        fields = flatten_change(parse_change(F.col("value").cast("string")))
     day = stamp_ingest_day(clock if clock is not None else F.col("timestamp"))
-    return messages.select(*keep, *flatten_change(ev), day)
+    return messages.select(*keep, *fields, day)
 
 
 def message_problem(value: Column, doc: Column) -> Column:
@@ -81,6 +114,7 @@ def with_message_problem(messages: DataFrame) -> DataFrame:
 
 __all__ = [
     "CHANGE_COLUMNS",
+    "document_fields",
     "decode_value",
     "expand_struct",
     "flatten_change",
