@@ -4,7 +4,7 @@ from changeline.functions.flags import bot_flag, is_bot_change
 from changeline.functions.json import (
     json_document,
     json_kind,
-    json_member_kind,
+    member_kind,
     parse_change,
 )
 from changeline.functions.sse import sse_payload, sse_payload_strip_all
@@ -24,7 +24,7 @@ __all__ = [
     "is_bot_change",
     "json_document",
     "json_kind",
-    "json_member_kind",
+    "member_kind",
     "parse_change",
     "sse_payload",
     "sse_payload_strip_all",

@@ -63,17 +63,26 @@ def _scalar_kind(doc: Column) -> Column:
     )
 
 
-def json_kind(doc) -> Column:
+def first_char(text) -> Column:
+    """First character of the text after JSON white space."""
+    return F.regexp_extract(_col(text), r"^[ \t\n\r]*(.)", 1)
+
+
+def json_kind(doc, text) -> Column:
     """Kind of a parsed document's top-level value.
 
     One of ``object``, ``array``, ``string``, ``number``, ``boolean`` or
-    ``null``; SQL null when the document did not parse.
+    ``null``; SQL null when the document did not parse. ``text`` is the
+    parsed text: once a parse succeeded, its first character tells objects,
+    arrays and strings apart without walking the document.
     """
     d = _col(doc)
+    c = first_char(text)
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(F.try_variant_get(d, "$", "map<string,variant>").isNotNull(), F.lit("object"))
-        .when(F.try_variant_get(d, "$", "array<variant>").isNotNull(), F.lit("array"))
+        .when(c == F.lit("{"), F.lit("object"))
+        .when(c == F.lit("["), F.lit("array"))
+        .when(c == F.lit('"'), F.lit("string"))
         .otherwise(_scalar_kind(d))
     )
 
@@ -83,17 +92,20 @@ def object_key_count(doc) -> Column:
     return F.size(F.try_variant_get(_col(doc), "$", "map<string,variant>"))
 
 
-def json_member_kind(doc, name: str) -> Column:
-    """Kind of a top-level member of an object document.
+def member_kind(member) -> Column:
+    """Kind of a member taken with ``try_variant_get(doc, path, 'variant')``.
 
-    ``absent`` when the object has no such key; otherwise as :func:`json_kind`.
-    Null when the document is not an object.
+    ``absent`` when SQL null (no such key, or the document is not an
+    object), ``null`` for a JSON null, ``number``, ``string``, ``boolean``,
+    or ``nested`` for an object or array.
     """
-    d = _col(doc)
-    obj = F.try_variant_get(d, "$", "map<string,variant>")
-    member = obj.getItem(name)
+    m = _col(member)
+    s = F.schema_of_variant(m)
     return (
-        F.when(obj.isNull(), F.lit(None).cast("string"))
-        .when(~F.map_contains_key(obj, F.lit(name)), F.lit("absent"))
-        .otherwise(json_kind(member))
+        F.when(m.isNull(), F.lit("absent"))
+        .when(F.is_variant_null(m), F.lit("null"))
+        .when(s.rlike(_NUMBER_TYPES), F.lit("number"))
+        .when(s == "STRING", F.lit("string"))
+        .when(s == "BOOLEAN", F.lit("boolean"))
+        .otherwise(F.lit("nested"))
     )

@@ -13,12 +13,12 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     repeated key inside an object keeps its last value instead of failing.
     """
     doc = json_document("body")
-    parsed = responses.select("doc_id", "status", doc.alias("_doc"))
+    parsed = responses.select("doc_id", "status", "body", doc.alias("_doc"))
     return parsed.select(
         "doc_id",
         "status",
         F.col("_doc").isNotNull().alias("valid"),
-        json_kind("_doc").alias("kind"),
+        json_kind("_doc", "body").alias("kind"),
         object_key_count("_doc").alias("keys"),
     )
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeline.functions.json import json_document, json_member_kind
+from changeline.functions.json import first_char, json_document, member_kind
 from changeline.functions.sse import sse_payload, sse_payload_strip_all
 from changeline.operators.scan import DEFAULT_BLOCK_ROWS, ordered_scan
 
@@ -46,46 +46,47 @@ def feed_payloads(lines: DataFrame, strip_all: bool = False) -> DataFrame:
     return lines.select(*FEED_KEYS, "seq", payload.alias("payload")).where(F.col("payload").isNotNull())
 
 
-def payload_reason(doc: Column) -> Column:
-    """Why a payload has no readable event time, or null when it has one.
-
-    ``bad_json``: not valid JSON or not an object; ``no_timestamp``: no
-    top-level timestamp, or it is null; ``bad_timestamp``: a timestamp that is
-    not a JSON number (or not a representable time).
-    """
-    kind = json_member_kind(doc, "timestamp")
-    micros = _timestamp_micros(doc)
-    return (
-        F.when(kind.isNull(), F.lit("bad_json"))
-        .when(kind.isin("absent", "null"), F.lit("no_timestamp"))
-        .when((kind != F.lit("number")) | micros.isNull(), F.lit("bad_timestamp"))
-    )
-
-
-def _timestamp_micros(doc: Column) -> Column:
-    secs = F.try_variant_get(doc, "$.timestamp", "decimal(38,6)")
-    micros = F.when(F.abs(secs) <= F.lit(_MAX_ABS_MICROS // 1_000_000), secs * F.lit(1_000_000))
-    return micros.cast("long")
-
-
 def payload_times(payloads: DataFrame) -> DataFrame:
     """Add ``event_us`` (epoch microseconds), ``event_time``, ``valid`` and ``reason``.
 
     A payload is valid when it is a JSON object whose top-level ``timestamp``
-    is a JSON number; a numeric string is not a number. A repeated key keeps
-    its last value when the DataFrame is built inside
-    :func:`changeline.functions.json.last_key_wins`.
+    is a JSON number (a numeric string is not a number). Otherwise
+    ``reason`` says why: ``bad_json`` (not valid JSON or not an object),
+    ``no_timestamp`` (no top-level timestamp, or it is null) or
+    ``bad_timestamp`` (any other kind of value, or a number outside years
+    1-9999). A repeated key keeps its last value when the DataFrame is built
+    inside :func:`changeline.functions.json.last_key_wins`.
+
+    The document is parsed once; each later step reads the parsed value in
+    its own projection so no parse or lookup is repeated.
     """
-    doc = json_document("payload")
-    parsed = payloads.withColumn("_doc", doc)
-    reason = payload_reason(F.col("_doc"))
-    micros = F.when(reason.isNull(), _timestamp_micros(F.col("_doc")))
-    return parsed.select(
-        *payloads.columns,
+    cols = payloads.columns
+    parsed = payloads.select(*cols, json_document("payload").alias("_doc"))
+    member = parsed.select(
+        *cols,
+        (F.col("_doc").isNotNull() & (first_char("payload") == F.lit("{"))).alias("_obj"),
+        F.try_variant_get("_doc", "$.timestamp", "variant").alias("_ts"),
+    )
+    typed = member.select(
+        *cols,
+        "_obj",
+        member_kind("_ts").alias("_kind"),
+        F.try_variant_get("_ts", "$", "decimal(38,6)").alias("_secs"),
+    )
+    in_range = F.abs(F.col("_secs")) <= F.lit(_MAX_ABS_MICROS // 1_000_000)
+    reason = (
+        F.when(~F.col("_obj"), F.lit("bad_json"))
+        .when(F.col("_kind").isin("absent", "null"), F.lit("no_timestamp"))
+        .when((F.col("_kind") != F.lit("number")) | ~in_range, F.lit("bad_timestamp"))
+    )
+    reasoned = typed.select(*cols, "_secs", reason.alias("reason"))
+    micros = F.when(F.col("reason").isNull(), (F.col("_secs") * F.lit(1_000_000)).cast("long"))
+    return reasoned.select(
+        *cols,
         micros.alias("event_us"),
         F.timestamp_micros(micros).alias("event_time"),
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
+        F.col("reason").isNull().alias("valid"),
+        "reason",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeline.functions.json import json_document, json_kind, parse_change
+from changeline.functions.json import first_char, json_document, parse_change
 from changeline.functions.time import utc_day_key
 from changeline.schemas import CHANGE_COLUMNS, META_FIELDS, TOP_FIELDS
 
@@ -85,31 +85,38 @@ def land_messages(
     return messages.select(*keep, *fields, day)
 
 
-def message_problem(value: Column, doc: Column) -> Column:
+def message_problem(value: Column, doc: Column, text: Column) -> Column:
     """Why a message value cannot be landed as an event, or null when it can.
 
     ``null`` (no value), ``empty`` (zero bytes), ``invalid_json`` (not UTF-8
     or not one well-formed JSON value) or ``not_object`` (valid JSON of
-    another kind). ``doc`` is the value parsed with :func:`json_document`.
+    another kind). ``doc`` is the value parsed with :func:`json_document`
+    from ``text``, the value's UTF-8 text.
     """
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.octet_length(value) == 0, F.lit("empty"))
         .when(doc.isNull(), F.lit("invalid_json"))
-        .when(json_kind(doc) != F.lit("object"), F.lit("not_object"))
+        .when(first_char(text) != F.lit("{"), F.lit("not_object"))
     )
 
 
+def message_text(value: Column) -> Column:
+    """Message bytes as text; null when they are not valid UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
+
+
 def parse_message_value(value: Column) -> Column:
     """Parse message bytes as one JSON document; null when not valid UTF-8 JSON."""
-    text = F.try_validate_utf8(value.cast("string"))
-    return json_document(text)
+    return json_document(message_text(value))
 
 
 def with_message_problem(messages: DataFrame) -> DataFrame:
     """Add ``problem`` (see :func:`message_problem`) to a message DataFrame."""
-    doc = parse_message_value(F.col("value"))
-    return messages.withColumn("problem", message_problem(F.col("value"), doc))
+    cols = messages.columns
+    parsed = messages.select(*cols, message_text(F.col("value")).alias("_text"))
+    parsed = parsed.select(*cols, "_text", json_document("_text").alias("_doc"))
+    return parsed.select(*cols, message_problem(F.col("value"), F.col("_doc"), F.col("_text")).alias("problem"))
 
 
 __all__ = [

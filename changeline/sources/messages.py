@@ -9,6 +9,7 @@ stream, so every job downstream of the source is the same in both cases.
 from pyspark.sql import DataFrame, SparkSession
 
 from changeline.schemas import MESSAGE_SCHEMA
+from changeline.sources.files import parquet_stream
 
 
 def kafka_source(
@@ -50,15 +51,6 @@ def kafka_batch_from_time(
     )
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A folder and an optional file-name filter for a file or folder path."""
-    p = path.rstrip("/")
-    if p.endswith(".parquet"):
-        folder, _, name = p.rpartition("/")
-        return folder, name
-    return p, None
-
-
 def message_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -68,13 +60,7 @@ def message_stream(
     are taken oldest first, so the first run starts from the earliest message,
     like ``startingOffsets=earliest``.
     """
-    folder, name = _split(path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return parquet_stream(spark, MESSAGE_SCHEMA, path, max_files_per_trigger)
 
 
 def messages_table(spark: SparkSession, path: str) -> DataFrame:
