@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeline.functions.json import first_char, json_document, member_kind
+from changeline.functions.once import evaluate_once
 from changeline.functions.sse import sse_payload, sse_payload_strip_all
 from changeline.operators.scan import DEFAULT_BLOCK_ROWS, ordered_scan
 
@@ -46,6 +47,22 @@ def feed_payloads(lines: DataFrame, strip_all: bool = False) -> DataFrame:
     return lines.select(*FEED_KEYS, "seq", payload.alias("payload")).where(F.col("payload").isNotNull())
 
 
+def _payload_facts(doc: Column) -> Column:
+    """(event_us, reason) of one parsed payload; see :func:`payload_times`."""
+    ts = F.try_variant_get(doc, "$.timestamp", "variant")
+    kind = member_kind(ts)
+    secs = F.try_variant_get(ts, "$", "decimal(38,6)")
+    is_object = doc.isNotNull() & (first_char("payload") == F.lit("{"))
+    in_range = F.abs(secs) <= F.lit(_MAX_ABS_MICROS // 1_000_000)
+    reason = (
+        F.when(~is_object, F.lit("bad_json"))
+        .when(kind.isin("absent", "null"), F.lit("no_timestamp"))
+        .when((kind != F.lit("number")) | ~in_range, F.lit("bad_timestamp"))
+    )
+    micros = F.when(reason.isNull(), (secs * F.lit(1_000_000)).cast("long"))
+    return F.struct(micros.alias("event_us"), reason.alias("reason"))
+
+
 def payload_times(payloads: DataFrame) -> DataFrame:
     """Add ``event_us`` (epoch microseconds), ``event_time``, ``valid`` and ``reason``.
 
@@ -55,36 +72,15 @@ def payload_times(payloads: DataFrame) -> DataFrame:
     ``no_timestamp`` (no top-level timestamp, or it is null) or
     ``bad_timestamp`` (any other kind of value, or a number outside years
     1-9999). A repeated key keeps its last value when the DataFrame is built
-    inside :func:`changeline.functions.json.last_key_wins`.
-
-    The document is parsed once; each later step reads the parsed value in
-    its own projection so no parse or lookup is repeated.
+    inside :func:`changeline.functions.json.last_key_wins`. Each payload is
+    parsed once, whatever filters follow.
     """
     cols = payloads.columns
-    parsed = payloads.select(*cols, json_document("payload").alias("_doc"))
-    member = parsed.select(
-        *cols,
-        (F.col("_doc").isNotNull() & (first_char("payload") == F.lit("{"))).alias("_obj"),
-        F.try_variant_get("_doc", "$.timestamp", "variant").alias("_ts"),
-    )
-    typed = member.select(
-        *cols,
-        "_obj",
-        member_kind("_ts").alias("_kind"),
-        F.try_variant_get("_ts", "$", "decimal(38,6)").alias("_secs"),
-    )
-    in_range = F.abs(F.col("_secs")) <= F.lit(_MAX_ABS_MICROS // 1_000_000)
-    reason = (
-        F.when(~F.col("_obj"), F.lit("bad_json"))
-        .when(F.col("_kind").isin("absent", "null"), F.lit("no_timestamp"))
-        .when((F.col("_kind") != F.lit("number")) | ~in_range, F.lit("bad_timestamp"))
-    )
-    reasoned = typed.select(*cols, "_secs", reason.alias("reason"))
-    micros = F.when(F.col("reason").isNull(), (F.col("_secs") * F.lit(1_000_000)).cast("long"))
-    return reasoned.select(
+    facts = evaluate_once(payloads, cols, json_document("payload"), _payload_facts)
+    return facts.select(
         *cols,
-        micros.alias("event_us"),
-        F.timestamp_micros(micros).alias("event_time"),
+        "event_us",
+        F.timestamp_micros("event_us").alias("event_time"),
         F.col("reason").isNull().alias("valid"),
         "reason",
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeline.functions.json import first_char, json_document, parse_change
+from changeline.functions.once import evaluate_once
 from changeline.functions.time import utc_day_key
 from changeline.schemas import CHANGE_COLUMNS, META_FIELDS, TOP_FIELDS
 
@@ -111,12 +112,30 @@ def parse_message_value(value: Column) -> Column:
     return json_document(message_text(value))
 
 
+def with_parsed_value(messages: DataFrame) -> DataFrame:
+    """Add ``doc`` (the value parsed as one JSON document) and ``problem``.
+
+    The value is decoded and parsed once per message, whatever filters on
+    ``problem`` follow (see :func:`message_problem`).
+    """
+    cols = messages.columns
+
+    def facts(text: Column) -> Column:
+        doc = json_document(text)
+        return F.struct(doc.alias("doc"), message_problem(F.col("value"), doc, text).alias("problem"))
+
+    return evaluate_once(messages, cols, message_text(F.col("value")), facts)
+
+
 def with_message_problem(messages: DataFrame) -> DataFrame:
     """Add ``problem`` (see :func:`message_problem`) to a message DataFrame."""
-    cols = messages.columns
-    parsed = messages.select(*cols, message_text(F.col("value")).alias("_text"))
-    parsed = parsed.select(*cols, "_text", json_document("_text").alias("_doc"))
-    return parsed.select(*cols, message_problem(F.col("value"), F.col("_doc"), F.col("_text")).alias("problem"))
+    return with_parsed_value(messages).drop("doc")
+
+
+def land_parsed(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Landing columns of messages already parsed by :func:`with_parsed_value`."""
+    day = stamp_ingest_day(clock if clock is not None else F.col("timestamp"))
+    return parsed.select(*document_fields(F.col("doc")), day)
 
 
 __all__ = [

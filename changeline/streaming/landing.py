@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeline.functions.json import last_key_wins
 from changeline.functions.time import utc_day_key
-from changeline.operators.landing import land_messages, with_message_problem
+from changeline.operators.landing import land_messages, land_parsed, with_parsed_value
 from changeline.schemas import LANDING_SCHEMA
 from changeline.session import hadoop_list
 
@@ -106,8 +106,8 @@ def land_changes_checked(
     guard_checkpoint(spark, path, good_ckpt)
     guard_checkpoint(spark, quarantine, bad_ckpt)
     with last_key_wins(spark):
-        checked = with_message_problem(messages)
-        good = land_messages(checked.where(F.col("problem").isNull()), clock)
+        checked = with_parsed_value(messages)
+    good = land_parsed(checked.where(F.col("problem").isNull()), clock)
     bad = checked.where(F.col("problem").isNotNull()).select(
         "topic", "partition", "offset", "value", "problem", utc_day_key(F.col("timestamp")).alias("ts")
     )
