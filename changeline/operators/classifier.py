@@ -18,7 +18,7 @@ from changeline.functions.time import epoch_text_to_seconds
 from changeline.operators.reports import first_landing_per_event
 
 FEATURE_COLUMNS = ["user", "type", "wiki", "namespace", "title", "comment", "timestamp"]
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 15
 
 
 def labelled_events(landed: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def with_tokens(df: DataFrame) -> DataFrame:
 def bot_pipeline() -> Pipeline:
     """Hashed binary token counts into an L2-regularised logistic regression."""
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001)
     return Pipeline(stages=[tf, lr])
 
 
