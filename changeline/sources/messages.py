@@ -18,19 +18,25 @@ def kafka_source(
     topic: str,
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    starting_millis: int | None = None,
 ) -> DataFrame:
     """Subscribe to one Kafka topic as a stream, from the oldest retained offset by default.
 
-    ``starting`` may also be a JSON offsets map or ``latest``; a checkpoint
-    takes precedence after the first run. ``max_offsets_per_trigger`` bounds
-    micro-batch size (and so file sizes downstream).
+    ``starting`` may also be a JSON offsets map or ``latest``.
+    ``starting_millis`` instead starts every partition at its first offset
+    appended at or after that time. A checkpoint takes precedence after the
+    first run. ``max_offsets_per_trigger`` bounds micro-batch size (and so
+    file sizes downstream).
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", starting)
     )
+    if starting_millis is not None:
+        reader = reader.option("startingTimestamp", str(starting_millis))
+    else:
+        reader = reader.option("startingOffsets", starting)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()

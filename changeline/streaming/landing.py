@@ -116,6 +116,27 @@ def land_changes_checked(
     return q1, q2
 
 
+def replay_from_time(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    start_millis: int,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Re-land a Kafka topic into a new table, each partition from its first offset at or after a time.
+
+    Needs a new sink and a new checkpoint: the offsets found by time apply
+    only to a query's first run, and :func:`guard_checkpoint` refuses a sink
+    that already holds rows.
+    """
+    from changeline.sources.messages import kafka_source
+
+    source = kafka_source(spark, servers, topic, starting_millis=start_millis)
+    return land_changes(spark, source, path, checkpoint, trigger=trigger)
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing table with its declared schema (``ts`` as text, not an inferred int)."""
     return spark.read.schema(LANDING_SCHEMA).option("basePath", path).parquet(path)

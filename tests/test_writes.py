@@ -129,3 +129,23 @@ def test_archive_round_trip(spark, scratch):
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [4]
     lines = spark.read.text(f"{scratch}/docs").collect()
     assert len(lines) == 4 and all("\n" not in r.value for r in lines)
+
+
+def test_salary_summary_from_files_matches_lines(spark, scratch):
+    base = data_dir("sf0.01")
+    lines = spark.read.parquet(f"{base}/staff_lines.parquet")
+    by_file = {}
+    for r in lines.orderBy("file", "line_no").collect():
+        by_file.setdefault(r.file, []).append(r.line)
+    paths = []
+    for i, (_, records) in enumerate(sorted(by_file.items())):
+        path = f"{scratch}/export_{i}.csv"
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(records) + "\n")
+        paths.append(path)
+    from_files = staff.salary_summary_from_files(spark, paths, f"{scratch}/s1", f"{scratch}/m1", f"{scratch}/q1")
+    from_lines = staff.salary_summary(spark, lines, f"{scratch}/s2", f"{scratch}/m2", f"{scratch}/q2")
+    assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
+    assert spark.read.parquet(f"{scratch}/q1").count() == spark.read.parquet(f"{scratch}/q2").count()
+    with pytest.raises(staff.StaffLoadError):
+        staff.salary_summary_from_files(spark, paths, f"{scratch}/s3", f"{scratch}/m3", strict=True)
