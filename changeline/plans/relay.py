@@ -122,7 +122,9 @@ def relay_feed(
     if strict:
         failures = gate.first_failure(skipped).checkpoint(eager=True)
         accepted = gate.delivered_before_failure(accepted, failures)
-    out = accepted.select("feed_id", "conn_id", "seq", "event_time", "payload")
+    # One computation of the accepted events serves publishing and the returned result,
+    # and no longer depends on the saved state replaced below.
+    out = accepted.select("feed_id", "conn_id", "seq", "event_time", "payload").checkpoint(eager=True)
     publish_messages(shape_messages(out, runs, ordered=True), topic, servers)
     if quarantine_path:
         skipped.select("feed_id", "conn_id", "seq", "reason", "payload").write.mode("append").parquet(quarantine_path)
