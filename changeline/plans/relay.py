@@ -213,3 +213,9 @@ def relay_feed_strict_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     failures = gate.first_failure(gate.skipped_before_stop(events, cursor))
     delivered = gate.delivered_before_failure(accepted, failures)
     return delivered.select("feed_id", "conn_id", "seq", "event_time", "payload")
+
+
+def relay_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid payloads the relay meets before each connection's stop, with the reason."""
+    events, cursor, _ = gate_feed(spark, _lines(spark, tables_dir), _runs(spark, tables_dir))
+    return gate.skipped_before_stop(events, cursor).select("feed_id", "conn_id", "seq", "reason", "payload")

@@ -34,6 +34,7 @@ CASES = [
     (relay.gate_drop_report_from_tables, "gate_drop_report"),
     (relay.publish_messages_from_tables, "publish_messages"),
     (relay.relay_feed_from_tables, "relay_feed"),
+    (relay.relay_quarantine_from_tables, "relay_quarantine"),
     (streams.relay_stream_from_tables, "relay_feed"),
     (staff.staff_load_from_tables, "staff_load"),
     (staff.staff_quarantine_from_tables, "staff_quarantine"),
@@ -75,6 +76,7 @@ def test_tie_open_job_matches_sql(spark, job, sql):
     [
         (relay.carry_cursor_from_tables, "carry_cursor"),
         (relay.relay_feed_from_tables, "relay_feed"),
+    (relay.relay_quarantine_from_tables, "relay_quarantine"),
         (rollup.daily_rollup_from_tables, "day_rollup"),
     ],
     ids=["carry_cursor", "relay_feed", "daily_rollup"],
