@@ -1,4 +1,4 @@
-"""Bot-edit classifier: hashed token features and logistic regression with Spark ML.
+"""Bot-edit classifier: hashed token features and multinomial naive Bayes with Spark ML.
 
 Labels come from the landed bot flag ('true' or 'false' exactly); the flag
 itself is never a feature. Features are hashed tokens of the editor name (and
@@ -8,7 +8,7 @@ column functions so feature extraction stays inside whole-stage code.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -54,10 +54,15 @@ def with_tokens(df: DataFrame) -> DataFrame:
 
 
 def bot_pipeline() -> Pipeline:
-    """Hashed binary token counts into an L2-regularised logistic regression."""
+    """Hashed binary token counts into a multinomial naive Bayes model.
+
+    Training is a single aggregation pass over the labelled events (token
+    counts per class), so it costs one scan at any size, where an iterative
+    model would read the data once per iteration.
+    """
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001)
-    return Pipeline(stages=[tf, lr])
+    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
+    return Pipeline(stages=[tf, nb])
 
 
 def fit_bot_model(train: DataFrame) -> PipelineModel:
