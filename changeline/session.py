@@ -2,8 +2,8 @@
 
 Jobs that need a folder of their own put it under the session's
 ``spark.checkpoint.dir``, the shared folder a cluster names for lineage cuts.
-Only a local session without that setting gets a private temporary folder, and
-the setting is then filled in so later calls agree.
+Only a local session without that setting gets a private temporary folder, set
+as the context's checkpoint folder so later calls agree.
 """
 
 import tempfile
@@ -22,9 +22,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="changeline-")
-        spark.conf.set(_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        # The setting cannot change in a running session; the context's
+        # checkpoint folder can, and later calls read it back from there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

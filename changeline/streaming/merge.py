@@ -53,7 +53,16 @@ def merge_partitions(
     overwrite, so untouched partitions are never read or written.
     """
     spark = batch.sparkSession
-    new = batch.withColumn(partition_col, partition_of)
+    # The micro-batch is read twice (its partitions, then the merge); keep it
+    # instead of running the streaming plan again.
+    new = batch.withColumn(partition_col, partition_of).persist()
+    try:
+        _merge_touched(spark, new, path, keys, partition_col, read_table)
+    finally:
+        new.unpersist()
+
+
+def _merge_touched(spark, new: DataFrame, path: str, keys: list[str], partition_col: str, read_table) -> None:
     touched = [r[0] for r in new.select(partition_col).distinct().collect()]
     if not touched:
         return
