@@ -225,15 +225,28 @@ def skipped_before_stop(events: DataFrame, cursor: DataFrame) -> DataFrame:
 
 
 def gate_drop_report(events: DataFrame, cursor: DataFrame) -> DataFrame:
-    """Per connection: valid events, accepted, dropped, and dropped ones that were fresh."""
+    """Per connection: valid events seen, accepted, dropped, and dropped ones that were fresh.
+
+    Events are joined to their connection's stop (the events on the left, so
+    a connection holding most events can be split by adaptive skew handling)
+    and counted with a partial aggregate; connections without valid events
+    are added back from the small per-connection table with zero counts.
+    """
     v = events.where("valid").select(*FEED_KEYS, "seq", "event_us")
-    j = cursor.join(v, FEED_KEYS, "left")
+    stops = cursor.select(*FEED_KEYS, "stop_seq", "cutoff_us")
     dropped = F.col("stop_seq").isNotNull() & (F.col("seq") >= F.col("stop_seq"))
-    return j.groupBy(*FEED_KEYS).agg(
-        F.count("seq").alias("valid_events"),
-        F.first("accepted").alias("accepted"),
-        F.count_if(dropped).cast("long").alias("dropped"),
-        F.count_if(dropped & (F.col("event_us") >= F.col("cutoff_us"))).cast("long").alias("fresh_dropped"),
+    counts = v.join(stops, FEED_KEYS).groupBy(*FEED_KEYS).agg(
+        F.count(F.lit(1)).alias("valid_events"),
+        F.count_if(dropped).alias("dropped"),
+        F.count_if(dropped & (F.col("event_us") >= F.col("cutoff_us"))).alias("fresh_dropped"),
+    )
+    j = cursor.select(*FEED_KEYS, "accepted").join(counts, FEED_KEYS, "left")
+    return j.select(
+        *FEED_KEYS,
+        F.coalesce("valid_events", F.lit(0)).cast("long").alias("valid_events"),
+        F.col("accepted").cast("long").alias("accepted"),
+        F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
+        F.coalesce("fresh_dropped", F.lit(0)).cast("long").alias("fresh_dropped"),
     )
 
 
