@@ -26,9 +26,18 @@ def _read_rollup_with_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ROLLUP_TABLE_SCHEMA).option("basePath", path).parquet(path)
 
 
-def rollup_counts_stream(landed: DataFrame) -> DataFrame:
-    """Streaming distinct-comment counts per rollup group (to run in update mode)."""
-    pairs = rollup_inputs(landed).dropDuplicates([*ROLLUP_KEYS, "comment"])
+def rollup_counts_stream(landed: DataFrame, state_days: int | None = None) -> DataFrame:
+    """Streaming distinct-comment counts per rollup group (to run in update mode).
+
+    With ``state_days`` the state of processing days more than that many days
+    behind the newest day seen is dropped (a watermark on ``ts``), and rows
+    of such days arriving later are ignored; by default every day stays
+    exact and the state keeps growing.
+    """
+    inputs = rollup_inputs(landed)
+    if state_days is not None:
+        inputs = inputs.withWatermark("ts", f"{state_days} days")
+    pairs = inputs.dropDuplicates([*ROLLUP_KEYS, "comment"])
     counted = pairs.groupBy(*ROLLUP_KEYS).agg(F.count("comment").cast("int").alias("count_comments"))
     return counted.select(*ROLLUP_COLUMNS)
 
@@ -41,11 +50,19 @@ def merge_rollup_batch(batch: DataFrame, target: str) -> None:
 
 
 def streaming_rollup(
-    spark: SparkSession, landed: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    landed: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_days: int | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the rollup table at ``target`` from a stream of landed rows."""
+    """Start maintaining the rollup table at ``target`` from a stream of landed rows.
+
+    See :func:`rollup_counts_stream` for ``state_days``.
+    """
     w = (
-        rollup_counts_stream(landed)
+        rollup_counts_stream(landed, state_days)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, _batch_id: merge_rollup_batch(df, target))

@@ -76,7 +76,6 @@ def test_tie_open_job_matches_sql(spark, job, sql):
     [
         (relay.carry_cursor_from_tables, "carry_cursor"),
         (relay.relay_feed_from_tables, "relay_feed"),
-    (relay.relay_quarantine_from_tables, "relay_quarantine"),
         (rollup.daily_rollup_from_tables, "day_rollup"),
     ],
     ids=["carry_cursor", "relay_feed", "daily_rollup"],

@@ -71,3 +71,21 @@ def test_relay_stream_restart_mid_connection(spark, scratch):
     want = relay_feed_from_tables(spark, base)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_bounded_state_options_keep_in_order_results(spark, scratch):
+    from changeline.streaming.counts import day_counts, read_day_counts
+
+    base = data_dir("sf0.001")
+    landed = spark.read.parquet(f"{base}/landed_changes.parquet")
+    target = f"{scratch}/rollup"
+    streaming_rollup(spark, landed_stream(spark, f"{base}/landed_changes.parquet"), target, f"{scratch}/c1",
+                     ONCE, state_days=2).awaitTermination()
+    got = rollup_table.read_rollup_table(spark, target)
+    want = rollup_changes(landed)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    a, b = f"{scratch}/exact", f"{scratch}/bounded"
+    for root, days in ((a, None), (b, 2)):
+        for q in day_counts(spark, message_stream(spark, f"{base}/change_messages.parquet"), root, ONCE, days):
+            q.awaitTermination()
+    assert read_day_counts(spark, a).exceptAll(read_day_counts(spark, b)).count() == 0
