@@ -35,17 +35,25 @@ def daily_rollup(spark: SparkSession, source: str, target: str, day: str) -> Dat
     return rollup_table.read_rollup_table(spark, target, day)
 
 
-def rollup_backfill(spark: SparkSession, source: str, target: str) -> DataFrame:
+def rollup_backfill(spark: SparkSession, source: str, target: str, one_job: bool = False) -> DataFrame:
     """Rebuild every processing day present in the landing table.
 
-    All days are rolled up in one job and written with a dynamic partition
-    overwrite: each landed day replaces its own partition of the target as a
-    whole, and days with no landed rows stay as they were. Every landed day
-    yields at least one rollup row, so each one is replaced. Rerunning gives
-    the same target. Returns the whole target afterwards.
+    By default each landed day is rolled up from its own partition of the
+    source and written over its own partition of the target, one day at a
+    time: a failure leaves every finished day rebuilt and the rest as they
+    were, and a rerun gives the same target. The day keys come from one
+    aggregate over ``ts`` (partition values on a partitioned table).
+    ``one_job=True`` rolls all days up in a single job with a dynamic
+    partition overwrite instead. Days of the target with no landed rows
+    stay as they were. Returns the whole target afterwards.
     """
     landed = read_landing(spark, source).where(F.col("ts").isNotNull())
-    rollup_table.overwrite_days(rollup_changes(landed), target)
+    if one_job:
+        rollup_table.overwrite_days(rollup_changes(landed), target)
+    else:
+        days = sorted(r["ts"] for r in landed.select("ts").distinct().collect())
+        for day in days:
+            rollup_table.overwrite_partition(rollup_changes(filter_day(landed, day)), target, day)
     return rollup_table.read_rollup_table(spark, target)
 
 

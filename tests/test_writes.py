@@ -149,3 +149,16 @@ def test_salary_summary_from_files_matches_lines(spark, scratch):
     assert spark.read.parquet(f"{scratch}/q1").count() == spark.read.parquet(f"{scratch}/q2").count()
     with pytest.raises(staff.StaffLoadError):
         staff.salary_summary_from_files(spark, paths, f"{scratch}/s3", f"{scratch}/m3", strict=True)
+
+
+def test_backfill_day_by_day_equals_one_job(spark):
+    from changeline.plans.rollup import rollup_backfill
+
+    base = data_dir("sf0.01")
+    history = spark.read.parquet(f"{base}/rollup_history.parquet")
+    a = seed_target(spark, history, "backfill-a")
+    b = seed_target(spark, history, "backfill-b")
+    da = rollup_backfill(spark, f"{base}/landed_changes.parquet", a)
+    db = rollup_backfill(spark, f"{base}/landed_changes.parquet", b, one_job=True)
+    assert da.count() == db.count()
+    assert da.exceptAll(db).count() == 0
