@@ -9,7 +9,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """Reference SQL (DuckDB dialect) stored beside the jobs as ``<name>.sql``.
+    """Expected-result SQL (DuckDB dialect) stored beside the jobs as ``<name>.sql``.
 
     Each file states what one job returns over the project's tables, written
     independently of the Spark plan; the tests compare the two.

@@ -1,4 +1,4 @@
-"""Each job's result equals its reference SQL, run by DuckDB over the same tables."""
+"""Each job's result equals its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 

@@ -16,7 +16,7 @@ from changeline.plans.relay import gate_feed
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def reference_gate(lines, starts, lookback=60):
+def walk_gate(lines, starts, lookback=60):
     """Walk each feed's connections in order, exactly as the rules read."""
     import json
 
@@ -112,9 +112,9 @@ def random_feed(seed, feeds=3, conns=4, lines_per=25):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3, 4])
-def test_gate_matches_reference_walk(spark, seed):
+def test_gate_matches_direct_walk(spark, seed):
     lines, starts = random_feed(seed)
-    want_acc, want_cur = reference_gate(lines, starts)
+    want_acc, want_cur = walk_gate(lines, starts)
     acc, cur = run_gate(spark, lines, starts)
     assert acc == sorted(want_acc)
     assert cur == want_cur
