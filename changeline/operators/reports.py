@@ -17,6 +17,7 @@ from changeline.functions.time import (
     utc_hour,
 )
 from changeline.operators.landing import with_message_problem
+from changeline.operators.rollup import sketch_key
 from changeline.operators.scan import ordered_scan
 from changeline.schemas import CHANGE_COLUMNS, LANDING_COLUMNS
 
@@ -128,12 +129,19 @@ def wiki_day_changes(landed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_pages(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact changes and HyperLogLog++ estimates of distinct pages and users per day and wiki."""
+def approx_distinct_pages(landed: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Exact changes and sketch estimates of distinct pages and users per day and wiki.
+
+    Uses HLL sketches (``hll_sketch_agg``) with ``2**lg_k`` buckets: a
+    sketch keeps exact coupons while a group is small, so small counts come
+    out exact, and large counts have a relative standard error of about
+    ``1.04 / sqrt(2**lg_k)`` (1.6% at the default). Sketches are fixed-size
+    and mergeable, so the aggregate is partial (map-side) like a plain count.
+    """
     return landed.groupBy("ts", "wiki").agg(
         F.count(F.lit(1)).alias("changes"),
-        F.approx_count_distinct("title", rsd).alias("pages"),
-        F.approx_count_distinct("user", rsd).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("title"), lg_k)).alias("pages"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user"), lg_k)).alias("users"),
     )
 
 

@@ -51,18 +51,30 @@ def rollup_changes(landed: DataFrame) -> DataFrame:
     return project_rollup(counted)
 
 
-def approx_rollup_changes(landed: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """The rollup with HyperLogLog++ estimates of distinct comments.
+def approx_rollup_changes(landed: DataFrame, lg_k: int = 12) -> DataFrame:
+    """The rollup with sketch estimates of distinct comments.
 
-    One shuffle instead of two: each group keeps a fixed-size sketch. With
-    ``rsd=0.02`` small counts are exact and larger ones stay well within 10%.
+    One shuffle instead of the two of an exact distinct count: each group
+    keeps an HLL sketch (``hll_sketch_agg``), which stays exact while the
+    group is small and has about ``1.04 / sqrt(2**lg_k)`` relative error
+    beyond that. An all-null group estimates 0.
     """
     counted = rollup_inputs(landed).groupBy(*ROLLUP_KEYS).agg(
-        F.approx_count_distinct("comment", rsd).alias("count_comments")
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("comment"), lg_k)).alias("count_comments")
     )
     return project_rollup(counted)
 
 
+def sketch_key(col: str) -> F.Column:
+    """Text fed to an HLL sketch: the value behind a fixed prefix.
+
+    Sketches skip empty strings, but an empty comment or title is a value of
+    its own; the prefix keeps ``''`` countable and distinct values distinct,
+    and null stays null (skipped).
+    """
+    return F.concat(F.lit("v"), F.col(col))
+
+
 def rollup_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     """Compare fresh rollup rows with a target's rows of the same day.
 
