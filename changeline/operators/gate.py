@@ -15,10 +15,10 @@ blocked ordered scan marks new lows with the time of the event before each
 and the number of events before it, without holding a whole connection in one
 task. Each connection is then summarised by its new lows, its event count and
 its last event time. Only the cursor chain across a feed's connections is
-sequential; it runs per feed over those compact summaries (one row per
-connection plus its few new lows), never over the events themselves.
-Accepted events are finally selected with a join against the per-connection
-result.
+sequential; it is a streaming fold over those compact summaries (one row per
+connection plus its few new lows), sorted by feed and connection, that holds
+one Arrow batch at a time, never the events nor a whole feed. Accepted events
+are finally selected with a join against the per-connection result.
 """
 
 import numpy as np
@@ -160,42 +160,90 @@ CURSOR_SCHEMA = (
     "feed_id long, conn_id long, cutoff_us long, stop_seq long, accepted long, "
     "stopped boolean, next_cutoff_us long"
 )
+_CURSOR_COLUMNS = ["feed_id", "conn_id", "cutoff_us", "stop_seq", "accepted", "stopped", "next_cutoff_us"]
 
 
-def _chain_feed(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Run one feed's cursor across its connections, in conn_id order."""
-    pdf = pdf.sort_values(["conn_id", "kind", "seq"], kind="mergesort")
-    conn = pdf["conn_id"].to_numpy()
-    kind = pdf["kind"].to_numpy()
-    seq = pdf["seq"].to_numpy()
-    t = pdf["t_us"].to_numpy()
-    prev = pdf["prev_us"].to_numpy()
-    rank = pdf["rank"].to_numpy()
-    n = pdf["n"].to_numpy()
-    last = pdf["last_us"].to_numpy()
-    c = int(pdf["cutoff_us"].iloc[0])
-    feed = int(pdf["feed_id"].iloc[0])
-    starts = np.flatnonzero(np.r_[True, conn[1:] != conn[:-1]])
-    ends = np.r_[starts[1:], len(conn)]
-    rows = []
-    for s, e in zip(starts, ends):
-        head = s  # kind 0 sorts first within a connection
-        lo = s + 1 if kind[s] == 0 else s
-        stale = np.flatnonzero(t[lo:e] < c)
-        if len(stale):
-            j = lo + stale[0]
-            acc = int(rank[j])
-            nxt = int(prev[j]) if acc > 0 else c
-            rows.append((feed, int(conn[s]), c, int(seq[j]), acc, True, nxt))
+class _CursorChain:
+    """Streaming fold of the cursor over summary rows sorted by (feed, conn, kind, seq).
+
+    Holds only the connection being read: its cutoff, header counts and,
+    once met, its stop. Rows arrive in Arrow batches, so a feed (or one
+    connection) may span any number of batches without being held whole.
+    """
+
+    def __init__(self):
+        self.feed = None
+        self.conn = None
+        self.cutoff = 0
+        self.n = 0
+        self.last = 0
+        self.stop = None  # (stop_seq, accepted, next cutoff) once the stale event is met
+        self.out = []
+
+    def _close(self):
+        if self.conn is None:
+            return
+        c = self.cutoff
+        if self.stop is not None:
+            seq, acc, nxt = self.stop
+            self.out.append((self.feed, self.conn, c, seq, acc, True, nxt))
         else:
-            cnt = int(n[head]) if kind[head] == 0 else 0
-            nxt = int(last[head]) if cnt > 0 else c
-            rows.append((feed, int(conn[s]), c, None, cnt, False, nxt))
-        c = nxt
-    return pd.DataFrame(
-        rows,
-        columns=["feed_id", "conn_id", "cutoff_us", "stop_seq", "accepted", "stopped", "next_cutoff_us"],
-    ).astype({"stop_seq": "Int64"})
+            nxt = self.last if self.n > 0 else c
+            self.out.append((self.feed, self.conn, c, None, self.n, False, nxt))
+        self.cutoff = nxt
+
+    def _open(self, feed, conn, first_cutoff):
+        self._close()
+        if feed != self.feed:
+            self.feed, self.cutoff = feed, first_cutoff
+        self.conn, self.n, self.last, self.stop = conn, 0, 0, None
+
+    def feed_batch(self, pdf: pd.DataFrame) -> None:
+        feed = pdf["feed_id"].to_numpy()
+        conn = pdf["conn_id"].to_numpy()
+        kind = pdf["kind"].to_numpy()
+        seq = pdf["seq"].to_numpy()
+        t = pdf["t_us"].to_numpy()
+        prev = pdf["prev_us"].to_numpy()
+        rank = pdf["rank"].to_numpy()
+        n = pdf["n"].to_numpy()
+        last = pdf["last_us"].to_numpy()
+        first = pdf["cutoff_us"].to_numpy()
+        change = np.r_[True, (feed[1:] != feed[:-1]) | (conn[1:] != conn[:-1])]
+        starts = np.flatnonzero(change)
+        ends = np.r_[starts[1:], len(feed)]
+        for s, e in zip(starts, ends):
+            if int(feed[s]) != self.feed or int(conn[s]) != self.conn:
+                self._open(int(feed[s]), int(conn[s]), int(first[s]))
+            lo = s
+            if kind[s] == 0:
+                self.n, self.last = int(n[s]), int(last[s])
+                lo = s + 1
+            if self.stop is not None or lo >= e:
+                continue
+            stale = np.flatnonzero(t[lo:e] < self.cutoff)
+            if len(stale):
+                j = lo + stale[0]
+                acc = int(rank[j])
+                self.stop = (int(seq[j]), acc, int(prev[j]) if acc > 0 else self.cutoff)
+
+    def take(self, final: bool = False) -> pd.DataFrame:
+        if final:
+            self._close()
+            self.conn = None
+        rows, self.out = self.out, []
+        return pd.DataFrame(rows, columns=_CURSOR_COLUMNS).astype({"stop_seq": "Int64"})
+
+
+def _chain_partition(batches):
+    """Run the cursor over one partition's sorted summary rows, batch by batch."""
+    chain = _CursorChain()
+    for pdf in batches:
+        chain.feed_batch(pdf)
+        done = chain.take()
+        if len(done):
+            yield done
+    yield chain.take(final=True)
 
 
 def carry_cursor(lines: DataFrame, events: DataFrame, cutoffs: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -203,11 +251,16 @@ def carry_cursor(lines: DataFrame, events: DataFrame, cutoffs: DataFrame, block_
 
     ``lines`` gives every connection, ``events`` the payloads with times
     (:func:`payload_times`) and ``cutoffs`` each feed's first cutoff.
+
+    The summaries are hash-partitioned by feed and sorted by (feed, conn,
+    kind, seq); each partition is folded as a stream of Arrow batches, so
+    memory stays at one batch however many connections a feed has.
     """
     summaries = connection_summaries(lines, events, block_rows).join(cutoffs, "feed_id")
     # Arrow hands nullable longs to pandas as floats; fill them so times stay exact.
     summaries = summaries.fillna(0, subset=["seq", "t_us", "prev_us", "rank", "n", "last_us"])
-    return summaries.groupBy("feed_id").applyInPandas(_chain_feed, CURSOR_SCHEMA)
+    ordered = summaries.repartition("feed_id").sortWithinPartitions("feed_id", "conn_id", "kind", "seq")
+    return ordered.mapInPandas(_chain_partition, CURSOR_SCHEMA)
 
 
 def accepted_events(events: DataFrame, cursor: DataFrame) -> DataFrame:

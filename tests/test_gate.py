@@ -163,3 +163,18 @@ def test_relay_job_resumes_from_saved_cursor(spark, scratch):
     # A strict run raises after delivering what came before its first invalid live payload.
     with pytest.raises(RelayFailure):
         relay_feed(spark, lines, runs, f"{scratch}/strict-topic", strict=True)
+
+
+def test_cursor_fold_across_small_batches(spark):
+    """Connections and feeds spanning many Arrow batches give the same cursor."""
+    lines, starts = random_feed(7, feeds=2, conns=5, lines_per=30)
+    want_acc, want_cur = walk_gate(lines, starts)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        acc, cur = run_gate(spark, lines, starts)
+    finally:
+        spark.conf.set(key, old)
+    assert acc == sorted(want_acc)
+    assert cur == want_cur
