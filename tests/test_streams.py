@@ -89,3 +89,15 @@ def test_bounded_state_options_keep_in_order_results(spark, scratch):
         for q in day_counts(spark, message_stream(spark, f"{base}/change_messages.parquet"), root, ONCE, days):
             q.awaitTermination()
     assert read_day_counts(spark, a).exceptAll(read_day_counts(spark, b)).count() == 0
+
+
+def test_landing_table_keeps_day_key_as_text(spark, scratch):
+    base = data_dir("sf0.001")
+    sink = f"{scratch}/sink"
+    land_changes(spark, message_stream(spark, f"{base}/change_messages.parquet"), sink, f"{scratch}/ckpt",
+                 trigger=ONCE).awaitTermination()
+    landed = read_landed(spark, sink)
+    assert dict(landed.dtypes)["ts"] == "string"
+    assert landed.where(F.length("ts") != 8).count() == 0
+    # Reading the folder without the declared schema would infer the day key as a number.
+    assert dict(spark.read.parquet(sink).dtypes)["ts"] == "int"
