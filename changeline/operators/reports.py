@@ -158,32 +158,55 @@ def late_arrivals(landed: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(cols: list[str]) -> list[F.Column]:
+    """Columns that identify a row's content: a null mask and two independent hashes.
+
+    Spark's hashes skip null values, so the mask (one bit per column) keeps
+    ``('a', null)`` apart from ``(null, 'a')`` and ``''`` apart from null.
+    Rows with equal content always share a fingerprint; different rows share
+    one only on a 96-bit hash collision.
+    """
+    mask = sum(
+        (F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)), F.lit(0).cast("long")
+    )
+    return [
+        mask.alias("_mask"),
+        F.xxhash64(mask, *[F.col(c) for c in cols]).alias("_h1"),
+        F.hash(mask, *[F.col(c) for c in cols]).alias("_h2"),
+    ]
+
+
 def landed_quality_by_day(landed: DataFrame) -> DataFrame:
     """Data-quality counts per processing day.
 
-    Exact repeats are found by grouping on all 26 columns (nulls equal); the
-    other measures are weighted by each distinct row's copy count, so the
-    table is shuffled once, already reduced map-side.
+    Exact repeats are counted by grouping rows on their content
+    fingerprint (:func:`row_fingerprint`) within each day, so the shuffle
+    carries a few numbers per row instead of all 26 text columns. The other
+    measures are per-row flags, equal for equal rows, summed with each
+    distinct row's copy count.
     """
-    copies = landed.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     empty = None
     for c in CHANGE_COLUMNS:
         e = F.col(c).isNull()
         empty = e if empty is None else (empty & e)
-    n = F.col("_n")
-    flagged = copies.select(
+    flagged = landed.select(
         "ts",
-        n,
+        *row_fingerprint(LANDING_COLUMNS),
         empty.alias("_empty"),
         (~empty & F.col("meta_id").isNull()).alias("_no_meta"),
         (~empty & epoch_text_to_seconds("timestamp").isNull()).alias("_bad_time"),
         (~empty & ~F.coalesce(F.col("bot").isin("true", "false"), F.lit(False))).alias("_odd_bot"),
     )
+    copies = flagged.groupBy("ts", "_mask", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(f).alias(f) for f in ("_empty", "_no_meta", "_bad_time", "_odd_bot")],
+    )
+    n = F.col("_n")
 
     def weighted(flag: str) -> F.Column:
         return F.sum(F.when(F.col(flag), n).otherwise(F.lit(0))).cast("long")
 
-    return flagged.groupBy("ts").agg(
+    return copies.groupBy("ts").agg(
         F.sum(n).cast("long").alias("rows"),
         weighted("_empty").alias("empty_rows"),
         weighted("_no_meta").alias("no_meta"),

@@ -106,3 +106,14 @@ def test_landing_of_odd_messages(spark):
     assert {r["ts"] for r in landed} == {"20260303"}
     assert problems == [None, None, None, "invalid_json", "invalid_json", "empty", "null",
                         "not_object", None, "invalid_json"]
+
+
+def test_row_fingerprint_separates_nulls_and_empties(spark):
+    from changeline.operators.reports import row_fingerprint
+
+    rows = [("a", None, "b"), (None, "a", "b"), ("", None, "b"), (None, None, "b"), ("a", None, "b"),
+            ("ab", "c", None), ("a", "bc", None)]
+    df = spark.createDataFrame(rows, "x string, y string, z string")
+    prints = [tuple(r) for r in df.select(*row_fingerprint(["x", "y", "z"])).collect()]
+    assert prints[0] == prints[4]
+    assert len({prints[i] for i in (0, 1, 2, 3, 5, 6)}) == 6
