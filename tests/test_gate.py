@@ -178,3 +178,19 @@ def test_cursor_fold_across_small_batches(spark):
         spark.conf.set(key, old)
     assert acc == sorted(want_acc)
     assert cur == want_cur
+
+
+def test_cursor_with_tiny_scan_blocks(spark):
+    """A connection spread over many scan blocks gives the same stops."""
+    from changeline.plans.relay import timed_payloads
+
+    lines, starts = random_feed(11, feeds=1, conns=3, lines_per=60)
+    want_acc, want_cur = walk_gate(lines, starts)
+    ldf = spark.createDataFrame(lines, "feed_id long, conn_id long, seq long, line string")
+    rdf = spark.createDataFrame([(f, t) for f, t in starts.items()], "feed_id long, started_at timestamp")
+    events = timed_payloads(spark, ldf)
+    cursor = gate.carry_cursor(ldf, events, gate.first_cutoffs(rdf), block_rows=4)
+    acc = sorted(tuple(r) for r in gate.accepted_events(events, cursor).select("feed_id", "conn_id", "seq").collect())
+    cur = {(r.feed_id, r.conn_id): (r.cutoff_us, r.accepted, r.stopped, r.next_cutoff_us) for r in cursor.collect()}
+    assert acc == sorted(want_acc)
+    assert cur == want_cur
