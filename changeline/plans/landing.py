@@ -11,7 +11,7 @@ from changeline.operators.reports import dedup_landed
 from changeline.operators.rollup import filter_day, rollup_changes
 from changeline.plans.rollup import ROLLUP_DAY
 from changeline.schemas import CHANGE_COLUMNS, LANDING_COLUMNS
-from changeline.session import scratch_path
+from changeline.session import hadoop_list, scratch_path
 from changeline.sinks import rollup_table
 from changeline.sources.messages import message_stream
 from changeline.sources.tables import read_table
@@ -67,13 +67,33 @@ def write_landing(landed: DataFrame, path: str) -> None:
     landed.select(*LANDING_COLUMNS).write.mode("overwrite").partitionBy("ts").parquet(path)
 
 
+class StreamSinkTable(ValueError):
+    """A batch overwrite was aimed at a folder that a streaming file sink maintains."""
+
+
+def refuse_stream_sink(spark: SparkSession, table: str) -> None:
+    """Refuse to overwrite partitions of a folder written by a streaming file sink.
+
+    Readers of such a folder list files through the sink's commit log, which
+    a batch overwrite does not update: they would miss the new files and
+    fail on the removed ones. Repair a streaming landing table by landing
+    into a new table, or keep it in a table format with transactional
+    overwrites.
+    """
+    if hadoop_list(spark, f"{table.rstrip('/')}/_spark_metadata"):
+        raise StreamSinkTable(f"{table} is maintained by a streaming file sink")
+
+
 def reland_day(spark: SparkSession, messages: DataFrame, table: str, day: str) -> DataFrame:
     """Repair one landing partition from the topic's messages of that processing day.
 
     Replaces only partition ``ts=day`` of the landing table at ``table``
     (overwriting that folder; other days and any streaming checkpoint stay
-    untouched). Returns the whole landing table afterwards.
+    untouched). The table must be one that readers list by folder, not the
+    output folder of a streaming file sink (see :func:`refuse_stream_sink`).
+    Returns the whole landing table afterwards.
     """
+    refuse_stream_sink(spark, table)
     rows = land_batch(spark, messages_of_day(messages, day), day)
     rows.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{table.rstrip('/')}/ts={day}")
     return read_landed(spark, table)
@@ -122,6 +142,7 @@ def messages_to_rollup(
     table first; the rollup then reads that partition back. Returns the
     day's rollup rows as written.
     """
+    refuse_stream_sink(spark, landing)
     rows = land_batch(spark, messages_of_day(messages, day))
     rows.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{landing.rstrip('/')}/ts={day}")
     landed = filter_day(read_landed(spark, landing), day)

@@ -101,3 +101,16 @@ def test_landing_table_keeps_day_key_as_text(spark, scratch):
     assert landed.where(F.length("ts") != 8).count() == 0
     # Reading the folder without the declared schema would infer the day key as a number.
     assert dict(spark.read.parquet(sink).dtypes)["ts"] == "int"
+
+
+def test_repair_refuses_a_streaming_sink_folder(spark, scratch):
+    from changeline.plans.landing import StreamSinkTable, reland_day
+
+    base = data_dir("sf0.001")
+    sink = f"{scratch}/sink"
+    land_changes(spark, message_stream(spark, f"{base}/change_messages.parquet"), sink, f"{scratch}/ckpt",
+                 trigger=ONCE).awaitTermination()
+    msgs = spark.read.parquet(f"{base}/change_messages.parquet")
+    with pytest.raises(StreamSinkTable):
+        reland_day(spark, msgs, sink, "20260305")
+    assert read_landed(spark, sink).count() == msgs.count()
