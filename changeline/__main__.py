@@ -74,15 +74,15 @@ def main(argv: list[str] | None = None) -> None:
 
         rollup_backfill(spark, args.source, args.target)
     elif args.job == "land":
-        from changeline.sources.messages import kafka_source, message_stream
-        from changeline.streaming.landing import land_changes
+        from changeline.sources.messages import message_stream
+        from changeline.streaming.landing import land_changes, land_topic
 
+        trigger = {"availableNow": True} if args.once else None
         if args.kafka:
-            source = kafka_source(spark, args.kafka, args.topic)
+            query = land_topic(spark, args.kafka, args.topic, args.table, args.checkpoint, trigger)
         else:
-            source = message_stream(spark, args.messages)
-        trigger = {"availableNow": True} if args.once else None
-        land_changes(spark, source, args.table, args.checkpoint, trigger=trigger).awaitTermination()
+            query = land_changes(spark, message_stream(spark, args.messages), args.table, args.checkpoint, trigger=trigger)
+        query.awaitTermination()
     elif args.job == "relay":
         from changeline.plans.relay import relay_feed
 

@@ -85,6 +85,24 @@ def land_changes(
     return parquet_stream_sink(landed, path, checkpoint, "ts", trigger)
 
 
+def land_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Land a Kafka topic from its earliest offset: the landing job's entry point.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch (and so the files it
+    writes); a checkpoint resumes where the last run committed.
+    """
+    source = kafka_source(spark, servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
+    return land_changes(spark, source, path, checkpoint, trigger=trigger)
+
+
 def land_changes_checked(
     spark: SparkSession,
     messages: DataFrame,
