@@ -18,3 +18,15 @@ def test_archive_command(spark, scratch):
     base = data_dir("sf0.01")
     main(["archive", "--responses", f"{base}/api_responses.parquet", "--destination", f"{scratch}/docs"])
     assert spark.read.text(f"{scratch}/docs").count() > 0
+
+
+def test_land_and_relay_commands(spark, scratch):
+    from changeline.streaming.landing import read_landed
+
+    base = data_dir("sf0.001")
+    main(["land", "--messages", f"{base}/change_messages.parquet", "--table", f"{scratch}/landing",
+          "--checkpoint", f"{scratch}/ckpt", "--once"])
+    assert read_landed(spark, f"{scratch}/landing").count() == spark.read.parquet(f"{base}/change_messages.parquet").count()
+    main(["relay", "--lines", f"{base}/feed_lines.parquet", "--runs", f"{base}/feed_runs.parquet",
+          "--topic", f"{scratch}/topic", "--state", f"{scratch}/state"])
+    assert spark.read.parquet(f"{scratch}/state").count() == spark.read.parquet(f"{base}/feed_runs.parquet").count()
