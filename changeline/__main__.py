@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job in the current (or a new) Spark session."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"changeline-{args.job}").getOrCreate()
     if args.job == "rollup":

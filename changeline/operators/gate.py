@@ -199,6 +199,7 @@ class _CursorChain:
         self.conn, self.n, self.last, self.stop = conn, 0, 0, None
 
     def feed_batch(self, pdf: pd.DataFrame) -> None:
+        """Advance over one batch of sorted summary rows, closing finished connections."""
         feed = pdf["feed_id"].to_numpy()
         conn = pdf["conn_id"].to_numpy()
         kind = pdf["kind"].to_numpy()
@@ -228,6 +229,7 @@ class _CursorChain:
                 self.stop = (int(seq[j]), acc, int(prev[j]) if acc > 0 else self.cutoff)
 
     def take(self, final: bool = False) -> pd.DataFrame:
+        """Rows of the connections closed so far (and, when ``final``, the open one)."""
         if final:
             self._close()
             self.conn = None
