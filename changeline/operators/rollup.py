@@ -87,19 +87,16 @@ def rollup_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     for k in ROLLUP_KEYS:
         c = F.col(f"n_{k}").eqNullSafe(F.col(f"o_{k}"))
         cond = c if cond is None else cond & c
+    # Counts are never null, so a null count marks the side a key is missing from.
     j = n.join(o, cond, "full_outer")
-    in_new = F.col("n_present")
-    j = j.withColumn("n_present", F.col("new_count").isNotNull()).withColumn("o_present", F.col("old_count").isNotNull())
+    in_new, in_old = F.col("new_count").isNotNull(), F.col("old_count").isNotNull()
     change = (
-        F.when(in_new & ~F.col("o_present"), F.lit("added"))
-        .when(~in_new & F.col("o_present"), F.lit("removed"))
+        F.when(in_new & ~in_old, F.lit("added"))
+        .when(~in_new & in_old, F.lit("removed"))
         .when(F.col("new_count") == F.col("old_count"), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
-    keys = [
-        F.when(F.col("n_present"), F.col(f"n_{k}")).otherwise(F.col(f"o_{k}")).alias(k)
-        for k in ROLLUP_KEYS
-    ]
+    keys = [F.when(in_new, F.col(f"n_{k}")).otherwise(F.col(f"o_{k}")).alias(k) for k in ROLLUP_KEYS]
     return j.select(
         *keys,
         F.col("old_count").cast("int").alias("old_count"),
