@@ -22,10 +22,6 @@ from changeline.operators.scan import ordered_scan
 from changeline.schemas import CHANGE_COLUMNS, LANDING_COLUMNS
 
 
-def _count_if(cond) -> F.Column:
-    return F.count_if(cond)
-
-
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be landed as an event, with the problem.
 
@@ -44,7 +40,7 @@ def hourly_wiki_changes(landed: DataFrame) -> DataFrame:
     return (
         landed.select("wiki", hour.alias("hour"), is_bot_change("bot").alias("is_bot"))
         .groupBy("wiki", "hour")
-        .agg(F.count(F.lit(1)).alias("changes"), _count_if(F.col("is_bot")).cast("long").alias("bot_changes"))
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("is_bot")).cast("long").alias("bot_changes"))
     )
 
 
@@ -106,7 +102,7 @@ def user_day_changes(landed: DataFrame) -> DataFrame:
     return landed.groupBy("ts", "user").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_distinct("title", "title_url").alias("distinct_pages"),
-        _count_if(is_bot_change("bot")).cast("long").alias("bot_changes"),
+        F.count_if(is_bot_change("bot")).cast("long").alias("bot_changes"),
     )
 
 
@@ -123,7 +119,7 @@ def wiki_day_changes(landed: DataFrame) -> DataFrame:
     """Changes, bot-flagged changes, distinct pages and users per processing day and wiki."""
     return landed.groupBy("ts", "wiki").agg(
         F.count(F.lit(1)).alias("changes"),
-        _count_if(is_bot_change("bot")).cast("long").alias("bot_changes"),
+        F.count_if(is_bot_change("bot")).cast("long").alias("bot_changes"),
         F.count_distinct("title").alias("distinct_pages"),
         F.count_distinct("user").alias("distinct_users"),
     )
