@@ -44,13 +44,33 @@ def last_key_wins(spark: SparkSession):
             spark.conf.set(_DUPLICATE_KEYS_CONF, old)
 
 
+# A JSON string holding one control character: the end marker appended to a
+# text to prove the text held exactly one complete JSON value.
+_END_MARK = r"\u0001"
+
+
+def single_json_value(text) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it.
+
+    Spark's JSON readers stop after the first complete value and ignore
+    what follows (``{"a":1} x`` reads as an object). Wrapping the text as
+    the first element of an array whose second element is an end marker
+    shows whether the reader got through the whole text: it finds the marker
+    at index 1 only then.
+    """
+    t = _col(text)
+    wrapped = F.concat(F.lit("["), t, F.lit(',"' + _END_MARK + '"]'))
+    return F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit("\x01"), F.lit(False))
+
+
 def json_document(text) -> Column:
     """Schema-less parse of one JSON value (surrounding white space allowed).
 
-    Returns a VARIANT, or SQL null when the text is not one well-formed JSON
-    value. Use inside :func:`last_key_wins` to accept repeated keys.
+    Returns a VARIANT, or SQL null when the text is not exactly one
+    well-formed JSON value (trailing text included). Use inside
+    :func:`last_key_wins` to accept repeated keys.
     """
-    return F.try_parse_json(_col(text))
+    return F.when(single_json_value(text), F.try_parse_json(_col(text)))
 
 
 def _scalar_kind(doc: Column) -> Column:

@@ -117,3 +117,11 @@ def test_row_fingerprint_separates_nulls_and_empties(spark):
     prints = [tuple(r) for r in df.select(*row_fingerprint(["x", "y", "z"])).collect()]
     assert prints[0] == prints[4]
     assert len({prints[i] for i in (0, 1, 2, 3, 5, 6)}) == 6
+
+
+def test_text_after_one_json_value_is_not_json(spark):
+    # Made-up bodies: valid values, then values followed by stray text.
+    bodies = ['{"a":1}', ' [1, 2] ', '"s"', '{"a":1} x', '[1] 2', "1 2", '{"a":1}]', '1,2],[3', '{"a":1},2']
+    with last_key_wins(spark):
+        got = [r[0] for r in one_col(spark, bodies).select(json_document("v").isNotNull()).collect()]
+    assert got == [True, True, True, False, False, False, False, False, False]
