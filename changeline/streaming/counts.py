@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeline.functions.json import last_key_wins
 from changeline.functions.time import day_key_to_timestamp, utc_day_key
-from changeline.functions.json import json_document
-from changeline.operators.landing import message_problem, message_text
+from changeline.operators.landing import with_parsed_value
 from changeline.session import hadoop_path_exists
 from changeline.streaming.merge import merge_small_table
 
@@ -46,14 +45,14 @@ def day_counts(
     default every day stays exact and the state keeps growing.
     """
     with last_key_wins(spark):
-        text = messages.select("timestamp", "value", message_text(F.col("value")).alias("_text"))
-        parsed = text.select("timestamp", "value", "_text", json_document("_text").alias("_doc"))
-        m = parsed.select(
-            utc_day_key(F.col("timestamp")).alias("ts"),
-            day_key_to_timestamp(utc_day_key(F.col("timestamp"))).alias("day_start"),
-            message_problem(F.col("value"), F.col("_doc"), F.col("_text")).isNotNull().alias("unparsed"),
-            F.try_variant_get("_doc", "$.meta.id", "string").alias("event_id"),
-        )
+        # Parsed once per message, although the event count filters on the parse.
+        parsed = with_parsed_value(messages.select("timestamp", "value"))
+    m = parsed.select(
+        utc_day_key(F.col("timestamp")).alias("ts"),
+        day_key_to_timestamp(utc_day_key(F.col("timestamp"))).alias("day_start"),
+        F.col("problem").isNotNull().alias("unparsed"),
+        F.try_variant_get("doc", "$.meta.id", "string").alias("event_id"),
+    )
     if state_days is not None:
         m = m.withWatermark("day_start", f"{state_days} days")
     per_day = m.groupBy("ts", "day_start").agg(
