@@ -126,8 +126,16 @@ def connection_summaries(
     ``last_us`` time of the last one) and one ``kind=1`` row per new low
     (``seq``, ``t_us``, ``prev_us`` time of the valid event before it,
     ``rank`` number of valid events before it).
+
+    The valid events' keys and times (a few numbers per event) are
+    checkpointed once, so the scan, its block summaries and the counts read
+    them back instead of parsing every payload again.
     """
-    v = events.where("valid").select(*FEED_KEYS, "seq", F.col("event_us").alias("t_us"))
+    v = (
+        events.where("valid")
+        .select(*FEED_KEYS, "seq", F.col("event_us").alias("t_us"))
+        .checkpoint(eager=True)
+    )
     scanned = ordered_scan(v, FEED_KEYS, "seq", "t_us", block_rows=block_rows)
     lows = scanned.where(F.col("prev_min").isNull() | (F.col("t_us") < F.col("prev_min"))).select(
         *FEED_KEYS,
