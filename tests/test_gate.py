@@ -194,3 +194,20 @@ def test_cursor_with_tiny_scan_blocks(spark):
     cur = {(r.feed_id, r.conn_id): (r.cutoff_us, r.accepted, r.stopped, r.next_cutoff_us) for r in cursor.collect()}
     assert acc == sorted(want_acc)
     assert cur == want_cur
+
+
+def test_messages_keep_a_feed_on_one_topic_partition(spark):
+    from changeline.sinks.messages import shape_messages
+
+    events = spark.createDataFrame(
+        [(1, 1, s, f'{{"timestamp": {s}}}') for s in range(5)] + [(2, 1, s, "{}") for s in range(3)],
+        "feed_id long, conn_id long, seq long, payload string",
+    )
+    runs = spark.createDataFrame([(1, "changes"), (2, "changes")], "feed_id long, topic string")
+    msgs = shape_messages(events, runs, ordered=True, topic_partitions=6)
+    assert msgs.columns == ["topic", "key", "value", "partition"]
+    rows = msgs.collect()
+    assert all(r.key is None and r.topic == "changes" for r in rows)
+    by_value = {bytes(r.value).decode("utf-8"): r.partition for r in rows}
+    assert len({p for v, p in by_value.items() if v != "{}"}) == 1
+    assert all(0 <= p < 6 for p in by_value.values())
