@@ -13,7 +13,7 @@ import sys as _sys
 
 from pyspark import cloudpickle as _cloudpickle
 
-# Functions that run inside Python workers (grouped pandas steps, streaming
+# Functions that run inside Python workers (the cursor fold, streaming
 # state functions) are shipped by value, so executors need no installed copy
 # of this package; `--py-files` works as well.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
