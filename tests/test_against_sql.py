@@ -35,11 +35,13 @@ CASES = [
     (relay.publish_messages_from_tables, "publish_messages"),
     (relay.relay_feed_from_tables, "relay_feed"),
     (relay.relay_quarantine_from_tables, "relay_quarantine"),
+    (relay.relay_feed_strict_from_tables, "relay_feed_strict"),
     (streams.relay_stream_from_tables, "relay_feed"),
     (staff.staff_load_from_tables, "staff_load"),
     (staff.staff_quarantine_from_tables, "staff_quarantine"),
     (staff.staff_file_check_from_tables, "staff_file_check"),
     (staff.salary_summary_from_tables, "salary_summary"),
+    (staff.salary_summary_strict_from_tables, "salary_summary_strict"),
     (documents.decode_responses_from_tables, "decode_responses"),
     (landing.land_changes_from_tables, "land_changes"),
     (landing.land_changes_checked_from_tables, "land_changes_checked"),
