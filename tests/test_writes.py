@@ -162,3 +162,18 @@ def test_backfill_day_by_day_equals_one_job(spark):
     db = rollup_backfill(spark, f"{base}/landed_changes.parquet", b, one_job=True)
     assert da.count() == db.count()
     assert da.exceptAll(db).count() == 0
+
+
+def test_archive_matches_parsed_bodies(spark):
+    """Every 2xx body that parses is archived with the same JSON value; no other body is."""
+    base = data_dir("sf0.01")
+    archived = {r.doc_id: json.loads(r.doc_json) for r in documents.archive_responses_from_tables(spark, base).collect()}
+    expected = {}
+    for r in spark.read.parquet(f"{base}/api_responses.parquet").collect():
+        if r.status is None or not 200 <= r.status <= 299 or r.body is None:
+            continue
+        try:
+            expected[r.doc_id] = json.loads(r.body)
+        except ValueError:
+            continue
+    assert archived == expected
