@@ -114,3 +114,25 @@ def test_repair_refuses_a_streaming_sink_folder(spark, scratch):
     with pytest.raises(StreamSinkTable):
         reland_day(spark, msgs, sink, "20260305")
     assert read_landed(spark, sink).count() == msgs.count()
+
+
+def test_checked_landing_splits_good_and_unusable(spark, scratch):
+    from changeline.functions.json import last_key_wins
+    from changeline.operators.reports import malformed_messages
+    from changeline.streaming.landing import land_changes_checked
+
+    base = data_dir("sf0.01")
+    msgs = spark.read.parquet(f"{base}/change_messages.parquet")
+    queries = land_changes_checked(
+        spark, message_stream(spark, f"{base}/change_messages.parquet"), f"{scratch}/good",
+        f"{scratch}/quarantine", f"{scratch}/ckpt", trigger=ONCE,
+    )
+    for q in queries:
+        q.awaitTermination()
+    good = read_landed(spark, f"{scratch}/good")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    with last_key_wins(spark):
+        want_bad = malformed_messages(msgs)
+    assert good.count() + bad.count() == msgs.count()
+    assert bad.select("topic", "partition", "offset", "problem").exceptAll(want_bad).count() == 0
+    assert want_bad.count() == bad.count()
