@@ -125,3 +125,11 @@ def test_text_after_one_json_value_is_not_json(spark):
     with last_key_wins(spark):
         got = [r[0] for r in one_col(spark, bodies).select(json_document("v").isNotNull()).collect()]
     assert got == [True, True, True, False, False, False, False, False, False]
+
+
+def test_day_keys_reject_malformed_text(spark):
+    from changeline.functions.time import day_key_to_date
+
+    got = [r[0] for r in one_col(spark, ["20260303", "2026030", "abcdefgh", "20261301", None, " 20260303"])
+           .select(day_key_to_date("v")).collect()]
+    assert got == [dt.date(2026, 3, 3), None, None, None, None, None]
