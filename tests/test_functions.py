@@ -56,6 +56,7 @@ def test_day_keys_ignore_session_time_zone(spark):
 
 
 def test_sse_payloads(spark):
+    # Feed lines made up for the test, one of each kind.
     lines = ["event: message", "id: 7", ":ok", "", "data:{}", "retry: 3000",
              'data: {"timestamp":100,"comment":"Wikidata: fix"}', "Data: x"]
     df = one_col(spark, lines).select(sse_payload("v").alias("p"), sse_payload_strip_all("v").alias("s"))
@@ -66,6 +67,7 @@ def test_sse_payloads(spark):
 
 
 def test_json_kinds_and_repeated_keys(spark):
+    # Bodies made up for the test, including broken and non-JSON text.
     bodies = ['{"a":1,"a":2,"b":3}', "[1,2]", '"s"', "1.0", "true", "null", " {} ", "{", "", None, "<html>"]
     with last_key_wins(spark):
         df = one_col(spark, bodies).select(
