@@ -2,8 +2,8 @@
 
 A source is taken in full as often as its budget allows. What remains is a
 subset-sum problem on the histogram of document lengths, not on documents:
-every length gives its even share, and a bounded knapsack spends what rounding
-left over. Seeded hashes then pick that many documents of each length, so
+every length gives its even share, and a bounded knapsack spends what is left
+of the budget. Seeded hashes then pick that many documents of each length, so
 reruns agree and no group is sorted in one task.
 """
 
@@ -18,15 +18,16 @@ from changeline.sources.tables import read_table
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 SLICES = 256
-# The knapsack's table covers budgets up to this many words; longer documents bring the rest below it first.
+# Words freed for the knapsack to spend; its table holds at most twice as many.
 KNAPSACK_WORDS = 1 << 16
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come closest to ``budget`` from below.
+    """How many documents of each length to take so that their words come near ``budget``.
 
-    Exact whenever the remaining budget, after each length has given its even
-    share, fits the knapsack's table and some subset reaches it.
+    Every length gives its even share, the longest first, and each makes good
+    what rounding left open before it. One document of each length then goes
+    back, and a bounded knapsack spends the words so freed as fully as it can.
     """
     lengths, counts = lengths.astype(np.int64), counts.astype(np.int64)
     total = int((lengths * counts).sum())
@@ -35,34 +36,48 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return take
     if budget >= total:
         return counts.copy()
-    take = np.minimum(counts, np.floor(counts * (budget / total)).astype(np.int64))
-    rest = int(budget - (lengths * take).sum())
-    order = np.argsort(-lengths)
+    order = [i for i in np.argsort(-lengths) if lengths[i]]
+    rest, due = int(budget), 0.0
     for i in order:
-        if rest <= KNAPSACK_WORDS:
+        due += int(lengths[i] * counts[i]) * (budget / total)
+        share = round((due - (budget - rest)) / int(lengths[i]))
+        take[i] = max(0, min(share, int(counts[i]), rest // int(lengths[i])))
+        rest -= int(take[i] * lengths[i])
+    freed = 0
+    for i in reversed(order):
+        if freed + lengths[i] > KNAPSACK_WORDS:
             break
-        if lengths[i]:
-            more = min(int(counts[i] - take[i]), (rest - KNAPSACK_WORDS // 2) // int(lengths[i]))
-            take[i] += max(0, more)
-            rest -= max(0, more) * int(lengths[i])
-    if rest <= 0:
-        return take
-    reached, came_by = np.zeros(rest + 1, bool), np.full(rest + 1, -1)
-    reached[0], steps = True, []
-    for i in order[::-1]:
-        left, step = min(int(counts[i] - take[i]), rest // max(1, int(lengths[i]))), 1
-        while left > 0 and lengths[i] and not reached[rest]:
+        if take[i]:
+            take[i], freed = take[i] - 1, freed + int(lengths[i])
+    take += _fill(lengths, counts - take, rest + freed)
+    gap, spare = int(budget - (lengths * take).sum()), np.flatnonzero((take < counts) & (lengths > 0))
+    nearest = spare[np.argmin(lengths[spare])]
+    if abs(gap - lengths[nearest]) < gap:
+        take[nearest] += 1
+    return take
+
+
+def _fill(lengths: np.ndarray, spare: np.ndarray, budget: int) -> np.ndarray:
+    """Bounded knapsack: of ``spare`` documents of each length, those with the most words within ``budget``."""
+    spare = np.where((lengths > 0) & (lengths <= budget), spare, 0)
+    if (lengths * spare).sum() <= budget:
+        return spare
+    reached, came_by, steps = np.zeros(budget + 1, bool), np.full(budget + 1, -1), []
+    reached[0] = True
+    for i in np.argsort(-lengths):
+        left, step = min(int(spare[i]), budget // max(1, int(lengths[i]))), 1
+        while left > 0 and not reached[budget]:
             n = min(step, left)
             words = n * int(lengths[i])
-            if words <= rest:
-                new = np.zeros(rest + 1, bool)
-                new[words:] = reached[: rest + 1 - words]
+            if words <= budget:
+                new = np.zeros(budget + 1, bool)
+                new[words:] = reached[: budget + 1 - words]
                 new &= ~reached
                 reached |= new
                 came_by[new] = len(steps)
                 steps.append((i, n))
             left, step = left - n, step * 2
-    at = int(np.flatnonzero(reached)[-1])
+    take, at = spare * 0, int(np.flatnonzero(reached)[-1])
     while at:
         i, n = steps[came_by[at]]
         take[i] += n

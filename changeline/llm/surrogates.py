@@ -10,12 +10,11 @@ surrogate wherever it occurs. Titles and the last letter of a name, which carry
 gender in many languages, are kept.
 
 A surrogate could still equal another person's real data. Those cases are found
-over all texts and mapped on until they are free; that keeps surrogates distinct.
+over all texts and mapped with further keys until they are free.
 Everything is built from SQL functions.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +45,8 @@ _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäë
           "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
 ALPHABETS = ["0123456789", *_LATIN, *(a.replace("ß", "").upper() for a in _LATIN)]
 HEX = ["0123456789abcdef"]
+# Turns in which an entity looks for a surrogate that is nobody's real data.
+ATTEMPTS = 8
 
 
 def _shift(key: Column, before: Column) -> Column:
@@ -120,22 +121,27 @@ def entities(text: Column) -> Column:
 
 
 def find_clashes(docs: DataFrame, key: str, replace: Callable[[Column, str], Column] = surrogate) -> DataFrame:
-    """``entity`` and a free ``other`` surrogate for each entity whose own surrogate is real data elsewhere in ``docs``.
+    """``entity`` and a free ``other`` surrogate for each entity whose own surrogate is real data in ``docs``.
 
-    Mapping the surrogate again until it is free keeps surrogates distinct,
-    because the mapping never joins two values.
+    Each attempt maps these entities with a new key, so they stay distinct among
+    themselves, and accepts what no entity and no surrogate equals. Very short
+    names may find none free in ATTEMPTS turns; they keep their own surrogate,
+    which is still no other entity's.
     """
     shared_root(docs.sparkSession)
-    real = docs.select(F.explode(entities(F.col("text"))).alias("entity")).distinct().checkpoint()
+    real = docs.select(F.explode(entities(F.col("text"))).alias("entity")).distinct()
+    real = real.withColumn("other", replace(F.col("entity"), key)).checkpoint()
     taken = real.select(F.col("entity").alias("other"))
-    open_ = real.withColumn("other", replace(F.col("entity"), key)).join(taken, "other", "left_semi").checkpoint()
-    found = []
-    while not open_.isEmpty():
-        moved = open_.withColumn("other", replace(F.col("other"), key)).checkpoint()
-        found.append(moved.join(taken, "other", "left_anti"))
-        open_ = moved.join(taken, "other", "left_semi").checkpoint()
-    none = docs.sparkSession.createDataFrame([], "entity string, other string")
-    return reduce(DataFrame.unionByName, [f.select("entity", "other") for f in found], none)
+    open_ = real.join(taken, "other", "left_semi").checkpoint()
+    taken, found = taken.union(real.select("other")), docs.sparkSession.createDataFrame([], "entity string, other string")
+    for turn in range(ATTEMPTS):
+        if open_.isEmpty():
+            break
+        moved = open_.select("entity", replace(F.col("entity"), f"{key}|{turn}").alias("other")).checkpoint()
+        free = moved.join(taken, "other", "left_anti").select("entity", "other").checkpoint()
+        open_ = moved.join(free, "entity", "left_anti").checkpoint()
+        taken, found = taken.union(free.select("other")), found.union(free)
+    return found
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
