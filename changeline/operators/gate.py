@@ -53,11 +53,13 @@ def _payload_facts(doc: Column) -> Column:
     kind = member_kind(ts)
     secs = F.try_variant_get(ts, "$", "decimal(38,6)")
     is_object = doc.isNotNull() & (first_char("payload") == F.lit("{"))
-    in_range = F.abs(secs) <= F.lit(_MAX_ABS_MICROS // 1_000_000)
+    # Numbers too large for the decimal are null there.
+    in_range = F.coalesce(F.abs(secs) <= F.lit(_MAX_ABS_MICROS // 1_000_000), F.lit(False))
     reason = (
         F.when(~is_object, F.lit("bad_json"))
         .when(kind.isin("absent", "null"), F.lit("no_timestamp"))
-        .when((kind != F.lit("number")) | ~in_range, F.lit("bad_timestamp"))
+        .when(kind != F.lit("number"), F.lit("bad_timestamp"))
+        .when(~in_range, F.lit("time_out_of_range"))
     )
     micros = F.when(reason.isNull(), (secs * F.lit(1_000_000)).cast("long"))
     return F.struct(micros.alias("event_us"), reason.alias("reason"))
@@ -69,9 +71,9 @@ def payload_times(payloads: DataFrame) -> DataFrame:
     A payload is valid when it is a JSON object whose top-level ``timestamp``
     is a JSON number (a numeric string is not a number). Otherwise
     ``reason`` says why: ``bad_json`` (not valid JSON or not an object),
-    ``no_timestamp`` (no top-level timestamp, or it is null) or
-    ``bad_timestamp`` (any other kind of value, or a number outside years
-    1-9999). A repeated key keeps its last value when the DataFrame is built
+    ``no_timestamp`` (no top-level timestamp, or it is null),
+    ``bad_timestamp`` (any other kind of value) or ``time_out_of_range`` (a
+    number outside years 1-9999). A repeated key keeps its last value when the DataFrame is built
     inside :func:`changeline.functions.json.last_key_wins`. Each payload is
     parsed once, whatever filters follow.
     """
@@ -318,21 +320,26 @@ def feed_cursor_state(cursor: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
     ``connections`` and ``accepted`` over all connections, ``cursor_us`` the
     cutoff after the last connection (the first cutoff when there are none)
-    and ``last_conn_id`` the last connection processed.
+    and ``last_conn_id`` the last connection processed, with its own cutoff and
+    accepted count, from which a later run can go on inside it.
     """
     per_feed = cursor.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("connections"),
         F.sum("accepted").alias("accepted"),
         F.max_by("next_cutoff_us", "conn_id").alias("after_us"),
+        F.min("conn_id").alias("first_conn_id"),
         F.max("conn_id").alias("last_conn_id"),
+        F.max_by("cutoff_us", "conn_id").alias("last_cutoff_us"),
+        F.max_by("accepted", "conn_id").alias("last_accepted"),
     )
     j = cutoffs.join(per_feed, "feed_id", "left")
+    places = ["first_conn_id", "last_conn_id", "last_cutoff_us", "last_accepted"]
     return j.select(
         "feed_id",
         F.coalesce(F.col("connections"), F.lit(0)).cast("long").alias("connections"),
         F.coalesce(F.col("accepted"), F.lit(0)).cast("long").alias("accepted"),
         F.coalesce(F.col("after_us"), F.col("cutoff_us")).alias("cursor_us"),
-        "last_conn_id",
+        *places,
     )
 
 

@@ -7,6 +7,7 @@ from changeline.functions.json import last_key_wins
 from changeline.operators import gate
 from changeline.session import hadoop_path_exists
 from changeline.sinks.messages import publish_messages, shape_messages
+from changeline.sinks.tables import truncate_load
 from changeline.sources.tables import read_table
 
 # The producer's initial look-back before its start time, in seconds.
@@ -47,17 +48,20 @@ def gate_feed(
     """Run the gate with cursor carry; returns (events, cursor, cutoffs).
 
     ``state`` (from :func:`gate.feed_cursor_state` of an earlier run) resumes
-    each feed from its saved cursor after its last processed connection.
+    each feed at its last processed connection, which may have grown since:
+    ``lines`` holds that connection from its start, or nothing of it.
     """
     events = timed_payloads(spark, lines)
     cutoffs = gate.first_cutoffs(runs, lookback_seconds)
     if state is not None:
-        saved = state.select("feed_id", F.col("cursor_us").alias("_saved"), "last_conn_id")
-        cutoffs = cutoffs.join(saved, "feed_id", "left").select(
-            "feed_id", F.coalesce("_saved", "cutoff_us").alias("cutoff_us"), "last_conn_id"
-        )
+        saved = state.select("feed_id", "cursor_us", "last_cutoff_us", "last_conn_id")
+        again = lines.join(saved, "feed_id").where(F.col("conn_id") == F.col("last_conn_id"))
+        again = again.select("feed_id", F.lit(True).alias("_again")).distinct()
+        cutoff = F.coalesce(F.when(F.col("_again"), F.col("last_cutoff_us")), "cursor_us", "cutoff_us")
+        cutoffs = cutoffs.join(saved, "feed_id", "left").join(again, "feed_id", "left")
+        cutoffs = cutoffs.select("feed_id", cutoff.alias("cutoff_us"), "last_conn_id")
         done = cutoffs.select("feed_id", "last_conn_id")
-        keep = (F.col("last_conn_id").isNull()) | (F.col("conn_id") > F.col("last_conn_id"))
+        keep = (F.col("last_conn_id").isNull()) | (F.col("conn_id") >= F.col("last_conn_id"))
         lines = lines.join(done, "feed_id", "left").where(keep).drop("last_conn_id")
         events = events.join(done, "feed_id", "left").where(keep).drop("last_conn_id")
         cutoffs = cutoffs.drop("last_conn_id")
@@ -65,28 +69,35 @@ def gate_feed(
     return events, cursor, cutoffs
 
 
+def _not_relayed(events: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Events behind the last line that earlier runs have read."""
+    if state is None:
+        return events
+    done = state.select("feed_id", "last_conn_id", "last_seq")
+    new = F.col("last_conn_id").isNull() | (F.col("conn_id") > F.col("last_conn_id")) | (F.col("seq") > F.col("last_seq"))
+    return events.join(done, "feed_id", "left").where(new).drop("last_conn_id", "last_seq")
+
+
 def save_state(spark: SparkSession, new: DataFrame, old: DataFrame | None, state_path: str) -> None:
     """Merge this run's per-feed cursor into the saved state and replace it.
 
-    Counts accumulate across runs; a feed without new connections keeps its
-    cursor. The merged state is checkpointed before the old one is replaced,
-    so the write never reads the folder it overwrites.
+    Counts accumulate across runs; a connection that two runs have read counts
+    once. A feed without new lines keeps its cursor.
     """
     if old is not None:
-        o = old.select(
-            "feed_id",
-            F.col("connections").alias("_oc"),
-            F.col("accepted").alias("_oa"),
-            F.col("last_conn_id").alias("_ol"),
-        )
+        o = old.select("feed_id", F.struct("*").alias("old"))
+        again = F.coalesce(F.col("first_conn_id") == F.col("old.last_conn_id"), F.lit(False))
+        before = lambda name: F.coalesce(F.col(f"old.{name}"), F.lit(0))
+        kept = ["last_conn_id", "last_seq", "last_cutoff_us", "last_accepted"]
         new = new.join(o, "feed_id", "left").select(
             "feed_id",
-            (F.col("connections") + F.coalesce("_oc", F.lit(0))).alias("connections"),
-            (F.col("accepted") + F.coalesce("_oa", F.lit(0))).alias("accepted"),
+            (F.col("connections") + before("connections") - again.cast("long")).alias("connections"),
+            (F.col("accepted") + before("accepted") - F.when(again, before("last_accepted")).otherwise(0)).alias("accepted"),
             "cursor_us",
-            F.coalesce("last_conn_id", "_ol").alias("last_conn_id"),
+            "first_conn_id",
+            *[F.coalesce(c, f"old.{c}").alias(c) for c in kept],
         )
-    new.checkpoint(eager=True).write.mode("overwrite").parquet(state_path)
+    truncate_load(new, state_path)
 
 
 def relay_feed(
@@ -106,7 +117,7 @@ def relay_feed(
     per feed (to Kafka at ``servers``, or as message files under ``topic`` when
     it is a path). Invalid payloads met before a connection's stop go to
     ``quarantine_path``; each feed's cursor is saved at ``state_path`` and a
-    rerun resumes after the last saved connection. With ``strict=True`` a
+    rerun resumes behind the last line read. With ``strict=True`` a
     feed's delivery ends at its first invalid live payload and the job raises
     :class:`RelayFailure` after publishing what came before. Returns the
     accepted events (feed_id, conn_id, seq, event_time, payload).
@@ -116,8 +127,8 @@ def relay_feed(
         state = spark.read.parquet(state_path)
     events, cursor, cutoffs = gate_feed(spark, lines, runs, lookback_seconds, state)
     cursor = cursor.checkpoint(eager=True)
-    accepted = gate.accepted_events(events, cursor)
-    skipped = gate.skipped_before_stop(events, cursor)
+    accepted = _not_relayed(gate.accepted_events(events, cursor), state)
+    skipped = _not_relayed(gate.skipped_before_stop(events, cursor), state)
     failures = None
     if strict:
         failures = gate.first_failure(skipped).checkpoint(eager=True)
@@ -129,7 +140,9 @@ def relay_feed(
     if quarantine_path:
         skipped.select("feed_id", "conn_id", "seq", "reason", "payload").write.mode("append").parquet(quarantine_path)
     if state_path and not strict:
-        save_state(spark, gate.feed_cursor_state(cursor, cutoffs), state, state_path)
+        ends = lines.groupBy("feed_id").agg(F.max(F.struct("conn_id", "seq"))["seq"].alias("last_seq"))
+        reached = gate.feed_cursor_state(cursor, cutoffs).join(ends, "feed_id", "left")
+        save_state(spark, reached, state, state_path)
     if failures is not None and failures.limit(1).count() > 0:
         first = failures.orderBy("feed_id").first()
         raise RelayFailure(
@@ -155,9 +168,10 @@ def payload_event_times_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def payload_rejects_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payloads whose event time cannot be read, with the reason."""
+    """Payloads without a numeric event time, with the reason."""
     ev = timed_payloads(spark, _lines(spark, tables_dir))
-    return ev.where(~F.col("valid")).select("feed_id", "conn_id", "seq", "reason", "payload")
+    rejected = ~F.col("valid") & (F.col("reason") != "time_out_of_range")
+    return ev.where(rejected).select("feed_id", "conn_id", "seq", "reason", "payload")
 
 
 def fresh_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

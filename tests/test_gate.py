@@ -137,19 +137,22 @@ def test_blocked_scan_equals_window(spark, values, block):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_relay_job_resumes_from_saved_cursor(spark, scratch):
-    from changeline.plans.relay import RelayFailure, relay_feed, relay_feed_from_tables
+@pytest.mark.parametrize("cut", [0, 3, 40])
+def test_relay_job_resumes_inside_a_connection(spark, scratch, cut):
+    from changeline.plans.relay import RelayFailure, feed_cursor_state_from_tables, relay_feed, relay_feed_from_tables
     from tests.conftest import data_dir
 
     base = data_dir("sf0.1")
     lines = spark.read.parquet(f"{base}/feed_lines.parquet")
     runs = spark.read.parquet(f"{base}/feed_runs.parquet")
     whole = relay_feed_from_tables(spark, base)
-    # First run sees the first two connections of each feed; the second run sees everything.
+    # First run sees two connections of each feed and the start of the third; the second run sees everything.
     ranks = lines.select("feed_id", "conn_id").distinct().withColumn(
         "_k", F.dense_rank().over(Window.partitionBy("feed_id").orderBy("conn_id"))
     )
-    early = lines.join(ranks.where("_k <= 2").drop("_k"), ["feed_id", "conn_id"])
+    start = F.min("seq").over(Window.partitionBy("feed_id", "conn_id"))
+    early = lines.withColumn("_start", start).join(ranks, ["feed_id", "conn_id"])
+    early = early.where((F.col("_k") <= 2) | ((F.col("_k") == 3) & (F.col("seq") < F.col("_start") + cut)))
     topic, state, quarantine = f"{scratch}/topic", f"{scratch}/state", f"{scratch}/quarantine"
     first = relay_feed(spark, early, runs, topic, state_path=state, quarantine_path=quarantine)
     second = relay_feed(spark, lines, runs, topic, state_path=state, quarantine_path=quarantine)
@@ -159,6 +162,8 @@ def test_relay_job_resumes_from_saved_cursor(spark, scratch):
     assert published.count() == whole.count()
     assert published.where(F.col("key").isNotNull()).count() == 0
     saved = spark.read.parquet(state).collect()
+    totals = {r.feed_id: (r.connections, r.accepted) for r in feed_cursor_state_from_tables(spark, base).collect()}
+    assert {r.feed_id: (r.connections, r.accepted) for r in saved} == totals
     assert {r.feed_id for r in saved} == {r.feed_id for r in runs.collect()}
     # A strict run raises after delivering what came before its first invalid live payload.
     with pytest.raises(RelayFailure):
