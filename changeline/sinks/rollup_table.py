@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeline.functions.time import utc_date
-from changeline.schemas import ROLLUP_COLUMNS, ROLLUP_PARTITION, ROLLUP_TABLE_SCHEMA
-from changeline.session import hadoop_delete_own, scratch_path
+from changeline.schemas import ROLLUP_COLUMNS, ROLLUP_PARTITION, ROLLUP_SCHEMA, ROLLUP_TABLE_SCHEMA
+from changeline.session import hadoop_delete_own, hadoop_list, scratch_path
 
 
 def _day(day: str) -> dt.date:
@@ -46,12 +46,18 @@ def write_rollup_table(df: DataFrame, table_path: str) -> None:
 def overwrite_partition(df: DataFrame, table_path: str, day: str) -> None:
     """Replace one day of the rollup table with ``df``; other days stay as they were.
 
-    Rows outside ``day`` are rejected (not written). The day's folder is
-    overwritten even when ``df`` is empty, so an empty rollup clears the day;
-    a dynamic partition overwrite would leave the old rows in place.
+    Rows outside ``day`` are rejected (not written). The new rows are complete
+    before the old ones go, so a failed run keeps the day as it was. An empty
+    rollup clears the day.
     """
-    rows = df.where(utc_date("ts") == F.lit(_day(day))).select(*ROLLUP_COLUMNS)
-    rows.write.mode("overwrite").parquet(partition_path(table_path, day))
+    spark, stage = df.sparkSession, scratch_path(df.sparkSession, "day-stage")
+    df.where(utc_date("ts") == F.lit(_day(day))).select(*ROLLUP_COLUMNS).write.parquet(stage)
+    staged = spark.read.schema(ROLLUP_SCHEMA).parquet(stage)
+    if staged.isEmpty():
+        staged.write.mode("overwrite").parquet(partition_path(table_path, day))
+    else:
+        overwrite_days(staged, table_path)
+    hadoop_delete_own(spark, stage)
 
 
 def overwrite_days(df: DataFrame, table_path: str) -> None:
@@ -73,12 +79,16 @@ def overwrite_days(df: DataFrame, table_path: str) -> None:
 def overwrite_table(spark: SparkSession, df: DataFrame, table_path: str) -> None:
     """Replace every row of the rollup table with ``df``.
 
-    The new rows are computed and written to a staging folder first, so a
-    failed computation leaves the previous rows in place; only a completed
-    result is copied over the table. The staging folder is removed afterwards.
+    The new rows are staged first and then swapped in by day, so a failure
+    while they are computed or written leaves the previous rows in place. Days
+    without new rows are cleared last.
     """
     stage = scratch_path(spark, "rollup-stage")
-    with_partition(df).write.mode("overwrite").partitionBy(ROLLUP_PARTITION).parquet(stage)
+    with_partition(df).write.partitionBy(ROLLUP_PARTITION).parquet(stage)
+    days = {name for name in hadoop_list(spark, stage) if name.startswith(f"{ROLLUP_PARTITION}=")}
+    old = {name for name in hadoop_list(spark, table_path) if name.startswith(f"{ROLLUP_PARTITION}=")}
     staged = spark.read.schema(ROLLUP_TABLE_SCHEMA).option("basePath", stage).parquet(stage)
-    staged.write.mode("overwrite").partitionBy(ROLLUP_PARTITION).parquet(table_path)
+    overwrite_days(staged, table_path)
+    for name in sorted(old - days):
+        staged.limit(0).select(*ROLLUP_COLUMNS).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{name}")
     hadoop_delete_own(spark, stage)

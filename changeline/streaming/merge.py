@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeline.session import hadoop_delete_own, hadoop_path_exists, scratch_path
+from changeline.sinks.tables import truncate_load
 
 
 def _same_key(keys: list[str], left: str, right: str) -> Column:
@@ -31,10 +32,7 @@ def merge_small_table(batch: DataFrame, path: str, keys: list[str]) -> None:
         merged = upsert_rows(spark.read.parquet(path), batch, keys)
     else:
         merged = batch
-    stage = scratch_path(spark, "merge-stage")
-    merged.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    hadoop_delete_own(spark, stage)
+    truncate_load(merged, path)
 
 
 def merge_partitions(
