@@ -6,11 +6,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from changeline.operators.staff import staff_records
 from changeline.plans import documents, staff
 from changeline.plans.rollup import daily_rollup, seed_target
 from changeline.schemas import ROLLUP_SCHEMA
 from changeline.sinks import rollup_table
-from changeline.sinks.tables import read_whole_table
+from changeline.sinks.tables import read_whole_table, truncate_load
 from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
@@ -177,3 +178,26 @@ def test_archive_matches_parsed_bodies(spark):
         except ValueError:
             continue
     assert archived == expected
+
+
+def test_failed_replacements_keep_the_old_rows(spark, scratch):
+    rollup, table = f"{scratch}/rollup", f"{scratch}/table"
+    old = rollup_rows(spark, [("a", "u", None, "0", 1, day(1))])
+    rollup_table.write_rollup_table(old, rollup)
+    truncate_load(old, table)
+    bad = old.withColumn("count_comments", F.raise_error(F.lit("broken")).cast("int"))
+    for write in (
+        lambda: rollup_table.overwrite_partition(bad, rollup, "20260301"),
+        lambda: rollup_table.overwrite_table(spark, bad, rollup),
+        lambda: truncate_load(bad, table),
+    ):
+        with pytest.raises(Exception, match="broken"):
+            write()
+    assert rollup_table.read_rollup_table(spark, rollup).collect() == old.collect()
+    assert read_whole_table(spark, table).collect() == old.collect()
+
+
+def test_staff_record_needs_text_and_plain_digits(spark):
+    lines = ["", 'a,b,c,d,e,f,g,"123\n",i']
+    rows = spark.createDataFrame([("f", i + 2, x) for i, x in enumerate(lines)], "file string, line_no long, line string")
+    assert all(r.problem for r in staff_records(rows).collect())
