@@ -15,25 +15,21 @@ TEST_DAYS = ("20260306", "20260307")
 
 def train_bot_model(landed: DataFrame, model_path: str, first_day: str, last_day: str) -> PipelineModel:
     """Fit on labelled events of days ``first_day``..``last_day`` and save the model."""
-    events = labelled_events(landed)
+    events = labelled_events(landed.where(F.col("ts") <= last_day))
     train = events.where(F.col("ts").between(first_day, last_day))
     model = fit_bot_model(train)
     model.write().overwrite().save(model_path)
     return model
 
 
-def score_days(spark: SparkSession, landed: DataFrame, model_path: str, days: tuple[str, ...],
-               exclude_through: str | None = None) -> DataFrame:
+def score_days(spark: SparkSession, landed: DataFrame, model_path: str, days: tuple[str, ...]) -> DataFrame:
     """Score labelled events of ``days`` with the saved model; no training happens here.
 
-    ``exclude_through`` drops events whose meta_id was seen in a labelled row
-    up to that day, so scored events are never training events.
+    An event belongs to the first day with a labelled row of it, so none that
+    earlier days have trained on is scored.
     """
-    events = labelled_events(landed)
+    events = labelled_events(landed.where(F.col("ts") <= max(days)))
     rows = events.where(F.col("ts").isin(*days))
-    if exclude_through:
-        seen = events.where(F.col("ts") <= F.lit(exclude_through)).select("meta_id")
-        rows = rows.join(seen, "meta_id", "left_anti")
     model = PipelineModel.load(model_path)
     scored = score_bots(model, rows)
     return scored.select("meta_id", "ts", F.col("label").cast("int").alias("label"), F.col("p_bot").cast("double"))
@@ -44,4 +40,4 @@ def bot_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     landed = read_table(spark, tables_dir, "landed_changes")
     path = scratch_path(spark, "bot-model")
     train_bot_model(landed, path, *TRAIN_DAYS)
-    return score_days(spark, landed, path, TEST_DAYS, exclude_through=TRAIN_DAYS[1])
+    return score_days(spark, landed, path, TEST_DAYS)

@@ -44,12 +44,12 @@ def test_bot_classifier_auc_and_saved_model(spark, scratch):
     landed = spark.read.parquet(f"{data_dir('sf0.01')}/landed_changes.parquet")
     path = f"{scratch}/model"
     train_bot_model(landed, path, *TRAIN_DAYS)
-    scored = score_days(spark, landed, path, TEST_DAYS, exclude_through=TRAIN_DAYS[1]).cache()
+    scored = score_days(spark, landed, path, TEST_DAYS).cache()
     assert scored.count() == scored.select("meta_id").distinct().count() > 0
     assert scored.where(~F.col("p_bot").between(0, 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_bot", labelCol="label").evaluate(
         scored.withColumn("label", F.col("label").cast("double"))
     )
     assert auc >= 0.9
-    again = score_days(spark, landed, path, TEST_DAYS, exclude_through=TRAIN_DAYS[1])
+    again = score_days(spark, landed, path, TEST_DAYS)
     assert again.exceptAll(scored).count() == 0
