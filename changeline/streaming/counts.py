@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeline.functions.json import last_key_wins
-from changeline.functions.time import day_key_to_timestamp, utc_day_key
+from changeline.functions.time import utc_day_key
 from changeline.operators.landing import with_parsed_value
 from changeline.session import hadoop_path_exists
 from changeline.streaming.merge import merge_small_table
@@ -34,36 +34,24 @@ def day_counts(
     messages: DataFrame,
     root: str,
     trigger: dict | None = None,
-    state_days: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both counting queries; tables and checkpoints live under ``root``.
-
-    With ``state_days`` the per-day state (counts and seen event ids) of
-    days more than that many days behind the newest message is dropped, and
-    messages of such days arriving later are ignored. Message days follow
-    append time, so a topic read in order never has such messages; by
-    default every day stays exact and the state keeps growing.
-    """
+    """Start both counting queries; tables and checkpoints live under ``root``."""
     with last_key_wins(spark):
         # Parsed once per message, although the event count filters on the parse.
         parsed = with_parsed_value(messages.select("timestamp", "value"))
     m = parsed.select(
         utc_day_key(F.col("timestamp")).alias("ts"),
-        day_key_to_timestamp(utc_day_key(F.col("timestamp"))).alias("day_start"),
         F.col("problem").isNotNull().alias("unparsed"),
         F.try_variant_get("doc", "$.meta.id", "string").alias("event_id"),
     )
-    if state_days is not None:
-        m = m.withWatermark("day_start", f"{state_days} days")
-    per_day = m.groupBy("ts", "day_start").agg(
+    per_day = m.groupBy("ts").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("unparsed").cast("long").alias("unparsed")
-    ).drop("day_start")
+    )
     events = (
         m.where(F.col("event_id").isNotNull())
-        .dropDuplicates(["ts", "day_start", "event_id"])
-        .groupBy("ts", "day_start")
+        .dropDuplicates(["ts", "event_id"])
+        .groupBy("ts")
         .agg(F.count(F.lit(1)).alias("events"))
-        .drop("day_start")
     )
     q1 = _start(per_day, f"{root}/messages", f"{root}/checkpoints/messages", trigger)
     q2 = _start(events, f"{root}/events", f"{root}/checkpoints/events", trigger)

@@ -23,15 +23,16 @@ class CheckpointMismatch(RuntimeError):
 
 
 def guard_checkpoint(spark: SparkSession, sink: str, checkpoint: str) -> None:
-    """Refuse a fresh checkpoint on a sink that already holds rows.
+    """Refuse a fresh checkpoint on a sink that already holds rows, however they were written.
 
     A new checkpoint would start from the earliest offset again and append
     every message a second time (or skip batches the sink log already
-    lists), so that pairing is an error.
+    lists), so that pairing is an error. A checkpoint is in use from its first
+    planned offsets on, so a run stopped within its first batch can resume.
     """
-    has_commits = bool(hadoop_list(spark, f"{checkpoint}/commits"))
-    sink_batches = hadoop_list(spark, f"{sink}/_spark_metadata")
-    if not has_commits and sink_batches:
+    in_use = hadoop_list(spark, f"{checkpoint}/offsets")
+    held = [name for name in hadoop_list(spark, sink) if name != "_spark_metadata" and not name.startswith(".")]
+    if not in_use and (held or hadoop_list(spark, f"{sink}/_spark_metadata")):
         raise CheckpointMismatch(f"sink {sink} already holds rows; resume with its own checkpoint")
 
 

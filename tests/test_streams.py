@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changeline.operators.rollup import rollup_changes
 from changeline.sinks import rollup_table
 from changeline.sources.messages import message_stream
-from changeline.streaming.landing import CheckpointMismatch, land_changes, read_landed
+from changeline.streaming.landing import CheckpointMismatch, guard_checkpoint, land_changes, read_landed
 from changeline.streaming.relay import feed_line_stream, read_relayed, relay_to_sink
 from changeline.streaming.rollup import landed_stream, streaming_rollup
 from changeline.plans.relay import relay_feed_from_tables
@@ -73,22 +73,32 @@ def test_relay_stream_restart_mid_connection(spark, scratch):
     assert got.exceptAll(want).count() == 0
 
 
-def test_bounded_state_options_keep_in_order_results(spark, scratch):
+def test_rollup_and_day_counts_over_one_run(spark, scratch):
     from changeline.streaming.counts import day_counts, read_day_counts
 
     base = data_dir("sf0.001")
     landed = spark.read.parquet(f"{base}/landed_changes.parquet")
     target = f"{scratch}/rollup"
     streaming_rollup(spark, landed_stream(spark, f"{base}/landed_changes.parquet"), target, f"{scratch}/c1",
-                     ONCE, state_days=2).awaitTermination()
+                     ONCE).awaitTermination()
     got = rollup_table.read_rollup_table(spark, target)
     want = rollup_changes(landed)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    a, b = f"{scratch}/exact", f"{scratch}/bounded"
-    for root, days in ((a, None), (b, 2)):
-        for q in day_counts(spark, message_stream(spark, f"{base}/change_messages.parquet"), root, ONCE, days):
-            q.awaitTermination()
-    assert read_day_counts(spark, a).exceptAll(read_day_counts(spark, b)).count() == 0
+    for q in day_counts(spark, message_stream(spark, f"{base}/change_messages.parquet"), scratch, ONCE):
+        q.awaitTermination()
+    messages = spark.read.parquet(f"{base}/change_messages.parquet").count()
+    assert read_day_counts(spark, scratch).agg(F.sum("messages")).first()[0] == messages
+
+
+def test_guard_allows_a_first_batch_to_resume_and_refuses_rows_of_a_batch_job(spark, scratch):
+    sink, checkpoint = f"{scratch}/sink", f"{scratch}/checkpoint"
+    guard_checkpoint(spark, sink, checkpoint)
+    spark.range(3).write.parquet(sink)
+    with pytest.raises(CheckpointMismatch):
+        guard_checkpoint(spark, sink, checkpoint)
+    # Offsets are planned before a batch is written and committed after it.
+    spark.range(1).write.parquet(f"{checkpoint}/offsets")
+    guard_checkpoint(spark, sink, checkpoint)
 
 
 def test_landing_table_keeps_day_key_as_text(spark, scratch):
