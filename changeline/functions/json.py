@@ -109,7 +109,8 @@ def json_kind(doc, text) -> Column:
 
 def object_key_count(doc) -> Column:
     """Number of distinct top-level keys of an object document, else null."""
-    return F.size(F.try_variant_get(_col(doc), "$", "map<string,variant>"))
+    members = F.try_variant_get(_col(doc), "$", "map<string,variant>")
+    return F.when(members.isNotNull(), F.size(members))
 
 
 def member_kind(member) -> Column:

@@ -14,6 +14,10 @@ _LINE_SCHEMA = T.StructType(
 )
 
 
+# Keeps microseconds, which the default format cuts to milliseconds.
+_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def json_archive(docs: DataFrame, path: str) -> None:
     """Write one JSON object per line, replacing the destination.
 
@@ -21,10 +25,11 @@ def json_archive(docs: DataFrame, path: str) -> None:
     VARIANT); each line carries the document as nested JSON, not as an
     escaped string.
     """
-    docs.select("doc_id", "endpoint", "fetched_at", "doc").write.mode("overwrite").json(path)
+    lines = docs.select("doc_id", "endpoint", "fetched_at", "doc")
+    lines.write.mode("overwrite").option("timestampFormat", _TIMES).json(path)
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive back, the document re-serialised as compact JSON in ``doc_json``."""
-    lines = spark.read.schema(_LINE_SCHEMA).json(path)
+    lines = spark.read.schema(_LINE_SCHEMA).option("timestampFormat", _TIMES).json(path)
     return lines.select("doc_id", "endpoint", "fetched_at", F.to_json("doc").alias("doc_json"))
