@@ -5,8 +5,7 @@ Examples::
     python -m changeline rollup --source /data/landing --target /data/rollup --day 20260303
     python -m changeline land --messages /data/topic --table /data/landing --checkpoint /ckpt/landing
     python -m changeline land --kafka broker:9092 --topic changes --table /data/landing --checkpoint /ckpt/landing
-    python -m changeline relay --lines /data/feed_lines --runs /data/feed_runs --topic /data/topic \\
-        --state /data/relay_state --quarantine /data/relay_quarantine
+    python -m changeline relay --lines /data/feed_lines --runs /data/feed_runs --store /data/relay
     python -m changeline salary --files a.csv b.csv --staging /data/staff --summary /data/salary
     python -m changeline archive --responses /data/api_responses --destination /data/archive
 """
@@ -41,11 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     rel = sub.add_parser("relay", help="relay captured feed lines through the freshness gate")
     rel.add_argument("--lines", required=True, help="Parquet feed lines (feed_id, conn_id, seq, line)")
     rel.add_argument("--runs", required=True, help="Parquet feed runs (feed_id, started_at, topic)")
-    rel.add_argument("--topic", required=True, help="topic name (with --kafka) or message folder")
-    rel.add_argument("--kafka", help="bootstrap servers")
+    rel.add_argument("--store", required=True, help="folder for the relay's state, payload outcomes and message files")
+    rel.add_argument("--topic", help="topic name; by default each feed's own")
+    rel.add_argument("--kafka", help="bootstrap servers; without them messages are written as files")
+    rel.add_argument("--topic-partitions", type=int, help="partitions of the topic, to keep each feed in one of them")
+    rel.add_argument("--checkpoint", help="follow the lines folder as a stream, with this checkpoint")
     rel.add_argument("--lookback", type=int, default=60, help="initial look-back in seconds")
-    rel.add_argument("--state")
-    rel.add_argument("--quarantine")
     rel.add_argument("--strict", action="store_true")
 
     sal = sub.add_parser("salary", help="load staff CSV files and sum salaries")
@@ -86,11 +86,18 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     elif args.job == "relay":
         from changeline.plans.relay import relay_feed
-
-        relay_feed(
-            spark, spark.read.parquet(args.lines), spark.read.parquet(args.runs), args.topic,
-            args.lookback, args.kafka, args.state, args.quarantine, args.strict,
-        )
+        from changeline.streaming.relay import feed_line_stream, relay_to_topic
+
+        settings = {
+            "topic": args.topic, "lookback_seconds": args.lookback, "servers": args.kafka,
+            "topic_partitions": args.topic_partitions, "strict": args.strict,
+        }
+        runs = spark.read.parquet(args.runs)
+        if args.checkpoint:
+            stream = feed_line_stream(spark, args.lines)
+            relay_to_topic(spark, stream, runs, args.store, args.checkpoint, **settings).awaitTermination()
+        else:
+            relay_feed(spark, spark.read.parquet(args.lines), runs, args.store, **settings)
     elif args.job == "salary":
         from changeline.plans.staff import salary_summary_from_files
 

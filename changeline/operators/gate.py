@@ -275,18 +275,20 @@ def carry_cursor(lines: DataFrame, events: DataFrame, cutoffs: DataFrame, block_
     return ordered.mapInPandas(_chain_partition, CURSOR_SCHEMA)
 
 
+def before_stop(events: DataFrame, cursor: DataFrame) -> DataFrame:
+    """Payloads, valid or not, that come before their connection's stop."""
+    j = events.join(cursor.select(*FEED_KEYS, "stop_seq"), FEED_KEYS)
+    return j.where(F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))).drop("stop_seq")
+
+
 def accepted_events(events: DataFrame, cursor: DataFrame) -> DataFrame:
     """Valid events before their connection's stop: the events the gate lets through."""
-    v = events.where("valid")
-    j = v.join(cursor.select(*FEED_KEYS, "stop_seq"), FEED_KEYS)
-    return j.where(F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))).drop("stop_seq")
+    return before_stop(events.where("valid"), cursor)
 
 
 def skipped_before_stop(events: DataFrame, cursor: DataFrame) -> DataFrame:
     """Invalid payloads met before their connection's stop (the relay's quarantine)."""
-    bad = events.where(~F.col("valid"))
-    j = bad.join(cursor.select(*FEED_KEYS, "stop_seq"), FEED_KEYS)
-    return j.where(F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))).drop("stop_seq")
+    return before_stop(events.where(~F.col("valid")), cursor)
 
 
 def gate_drop_report(events: DataFrame, cursor: DataFrame) -> DataFrame:
@@ -316,30 +318,22 @@ def gate_drop_report(events: DataFrame, cursor: DataFrame) -> DataFrame:
 
 
 def feed_cursor_state(cursor: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Each feed's saved gate state after all its connections.
+    """Each feed's gate state after all its connections.
 
-    ``connections`` and ``accepted`` over all connections, ``cursor_us`` the
-    cutoff after the last connection (the first cutoff when there are none)
-    and ``last_conn_id`` the last connection processed, with its own cutoff and
-    accepted count, from which a later run can go on inside it.
+    ``connections`` and ``accepted`` over all connections, and ``cursor_us``
+    the cutoff after the last connection (the first cutoff when there are none).
     """
     per_feed = cursor.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("connections"),
         F.sum("accepted").alias("accepted"),
         F.max_by("next_cutoff_us", "conn_id").alias("after_us"),
-        F.min("conn_id").alias("first_conn_id"),
-        F.max("conn_id").alias("last_conn_id"),
-        F.max_by("cutoff_us", "conn_id").alias("last_cutoff_us"),
-        F.max_by("accepted", "conn_id").alias("last_accepted"),
     )
     j = cutoffs.join(per_feed, "feed_id", "left")
-    places = ["first_conn_id", "last_conn_id", "last_cutoff_us", "last_accepted"]
     return j.select(
         "feed_id",
         F.coalesce(F.col("connections"), F.lit(0)).cast("long").alias("connections"),
         F.coalesce(F.col("accepted"), F.lit(0)).cast("long").alias("accepted"),
         F.coalesce(F.col("after_us"), F.col("cutoff_us")).alias("cursor_us"),
-        *places,
     )
 
 
@@ -350,9 +344,9 @@ def first_failure(skipped: DataFrame) -> DataFrame:
     ).select("feed_id", F.col("_fail.conn_id").alias("fail_conn"), F.col("_fail.seq").alias("fail_seq"))
 
 
-def delivered_before_failure(accepted: DataFrame, failures: DataFrame) -> DataFrame:
-    """Accepted events a strict relay delivers before its first invalid payload."""
-    j = accepted.join(failures, "feed_id", "left")
+def delivered_before_failure(rows: DataFrame, failures: DataFrame) -> DataFrame:
+    """Lines or events that a strict relay reads before its feed's first invalid payload."""
+    j = rows.join(failures, "feed_id", "left")
     before = (
         F.col("fail_conn").isNull()
         | (F.col("conn_id") < F.col("fail_conn"))

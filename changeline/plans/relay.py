@@ -1,13 +1,13 @@
 """Feed relay jobs: payload extraction, the freshness gate, and publishing to the topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeline.functions.json import last_key_wins
-from changeline.operators import gate
-from changeline.session import hadoop_path_exists
-from changeline.sinks.messages import publish_messages, shape_messages
-from changeline.sinks.tables import truncate_load
+from changeline.operators import gate, resume
+from changeline.session import scratch_path
+from changeline.sinks import relay_store
+from changeline.sinks.messages import kafka_publish, shape_messages
 from changeline.sources.tables import read_table
 
 # The producer's initial look-back before its start time, in seconds.
@@ -41,112 +41,82 @@ def _with_cutoff_times(cursor: DataFrame) -> DataFrame:
     )
 
 
-def gate_feed(
-    spark: SparkSession, lines: DataFrame, runs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS,
-    state: DataFrame | None = None,
-):
-    """Run the gate with cursor carry; returns (events, cursor, cutoffs).
-
-    ``state`` (from :func:`gate.feed_cursor_state` of an earlier run) resumes
-    each feed at its last processed connection, which may have grown since:
-    ``lines`` holds that connection from its start, or nothing of it.
-    """
+def gate_feed(spark: SparkSession, lines: DataFrame, runs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS):
+    """Run the gate with cursor carry over whole feeds; returns (events, cursor, cutoffs)."""
     events = timed_payloads(spark, lines)
     cutoffs = gate.first_cutoffs(runs, lookback_seconds)
-    if state is not None:
-        saved = state.select("feed_id", "cursor_us", "last_cutoff_us", "last_conn_id")
-        again = lines.join(saved, "feed_id").where(F.col("conn_id") == F.col("last_conn_id"))
-        again = again.select("feed_id", F.lit(True).alias("_again")).distinct()
-        cutoff = F.coalesce(F.when(F.col("_again"), F.col("last_cutoff_us")), "cursor_us", "cutoff_us")
-        cutoffs = cutoffs.join(saved, "feed_id", "left").join(again, "feed_id", "left")
-        cutoffs = cutoffs.select("feed_id", cutoff.alias("cutoff_us"), "last_conn_id")
-        done = cutoffs.select("feed_id", "last_conn_id")
-        keep = (F.col("last_conn_id").isNull()) | (F.col("conn_id") >= F.col("last_conn_id"))
-        lines = lines.join(done, "feed_id", "left").where(keep).drop("last_conn_id")
-        events = events.join(done, "feed_id", "left").where(keep).drop("last_conn_id")
-        cutoffs = cutoffs.drop("last_conn_id")
-    cursor = gate.carry_cursor(lines, events, cutoffs)
-    return events, cursor, cutoffs
-
-
-def _not_relayed(events: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Events behind the last line that earlier runs have read."""
-    if state is None:
-        return events
-    done = state.select("feed_id", "last_conn_id", "last_seq")
-    new = F.col("last_conn_id").isNull() | (F.col("conn_id") > F.col("last_conn_id")) | (F.col("seq") > F.col("last_seq"))
-    return events.join(done, "feed_id", "left").where(new).drop("last_conn_id", "last_seq")
-
-
-def save_state(spark: SparkSession, new: DataFrame, old: DataFrame | None, state_path: str) -> None:
-    """Merge this run's per-feed cursor into the saved state and replace it.
-
-    Counts accumulate across runs; a connection that two runs have read counts
-    once. A feed without new lines keeps its cursor.
-    """
-    if old is not None:
-        o = old.select("feed_id", F.struct("*").alias("old"))
-        again = F.coalesce(F.col("first_conn_id") == F.col("old.last_conn_id"), F.lit(False))
-        before = lambda name: F.coalesce(F.col(f"old.{name}"), F.lit(0))
-        kept = ["last_conn_id", "last_seq", "last_cutoff_us", "last_accepted"]
-        new = new.join(o, "feed_id", "left").select(
-            "feed_id",
-            (F.col("connections") + before("connections") - again.cast("long")).alias("connections"),
-            (F.col("accepted") + before("accepted") - F.when(again, before("last_accepted")).otherwise(0)).alias("accepted"),
-            "cursor_us",
-            "first_conn_id",
-            *[F.coalesce(c, f"old.{c}").alias(c) for c in kept],
-        )
-    truncate_load(new, state_path)
+    return events, gate.carry_cursor(lines, events, cutoffs), cutoffs
 
 
 def relay_feed(
     spark: SparkSession,
     lines: DataFrame,
     runs: DataFrame,
-    topic: str,
+    store: str,
+    topic: str | None = None,
     lookback_seconds: int = LOOKBACK_SECONDS,
     servers: str | None = None,
-    state_path: str | None = None,
-    quarantine_path: str | None = None,
+    topic_partitions: int | None = None,
     strict: bool = False,
+    run: int | None = None,
 ) -> DataFrame:
-    """Relay captured feed events to ``topic`` through the freshness gate.
-
-    Publishes each accepted payload as one unkeyed UTF-8 message, in seq order
-    per feed (to Kafka at ``servers``, or as message files under ``topic`` when
-    it is a path). Invalid payloads met before a connection's stop go to
-    ``quarantine_path``; each feed's cursor is saved at ``state_path`` and a
-    rerun resumes behind the last line read. With ``strict=True`` a
-    feed's delivery ends at its first invalid live payload and the job raises
-    :class:`RelayFailure` after publishing what came before. Returns the
-    accepted events (feed_id, conn_id, seq, event_time, payload).
+    """Relay one delivery of captured feed lines to the topic through the freshness gate.
+
+    ``lines`` may start and end anywhere, also inside a connection, but holds
+    each line once. The gate goes on from the state that earlier runs left in
+    the folder ``store``; lines that they read are skipped, whatever their text.
+    Each accepted payload is published as one unkeyed UTF-8 message, in seq
+    order per feed: to Kafka at ``servers``, in ``topic`` or else in the feed's
+    own topic, or as message files in ``store`` when no server is named.
+
+    ``store`` keeps what became of each payload (see :func:`changeline.sinks.relay_store.read_payloads`):
+    ``relayed``, ``invalid`` (met before the connection's stop) or ``late`` (no
+    earlier run read it, though the feed was already past it). The state is
+    written last. A run that fails before that is done again from the same
+    state: the store's tables then hold each payload once, but Kafka may get
+    messages again.
+
+    With ``strict=True`` a feed is read up to its first invalid payload before a
+    stop, and the job raises :class:`RelayFailure` once the rest is relayed.
+    ``run`` numbers the delivery, by default one above the last finished run.
+    Returns the accepted events (feed_id, conn_id, seq, event_time, payload).
     """
-    state = None
-    if state_path and hadoop_path_exists(spark, state_path):
-        state = spark.read.parquet(state_path)
-    events, cursor, cutoffs = gate_feed(spark, lines, runs, lookback_seconds, state)
-    cursor = cursor.checkpoint(eager=True)
-    accepted = _not_relayed(gate.accepted_events(events, cursor), state)
-    skipped = _not_relayed(gate.skipped_before_stop(events, cursor), state)
-    failures = None
+    last = relay_store.last_run(spark, store, before=run)
+    run = (-1 if last is None else last) + 1 if run is None else run
+    state, ledger = relay_store.read_state(spark, store, last), relay_store.read_ledger(spark, store, last)
+    cutoffs = gate.first_cutoffs(runs, lookback_seconds)
+
+    def gated(delivery: DataFrame):
+        new, behind = resume.split_delivery(delivery, state)
+        events = timed_payloads(spark, new)
+        return new, behind, events, resume.resume_cursor(new, events, cutoffs, state).checkpoint(eager=True)
+
+    new, behind, events, cursor = gated(lines)
+    failure = None
     if strict:
-        failures = gate.first_failure(skipped).checkpoint(eager=True)
-        accepted = gate.delivered_before_failure(accepted, failures)
-    # One computation of the accepted events serves publishing and the returned result,
-    # and no longer depends on the saved state replaced below.
-    out = accepted.select("feed_id", "conn_id", "seq", "event_time", "payload").checkpoint(eager=True)
-    publish_messages(shape_messages(out, runs, ordered=True), topic, servers)
-    if quarantine_path:
-        skipped.select("feed_id", "conn_id", "seq", "reason", "payload").write.mode("append").parquet(quarantine_path)
-    if state_path and not strict:
-        ends = lines.groupBy("feed_id").agg(F.max(F.struct("conn_id", "seq"))["seq"].alias("last_seq"))
-        reached = gate.feed_cursor_state(cursor, cutoffs).join(ends, "feed_id", "left")
-        save_state(spark, reached, state, state_path)
-    if failures is not None and failures.limit(1).count() > 0:
-        first = failures.orderBy("feed_id").first()
+        failures = gate.first_failure(gate.skipped_before_stop(events, cursor)).checkpoint(eager=True)
+        failure = failures.orderBy("feed_id").first()
+        if failure:
+            lines = gate.delivered_before_failure(lines, failures)
+            new, behind, events, cursor = gated(lines)
+
+    late = gate.feed_payloads(resume.late_lines(behind, ledger)).withColumn("status", F.lit("late"))
+    status = F.when(F.col("valid"), F.lit("relayed")).otherwise(F.lit("invalid"))
+    met = gate.before_stop(events, cursor).withColumn("status", status)
+    relay_store.write_payloads(met.unionByName(late, allowMissingColumns=True), store, run)
+    out = relay_store.read_run(spark, store, run, "relayed")
+    messages = shape_messages(out, runs, ordered=True, topic_partitions=topic_partitions)
+    if servers:
+        kafka_publish(messages, servers, topic)
+    else:
+        messages = messages.withColumn("topic", F.lit(topic)) if topic else messages
+        relay_store.write_messages(messages, store, run)
+    relay_store.write_state(
+        resume.next_state(new, cursor, cutoffs, state), resume.lines_read(lines), store, run
+    )
+    if failure:
         raise RelayFailure(
-            f"invalid payload in feed {first['feed_id']} connection {first['fail_conn']} line {first['fail_seq']}"
+            f"invalid payload in feed {failure.feed_id} connection {failure.fail_conn} line {failure.fail_seq}"
         )
     return out
 
@@ -208,25 +178,43 @@ def gate_drop_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def publish_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted events shaped as the topic's messages (topic, null key, UTF-8 value)."""
-    runs = _runs(spark, tables_dir)
-    events, cursor, _ = gate_feed(spark, _lines(spark, tables_dir), runs)
-    return shape_messages(gate.accepted_events(events, cursor), runs)
+    """Relay every feed and return the messages that reached the topic (topic, null key, UTF-8 value)."""
+    store = scratch_path(spark, "publish")
+    relay_feed(spark, _lines(spark, tables_dir), _runs(spark, tables_dir), store)
+    return relay_store.read_messages(spark, store)
 
 
 def relay_feed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted events of every feed with the cursor carried across connections."""
-    events, cursor, _ = gate_feed(spark, _lines(spark, tables_dir), _runs(spark, tables_dir))
-    return gate.accepted_events(events, cursor).select("feed_id", "conn_id", "seq", "event_time", "payload")
+    """Relay every feed: publish, quarantine and save the cursor; returns the accepted events."""
+    return relay_feed(spark, _lines(spark, tables_dir), _runs(spark, tables_dir), scratch_path(spark, "relay"))
 
 
 def relay_feed_strict_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a strict relay delivers: each feed's accepted events before its first invalid live payload."""
-    events, cursor, _ = gate_feed(spark, _lines(spark, tables_dir), _runs(spark, tables_dir))
-    accepted = gate.accepted_events(events, cursor)
-    failures = gate.first_failure(gate.skipped_before_stop(events, cursor))
-    delivered = gate.delivered_before_failure(accepted, failures)
-    return delivered.select("feed_id", "conn_id", "seq", "event_time", "payload")
+    """Relay every feed strictly: ends with :class:`RelayFailure` if a live part holds an invalid payload."""
+    store = scratch_path(spark, "relay-strict")
+    return relay_feed(spark, _lines(spark, tables_dir), _runs(spark, tables_dir), store, strict=True)
+
+
+def relay_deliveries(spark: SparkSession, deliveries: DataFrame, runs: DataFrame, store: str) -> DataFrame:
+    """Relay feeds whose lines arrive in numbered deliveries, some again and some late.
+
+    Each feed's deliveries are taken in ``delivery_id`` order, those of
+    different feeds side by side. Returns every payload's outcome.
+    """
+    feeds = Window.partitionBy("feed_id").orderBy("delivery_id")
+    turns = deliveries.select("feed_id", "delivery_id").distinct().withColumn("_turn", F.row_number().over(feeds))
+    turns = turns.checkpoint(eager=True)
+    for turn in range(1, (turns.agg(F.max("_turn")).first()[0] or 0) + 1):
+        lines = deliveries.join(turns.where(F.col("_turn") == turn), ["feed_id", "delivery_id"])
+        relay_feed(spark, lines.select("feed_id", "conn_id", "seq", "line"), runs, store)
+    return relay_store.read_payloads(spark, store)
+
+
+def relay_restart_out_of_order_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay repeated and late deliveries: each payload relayed once, and late ones reported."""
+    deliveries = read_table(spark, tables_dir, "feed_deliveries")
+    found = relay_deliveries(spark, deliveries, _runs(spark, tables_dir), scratch_path(spark, "relay-deliveries"))
+    return found.where("status IN ('relayed', 'late')").select("feed_id", "conn_id", "seq", "status", "payload")
 
 
 def relay_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

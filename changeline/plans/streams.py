@@ -7,7 +7,8 @@ from changeline.sinks import rollup_table
 from changeline.sources.messages import message_stream
 from changeline.sources.tables import read_table
 from changeline.streaming.counts import day_counts, read_day_counts
-from changeline.streaming.relay import feed_line_stream, read_relayed, relay_to_sink
+from changeline.sinks.relay_store import read_relayed
+from changeline.streaming.relay import feed_line_stream, relay_to_topic
 from changeline.streaming.rollup import landed_stream, streaming_rollup
 
 BOUNDED = {"availableNow": True}
@@ -36,6 +37,6 @@ def relay_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay the captured feed lines as a stateful stream in one run; returns the relayed events."""
     root = scratch_path(spark, "relay-stream")
     lines = feed_line_stream(spark, f"{tables_dir}/feed_lines.parquet")
-    relay_to_sink(spark, lines, read_table(spark, tables_dir, "feed_runs"), f"{root}/out", f"{root}/ckpt",
+    relay_to_topic(spark, lines, read_table(spark, tables_dir, "feed_runs"), f"{root}/out", f"{root}/ckpt",
                   trigger=BOUNDED).awaitTermination()
     return read_relayed(spark, f"{root}/out")

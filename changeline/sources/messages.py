@@ -12,49 +12,37 @@ from changeline.schemas import MESSAGE_SCHEMA
 from changeline.sources.files import parquet_stream
 
 
-def kafka_source(
-    spark: SparkSession,
+def kafka_options(
     servers: str,
     topic: str,
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     starting_millis: int | None = None,
-) -> DataFrame:
-    """Subscribe to one Kafka topic as a stream, from the oldest retained offset by default.
+) -> dict[str, str]:
+    """Settings of a subscription to one Kafka topic.
 
-    ``starting`` may also be a JSON offsets map or ``latest``.
+    ``starting`` is ``earliest``, ``latest`` or a JSON offsets map.
     ``starting_millis`` instead starts every partition at its first offset
-    appended at or after that time. A checkpoint takes precedence after the
-    first run. ``max_offsets_per_trigger`` bounds micro-batch size (and so
-    file sizes downstream).
+    appended at or after that time; a partition without one starts at its end.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-    )
-    if starting_millis is not None:
-        reader = reader.option("startingTimestamp", str(starting_millis))
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    if starting_millis is None:
+        options["startingOffsets"] = starting
     else:
-        reader = reader.option("startingOffsets", starting)
+        options["startingTimestamp"] = str(starting_millis)
+        options["startingOffsetsByTimestampStrategy"] = "latest"
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load()
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
-def kafka_batch_from_time(
-    spark: SparkSession, servers: str, topic: str, start_millis: int
-) -> DataFrame:
-    """Batch read of a Kafka topic from the first offset at or after a time, per partition."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingTimestamp", str(start_millis))
-        .option("startingOffsetsByTimestampStrategy", "latest")
-        .option("endingOffsets", "latest")
-        .load()
-    )
+def kafka_source(spark: SparkSession, servers: str, topic: str, **settings) -> DataFrame:
+    """Subscribe to one Kafka topic as a stream, with the ``settings`` of :func:`kafka_options`.
+
+    A checkpoint takes precedence over the starting place after the first run.
+    ``max_offsets_per_trigger`` bounds micro-batch size (and so file sizes downstream).
+    """
+    return spark.readStream.format("kafka").options(**kafka_options(servers, topic, **settings)).load()
 
 
 def message_stream(

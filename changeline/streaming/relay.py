@@ -1,119 +1,45 @@
-"""The feed relay as a stateful streaming query.
+"""The feed relay as a stream.
 
-Each feed's gate state lives in the query's checkpoint: the current
-connection, its cutoff, whether it has stopped, the last accepted time and
-the last line processed. Lines of a feed must arrive in (conn_id, seq) order
-across micro-batches; within a micro-batch they are sorted. The state is
-keyed by feed, so parallelism comes from many feeds, and a micro-batch bounds
-what one group sees. Accepted events go to a file sink, committed together
-with the state, so stopping anywhere (even mid-connection) and restarting
-repeats and loses nothing; the cursor never restarts from a new clock.
+Every micro-batch of lines is one delivery for
+:func:`changeline.plans.relay.relay_feed`, numbered by its batch. The relay's
+store holds the read position and the gate's state of each feed, written at the
+end of the batch; a batch that is run again after a failure starts from the
+state before it and replaces what it had written.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from changeline.functions.json import last_key_wins
-from changeline.operators import gate
+from changeline.plans.relay import relay_feed
 from changeline.schemas import FEED_LINE_SCHEMA
 from changeline.sources.files import parquet_stream
-
-OUTPUT_SCHEMA = "feed_id long, conn_id long, seq long, event_us long, payload string"
-STATE_SCHEMA = (
-    "cutoff_us long, conn_id long, stopped boolean, last_us long, has_last boolean, "
-    "pos_conn long, pos_seq long"
-)
-
-
-def _relay_feed_state(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Advance one feed's gate over the valid events of a micro-batch."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["conn_id", "seq"], kind="mergesort")
-    if state.exists:
-        c, cur, stopped, last, has_last, pos_conn, pos_seq = state.get
-    else:
-        c, cur, stopped, last, has_last = int(pdf["cutoff_us"].iloc[0]), None, False, 0, False
-        pos_conn, pos_seq = -(2**63), -(2**63)
-    conn = pdf["conn_id"].to_numpy()
-    seq = pdf["seq"].to_numpy()
-    fresh = (conn > pos_conn) | ((conn == pos_conn) & (seq > pos_seq))
-    pdf = pdf[fresh]
-    out = []
-    if len(pdf):
-        conn = pdf["conn_id"].to_numpy()
-        t = pdf["event_us"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, conn[1:] != conn[:-1]])
-        ends = np.r_[starts[1:], len(conn)]
-        for s, e in zip(starts, ends):
-            k = int(conn[s])
-            if cur is None or k != cur:
-                if cur is not None and has_last:
-                    c = int(last)
-                cur, stopped, last, has_last = k, False, 0, False
-            if stopped:
-                continue
-            stale = np.flatnonzero(t[s:e] < c)
-            stop = s + stale[0] if len(stale) else e
-            if stop > s:
-                out.append(pdf.iloc[s:stop])
-                last, has_last = int(t[stop - 1]), True
-            if len(stale):
-                stopped = True
-        pos_conn, pos_seq = int(pdf["conn_id"].iloc[-1]), int(pdf["seq"].iloc[-1])
-    state.update((int(c), cur, bool(stopped), int(last), bool(has_last), int(pos_conn), int(pos_seq)))
-    if out:
-        yield pd.concat(out)[["feed_id", "conn_id", "seq", "event_us", "payload"]]
-
-
-def relay_stream(spark: SparkSession, lines: DataFrame, runs: DataFrame, lookback_seconds: int = 60) -> DataFrame:
-    """Accepted events of a stream of feed lines, the cursor carried in streaming state."""
-    with last_key_wins(spark):
-        events = gate.payload_times(gate.feed_payloads(lines))
-    cut = gate.first_cutoffs(runs, lookback_seconds)
-    valid = events.where("valid").join(cut, "feed_id").select(
-        "feed_id", "conn_id", "seq", "event_us", "payload", "cutoff_us"
-    )
-    return valid.groupBy("feed_id").applyInPandasWithState(
-        _relay_feed_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+from changeline.streaming.landing import guard_checkpoint
 
 
-def relay_to_sink(
+def relay_to_topic(
     spark: SparkSession,
     lines: DataFrame,
     runs: DataFrame,
-    sink: str,
+    store: str,
     checkpoint: str,
-    lookback_seconds: int = 60,
     trigger: dict | None = None,
+    **settings,
 ) -> StreamingQuery:
-    """Start the stateful relay, appending accepted events to Parquet at ``sink``."""
-    out = relay_stream(spark, lines, runs, lookback_seconds)
-    w = (
-        out.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
+    """Relay a stream of feed lines continuously, with the ``settings`` of ``relay_feed``.
+
+    A line that arrives twice within a micro-batch counts once. ``checkpoint``
+    belongs to ``store``: a new one on a store that holds runs is refused.
+    """
+    guard_checkpoint(spark, store, checkpoint)
+
+    def relay_batch(batch: DataFrame, batch_id: int) -> None:
+        delivery = batch.dropDuplicates(["feed_id", "conn_id", "seq"])
+        relay_feed(batch.sparkSession, delivery, runs, store, run=batch_id, **settings)
+
+    writer = lines.writeStream.foreachBatch(relay_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def feed_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream captured feed lines from Parquet files under ``path`` (a folder or glob)."""
     return parquet_stream(spark, FEED_LINE_SCHEMA, path, max_files_per_trigger)
-
-
-def read_relayed(spark: SparkSession, sink: str) -> DataFrame:
-    """Relayed events with their event time."""
-    df = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
-    return df.select("feed_id", "conn_id", "seq", F.timestamp_micros("event_us").alias("event_time"), "payload")

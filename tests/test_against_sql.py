@@ -1,8 +1,11 @@
 """Each job's result equals its expected-result SQL, run by DuckDB over the same tables."""
 
+import contextlib
+
 import pytest
 
 from changeline.plans import documents, landing, relay, reports, rollup, sql_text, staff, streams
+from changeline.sinks.relay_store import read_relayed
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -35,13 +38,11 @@ CASES = [
     (relay.publish_messages_from_tables, "publish_messages"),
     (relay.relay_feed_from_tables, "relay_feed"),
     (relay.relay_quarantine_from_tables, "relay_quarantine"),
-    (relay.relay_feed_strict_from_tables, "relay_feed_strict"),
     (streams.relay_stream_from_tables, "relay_feed"),
     (staff.staff_load_from_tables, "staff_load"),
     (staff.staff_quarantine_from_tables, "staff_quarantine"),
     (staff.staff_file_check_from_tables, "staff_file_check"),
     (staff.salary_summary_from_tables, "salary_summary"),
-    (staff.salary_summary_strict_from_tables, "salary_summary_strict"),
     (documents.decode_responses_from_tables, "decode_responses"),
     (landing.land_changes_from_tables, "land_changes"),
     (landing.land_changes_checked_from_tables, "land_changes_checked"),
@@ -85,3 +86,17 @@ def test_tie_open_job_matches_sql(spark, job, sql):
 def test_larger_scale(spark, job, sql):
     base = data_dir("sf0.1")
     assert_same_rows(job(spark, base), sql_text(sql), base)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_strict_relay_delivers_what_comes_before_a_failure(spark, scratch, scale):
+    base = data_dir(scale)
+    lines, runs = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("feed_lines", "feed_runs"))
+    with contextlib.suppress(relay.RelayFailure):
+        relay.relay_feed(spark, lines, runs, scratch, strict=True)
+    assert_same_rows(read_relayed(spark, scratch), sql_text("relay_feed_strict"), base)
+
+
+def test_strict_load_fails_on_bad_records(spark):
+    with pytest.raises(staff.StaffLoadError, match=r" line \d+: "):
+        staff.salary_summary_strict_from_tables(spark, data_dir("sf0.01"))

@@ -28,5 +28,5 @@ def test_land_and_relay_commands(spark, scratch):
           "--checkpoint", f"{scratch}/ckpt", "--once"])
     assert read_landed(spark, f"{scratch}/landing").count() == spark.read.parquet(f"{base}/change_messages.parquet").count()
     main(["relay", "--lines", f"{base}/feed_lines.parquet", "--runs", f"{base}/feed_runs.parquet",
-          "--topic", f"{scratch}/topic", "--state", f"{scratch}/state"])
-    assert spark.read.parquet(f"{scratch}/state").count() == spark.read.parquet(f"{base}/feed_runs.parquet").count()
+          "--store", f"{scratch}/relay"])
+    assert spark.read.parquet(f"{scratch}/relay/state").count() == spark.read.parquet(f"{base}/feed_runs.parquet").count()

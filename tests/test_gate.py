@@ -137,39 +137,6 @@ def test_blocked_scan_equals_window(spark, values, block):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-@pytest.mark.parametrize("cut", [0, 3, 40])
-def test_relay_job_resumes_inside_a_connection(spark, scratch, cut):
-    from changeline.plans.relay import RelayFailure, feed_cursor_state_from_tables, relay_feed, relay_feed_from_tables
-    from tests.conftest import data_dir
-
-    base = data_dir("sf0.1")
-    lines = spark.read.parquet(f"{base}/feed_lines.parquet")
-    runs = spark.read.parquet(f"{base}/feed_runs.parquet")
-    whole = relay_feed_from_tables(spark, base)
-    # First run sees two connections of each feed and the start of the third; the second run sees everything.
-    ranks = lines.select("feed_id", "conn_id").distinct().withColumn(
-        "_k", F.dense_rank().over(Window.partitionBy("feed_id").orderBy("conn_id"))
-    )
-    start = F.min("seq").over(Window.partitionBy("feed_id", "conn_id"))
-    early = lines.withColumn("_start", start).join(ranks, ["feed_id", "conn_id"])
-    early = early.where((F.col("_k") <= 2) | ((F.col("_k") == 3) & (F.col("seq") < F.col("_start") + cut)))
-    topic, state, quarantine = f"{scratch}/topic", f"{scratch}/state", f"{scratch}/quarantine"
-    first = relay_feed(spark, early, runs, topic, state_path=state, quarantine_path=quarantine)
-    second = relay_feed(spark, lines, runs, topic, state_path=state, quarantine_path=quarantine)
-    assert first.unionByName(second).exceptAll(whole).count() == 0
-    assert whole.exceptAll(first.unionByName(second)).count() == 0
-    published = spark.read.parquet(topic)
-    assert published.count() == whole.count()
-    assert published.where(F.col("key").isNotNull()).count() == 0
-    saved = spark.read.parquet(state).collect()
-    totals = {r.feed_id: (r.connections, r.accepted) for r in feed_cursor_state_from_tables(spark, base).collect()}
-    assert {r.feed_id: (r.connections, r.accepted) for r in saved} == totals
-    assert {r.feed_id for r in saved} == {r.feed_id for r in runs.collect()}
-    # A strict run raises after delivering what came before its first invalid live payload.
-    with pytest.raises(RelayFailure):
-        relay_feed(spark, lines, runs, f"{scratch}/strict-topic", strict=True)
-
-
 def test_cursor_fold_across_small_batches(spark):
     """Connections and feeds spanning many Arrow batches give the same cursor."""
     lines, starts = random_feed(7, feeds=2, conns=5, lines_per=30)
@@ -199,20 +166,3 @@ def test_cursor_with_tiny_scan_blocks(spark):
     cur = {(r.feed_id, r.conn_id): (r.cutoff_us, r.accepted, r.stopped, r.next_cutoff_us) for r in cursor.collect()}
     assert acc == sorted(want_acc)
     assert cur == want_cur
-
-
-def test_messages_keep_a_feed_on_one_topic_partition(spark):
-    from changeline.sinks.messages import shape_messages
-
-    events = spark.createDataFrame(
-        [(1, 1, s, f'{{"timestamp": {s}}}') for s in range(5)] + [(2, 1, s, "{}") for s in range(3)],
-        "feed_id long, conn_id long, seq long, payload string",
-    )
-    runs = spark.createDataFrame([(1, "changes"), (2, "changes")], "feed_id long, topic string")
-    msgs = shape_messages(events, runs, ordered=True, topic_partitions=6)
-    assert msgs.columns == ["topic", "key", "value", "partition"]
-    rows = msgs.collect()
-    assert all(r.key is None and r.topic == "changes" for r in rows)
-    by_value = {bytes(r.value).decode("utf-8"): r.partition for r in rows}
-    assert len({p for v, p in by_value.items() if v != "{}"}) == 1
-    assert all(0 <= p < 6 for p in by_value.values())

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from changeline.operators.rollup import rollup_changes
 from changeline.sinks import rollup_table
+from changeline.sinks.relay_store import read_relayed
 from changeline.sources.messages import message_stream
 from changeline.streaming.landing import CheckpointMismatch, guard_checkpoint, land_changes, read_landed
-from changeline.streaming.relay import feed_line_stream, read_relayed, relay_to_sink
+from changeline.streaming.relay import feed_line_stream, relay_to_topic
 from changeline.streaming.rollup import landed_stream, streaming_rollup
 from changeline.plans.relay import relay_feed_from_tables
 from tests.conftest import data_dir
@@ -66,7 +67,7 @@ def test_relay_stream_restart_mid_connection(spark, scratch):
     ordered = lines.withColumn("_p", F.ntile(5).over(__import__("pyspark.sql").sql.Window.orderBy("feed_id", "conn_id", "seq")))
     for p in range(1, 6):
         ordered.where(F.col("_p") == p).drop("_p").write.parquet(f"{inbox}/part-{p:03d}")
-        relay_to_sink(spark, feed_line_stream(spark, f"{inbox}/*", 1), runs, sink, ckpt, trigger=ONCE).awaitTermination()
+        relay_to_topic(spark, feed_line_stream(spark, f"{inbox}/*", 1), runs, sink, ckpt, trigger=ONCE).awaitTermination()
     got = read_relayed(spark, sink)
     want = relay_feed_from_tables(spark, base)
     assert got.count() == want.count()
