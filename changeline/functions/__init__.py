@@ -5,7 +5,6 @@ from changeline.functions.json import (
     json_document,
     json_kind,
     member_kind,
-    parse_change,
 )
 from changeline.functions.sse import sse_payload, sse_payload_strip_all
 from changeline.functions.time import (
@@ -25,7 +24,6 @@ __all__ = [
     "json_document",
     "json_kind",
     "member_kind",
-    "parse_change",
     "sse_payload",
     "sse_payload_strip_all",
     "date_to_day_key",

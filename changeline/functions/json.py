@@ -1,12 +1,10 @@
-"""JSON parsing: the fixed change schema and schema-less documents."""
+"""Parsing JSON documents without a schema."""
 
 from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from changeline.schemas import CHANGE_EVENT_SCHEMA
-
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -15,16 +13,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_change(text) -> Column:
-    """Parse text against the fixed change schema (every leaf read as text).
-
-    Keys match case-sensitively, unknown keys are ignored, numbers and
-    booleans keep their JSON text, and malformed or non-object input gives a
-    struct of nulls (or null), never an error.
-    """
-    return F.from_json(_col(text), CHANGE_EVENT_SCHEMA)
-
-
 @contextmanager
 def last_key_wins(spark: SparkSession):
     """Build document expressions inside this block so a repeated key keeps its last value.

@@ -3,33 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeline.functions.json import first_char, json_document, parse_change
+from changeline.functions.json import first_char, json_document
 from changeline.functions.once import evaluate_once
 from changeline.functions.time import utc_day_key
-from changeline.schemas import CHANGE_COLUMNS, META_FIELDS, TOP_FIELDS
-
-
-def decode_value(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Message bytes as UTF-8 text in ``value``; other Kafka columns dropped unless kept."""
-    return messages.select(*keep, F.col("value").cast("string").alias("value"))
-
-
-def expand_struct(df: DataFrame, col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One top-level column per field of the struct column ``col``."""
-    return df.select(*keep, f"{col}.*")
-
-
-def flatten_change(event: Column) -> list[Column]:
-    """The 25 landing columns from a parsed change event struct.
-
-    ``$schema`` becomes ``schema``; nine meta fields become ``meta_*`` (null
-    when meta is absent); fifteen top-level fields are kept; length, revision,
-    minor, patrolled and log fields are dropped.
-    """
-    cols = [event.getField("$schema").alias("schema")]
-    cols += [event.getField("meta").getField(f).alias(f"meta_{f}") for f in META_FIELDS]
-    cols += [event.getField(f).alias(f) for f in TOP_FIELDS]
-    return cols
+from changeline.schemas import META_FIELDS, TOP_FIELDS
 
 
 def stamp_ingest_day(clock: Column | None = None) -> Column:
@@ -41,6 +18,16 @@ def stamp_ingest_day(clock: Column | None = None) -> Column:
     return utc_day_key(clock if clock is not None else F.current_timestamp()).alias("ts")
 
 
+def _time_text(doc: Column) -> Column:
+    """The event time as text; a number written with an exponent becomes plain digits if they keep its value."""
+    number = F.try_variant_get(doc, "$.timestamp", "double")
+    plain = F.try_variant_get(doc, "$.timestamp", "decimal(38,6)")
+    exponent = F.schema_of_variant(F.try_variant_get(doc, "$.timestamp", "variant")) == "DOUBLE"
+    return F.when(exponent & (plain.cast("double") == number), plain.cast("string")).otherwise(
+        F.try_variant_get(doc, "$.timestamp", "string")
+    )
+
+
 def document_fields(doc: Column) -> list[Column]:
     """The 25 landing columns read from a parsed event document as text.
 
@@ -54,36 +41,21 @@ def document_fields(doc: Column) -> list[Column]:
 
     cols = [text("$['$schema']").alias("schema")]
     cols += [text(f"$.meta.{f}").alias(f"meta_{f}") for f in META_FIELDS]
-    cols += [text(f"$.{f}").alias(f) for f in TOP_FIELDS]
+    cols += [(_time_text(doc) if f == "timestamp" else text(f"$.{f}")).alias(f) for f in TOP_FIELDS]
     return cols
 
 
-def land_messages(
-    messages: DataFrame,
-    clock: Column | None = None,
-    keep: tuple[str, ...] = (),
-    exact_numbers: bool = True,
-) -> DataFrame:
+def land_messages(messages: DataFrame, clock: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse and flatten every message into the 26 landing columns.
 
     Null, empty, non-JSON and non-object values give 25 null fields; the row
     is kept. Works on batch and streaming DataFrames. With ``clock=None`` the
-    message timestamp stands for the processing clock.
-
-    By default the value is parsed once as a schema-less document, which
-    keeps fractional numbers (event times such as ``1772400000.7``) as exact
-    decimal text and rejects text that is not strict JSON. Build inside
+    message timestamp stands for the processing clock. Build inside
     :func:`changeline.functions.json.last_key_wins` so a repeated key keeps
-    its last value. ``exact_numbers=False`` reads the value with ``from_json``
-    against the declared change schema instead, which writes fractions in
-    double precision (``1.7724000007E9``).
+    its last value.
     """
-    if exact_numbers:
-        fields = document_fields(parse_message_value(F.col("value")))
-    else:
-        fields = flatten_change(parse_change(F.col("value").cast("string")))
     day = stamp_ingest_day(clock if clock is not None else F.col("timestamp"))
-    return messages.select(*keep, *fields, day)
+    return messages.select(*keep, *document_fields(parse_message_value(F.col("value"))), day)
 
 
 def message_problem(value: Column, doc: Column, text: Column) -> Column:
@@ -136,17 +108,3 @@ def land_parsed(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
     """Landing columns of messages already parsed by :func:`with_parsed_value`."""
     day = stamp_ingest_day(clock if clock is not None else F.col("timestamp"))
     return parsed.select(*document_fields(F.col("doc")), day)
-
-
-__all__ = [
-    "CHANGE_COLUMNS",
-    "document_fields",
-    "decode_value",
-    "expand_struct",
-    "flatten_change",
-    "land_messages",
-    "message_problem",
-    "parse_message_value",
-    "stamp_ingest_day",
-    "with_message_problem",
-]

@@ -6,7 +6,7 @@ on (key, value) first, so a hot page or user is spread over many tasks
 before its final count.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeline.functions.flags import is_bot_change
@@ -154,30 +154,17 @@ def late_arrivals(landed: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(cols: list[str]) -> list[F.Column]:
-    """Columns that identify a row's content: a null mask and two independent hashes.
-
-    Spark's hashes skip null values, so the mask (one bit per column) keeps
-    ``('a', null)`` apart from ``(null, 'a')`` and ``''`` apart from null.
-    Rows with equal content always share a fingerprint; different rows share
-    one only on a 96-bit hash collision.
-    """
-    mask = sum(
-        (F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)), F.lit(0).cast("long")
-    )
-    return [
-        mask.alias("_mask"),
-        F.xxhash64(mask, *[F.col(c) for c in cols]).alias("_h1"),
-        F.hash(mask, *[F.col(c) for c in cols]).alias("_h2"),
-    ]
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 over a row's columns, nulls and empty texts told apart: equal only for equal rows."""
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
 def landed_quality_by_day(landed: DataFrame) -> DataFrame:
     """Data-quality counts per processing day.
 
-    Exact repeats are counted by grouping rows on their content
-    fingerprint (:func:`row_fingerprint`) within each day, so the shuffle
-    carries a few numbers per row instead of all 26 text columns. The other
+    Exact repeats are counted by grouping rows on a digest of their content
+    (:func:`row_digest`) within each day, so the shuffle carries one short text
+    per row instead of all 26 columns. The other
     measures are per-row flags, equal for equal rows, summed with each
     distinct row's copy count.
     """
@@ -187,19 +174,19 @@ def landed_quality_by_day(landed: DataFrame) -> DataFrame:
         empty = e if empty is None else (empty & e)
     flagged = landed.select(
         "ts",
-        *row_fingerprint(LANDING_COLUMNS),
+        row_digest(LANDING_COLUMNS).alias("_row"),
         empty.alias("_empty"),
         (~empty & F.col("meta_id").isNull()).alias("_no_meta"),
         (~empty & epoch_text_to_seconds("timestamp").isNull()).alias("_bad_time"),
         (~empty & ~F.coalesce(F.col("bot").isin("true", "false"), F.lit(False))).alias("_odd_bot"),
     )
-    copies = flagged.groupBy("ts", "_mask", "_h1", "_h2").agg(
+    copies = flagged.groupBy("ts", "_row").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.max(f).alias(f) for f in ("_empty", "_no_meta", "_bad_time", "_odd_bot")],
     )
     n = F.col("_n")
 
-    def weighted(flag: str) -> F.Column:
+    def weighted(flag: str) -> Column:
         return F.sum(F.when(F.col(flag), n).otherwise(F.lit(0))).cast("long")
 
     return copies.groupBy("ts").agg(
@@ -218,7 +205,10 @@ def dedup_landed(landed: DataFrame) -> DataFrame:
 
 
 def message_repeats(messages: DataFrame) -> DataFrame:
-    """Message values delivered more than once, with copies, first and last time and days."""
+    """Message values delivered more than once, with copies, first and last time and days.
+
+    One shuffle carries the values, each once per task; a value's set of days stays small.
+    """
     m = messages.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
     return (
         m.groupBy("value")
@@ -226,7 +216,7 @@ def message_repeats(messages: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            F.count_distinct(utc_date("timestamp")).alias("days"),
+            F.size(F.collect_set(utc_date("timestamp"))).cast("long").alias("days"),
         )
         .where(F.col("copies") >= 2)
     )

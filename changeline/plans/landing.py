@@ -37,20 +37,19 @@ def messages_of_day(messages: DataFrame, day: str) -> DataFrame:
     return messages.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
 
 
-def replay_messages(messages: DataFrame, start: dt.datetime) -> DataFrame:
-    """Messages from, in every topic partition, the first offset appended at or after ``start``.
+def replay_starts(messages: DataFrame, start: dt.datetime) -> DataFrame:
+    """Each topic partition's first offset appended at or after ``start``; partitions without one are left out."""
+    late = messages.where(F.col("timestamp") >= F.lit(start))
+    return late.groupBy("topic", "partition").agg(F.min("offset").alias("start_offset"))
 
-    Start offsets come from one grouped minimum per partition; every message
-    at or after its partition's start is kept (later ones with earlier
-    timestamps included), none before. Partitions with no such offset give
-    nothing. With Kafka, ``startingTimestamp`` does the same lookup.
+
+def replay_messages(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """A batch or stream of messages from each partition's start on (see :func:`replay_starts`).
+
+    With Kafka, ``changeline.streaming.landing.replay_from_time`` has the broker find the offsets.
     """
-    starts = (
-        messages.where(F.col("timestamp") >= F.lit(start))
-        .groupBy("topic", "partition")
-        .agg(F.min("offset").alias("_start"))
-    )
-    return messages.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
+    started = messages.join(starts, ["topic", "partition"])
+    return started.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
 def land_batch(spark: SparkSession, messages: DataFrame, day: str | None = None) -> DataFrame:
@@ -119,11 +118,12 @@ def land_changes_checked_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def replay_from_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-land the topic from 2026-03-05 00:00 UTC per partition into a fresh table."""
-    path = scratch_path(spark, "replay")
-    msgs = replay_messages(read_table(spark, tables_dir, "change_messages"), REPLAY_FROM)
-    write_landing(land_batch(spark, msgs), path)
-    return read_landed(spark, path)
+    """Stream the topic from 2026-03-05 00:00 UTC on into a new table, with a new checkpoint."""
+    root = scratch_path(spark, "replay")
+    starts = replay_starts(read_table(spark, tables_dir, "change_messages"), REPLAY_FROM).checkpoint()
+    src = replay_messages(message_stream(spark, f"{tables_dir}/change_messages.parquet"), starts)
+    land_changes(spark, src, f"{root}/table", f"{root}/checkpoint", trigger=BOUNDED).awaitTermination()
+    return read_landed(spark, f"{root}/table")
 
 
 def reland_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

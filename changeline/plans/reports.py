@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changeline.functions.json import last_key_wins
-from changeline.operators import reports
+from changeline.operators import activity, reports
 from changeline.sources.tables import read_table
 
 
@@ -74,3 +74,14 @@ def message_repeats_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 def topic_offset_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read-completeness audit of each topic partition."""
     return reports.topic_offset_audit(_messages(spark, tables_dir))
+
+
+def editor_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editing sessions of every user, with the events and pages in each."""
+    return activity.editor_sessions(_landed(spark, tables_dir))
+
+
+def page_growth_by_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes that edits added to and removed from each page, by processing day."""
+    with last_key_wins(spark):
+        return activity.page_growth_by_day(_messages(spark, tables_dir))

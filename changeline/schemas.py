@@ -9,39 +9,6 @@ def _strings(*names: str) -> list[T.StructField]:
     return [T.StructField(n, S, True) for n in names]
 
 
-# The change event as published on the topic: every leaf is read as text.
-CHANGE_EVENT_SCHEMA = T.StructType(
-    _strings("bot", "comment", "id")
-    + [
-        T.StructField("length", T.StructType(_strings("new", "old")), True),
-        T.StructField(
-            "meta",
-            T.StructType(
-                _strings(
-                    "domain", "dt", "id", "offset", "partition",
-                    "request_id", "stream", "topic", "uri",
-                )
-            ),
-            True,
-        ),
-    ]
-    + _strings("minor", "namespace", "parsedcomment", "patrolled")
-    + [T.StructField("revision", T.StructType(_strings("new", "old")), True)]
-    + _strings("log_id", "log_action")
-    + [
-        T.StructField(
-            "log_params",
-            T.StructType(_strings("action", "filter", "actions", "log")),
-            True,
-        )
-    ]
-    + _strings(
-        "log_action_comment", "$schema", "server_name", "server_script_path",
-        "server_url", "timestamp", "title_url", "notify_url", "title", "type",
-        "user", "wiki",
-    )
-)
-
 # Fields lifted from the event's meta object, in landing order.
 META_FIELDS = [
     "uri", "request_id", "id", "dt", "domain", "stream", "topic", "partition", "offset",

@@ -26,6 +26,8 @@ CASES = [
     (reports.malformed_messages_from_tables, "malformed_messages"),
     (reports.message_repeats_from_tables, "message_repeats"),
     (reports.topic_offset_audit_from_tables, "topic_offset_audit"),
+    (reports.editor_sessions_from_tables, "editor_sessions"),
+    (reports.page_growth_by_day_from_tables, "page_growth_by_day"),
     (relay.sse_payloads_from_tables, "sse_payloads"),
     (relay.sse_payloads_strip_all_from_tables, "sse_payloads_strip_all"),
     (relay.payload_event_times_from_tables, "payload_event_times"),

@@ -110,13 +110,13 @@ def test_landing_of_odd_messages(spark):
                         "not_object", None, "invalid_json"]
 
 
-def test_row_fingerprint_separates_nulls_and_empties(spark):
-    from changeline.operators.reports import row_fingerprint
+def test_row_digest_separates_nulls_and_empties(spark):
+    from changeline.operators.reports import row_digest
 
     rows = [("a", None, "b"), (None, "a", "b"), ("", None, "b"), (None, None, "b"), ("a", None, "b"),
             ("ab", "c", None), ("a", "bc", None)]
     df = spark.createDataFrame(rows, "x string, y string, z string")
-    prints = [tuple(r) for r in df.select(*row_fingerprint(["x", "y", "z"])).collect()]
+    prints = [tuple(r) for r in df.select(row_digest(["x", "y", "z"])).collect()]
     assert prints[0] == prints[4]
     assert len({prints[i] for i in (0, 1, 2, 3, 5, 6)}) == 6
 
@@ -135,3 +135,18 @@ def test_day_keys_reject_malformed_text(spark):
     got = [r[0] for r in one_col(spark, ["20260303", "2026030", "abcdefgh", "20261301", None, " 20260303"])
            .select(day_key_to_date("v")).collect()]
     assert got == [dt.date(2026, 3, 3), None, None, None, None, None]
+
+
+def test_event_times_with_exponents_land_as_plain_digits(spark):
+    from changeline.functions.json import last_key_wins
+    from changeline.functions.time import epoch_text_to_seconds
+    from changeline.operators.landing import land_messages
+
+    texts = ["1.7724e9", "1e300", "1e-9", "5.25", '"7"', "null"]
+    rows = spark.createDataFrame([(f'{{"timestamp":{t}}}',) for t in texts], "text string")
+    messages = rows.select(F.encode("text", "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))
+    with last_key_wins(spark):
+        landed = land_messages(messages).select("timestamp", epoch_text_to_seconds("timestamp").alias("at"))
+    found = landed.collect()
+    assert [r["at"] for r in found] == [1772400000, None, None, 5, 7, None]
+    assert float(found[1]["timestamp"]) == 1e300 and float(found[2]["timestamp"]) == 1e-9
