@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -63,17 +64,35 @@ def test_fingerprints_follow_the_definition(spark):
     assert simhash.near_duplicates(no_documents(spark)).count() == 0
 
 
+SPACED = [" ", "  a", "a  b ", "▁x y", "日本語🎉 \x00 é\n\nfoo", "<0x41> a", "a\tb", "aaaaaaaaa" * 9, "if x:\n        return  y   "]
+
+
 def test_token_counts_equal_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    exact = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        model = file.read()
+    texts = {r[0]: r[1] for r in ROWS}
+    for r in token_counts.count_tokens(odd_documents(spark), model).collect():
+        assert r.n_tokens == len(exact.encode(texts[r.doc_id] or ""))
+    count = token_counts.counter_of(model)
+    assert count("International standardization of telecommunications") == 7
+    assert count(" " * 15 + "x") < 5
+    assert [count(text) for text in SPACED] == [len(exact.encode(text)) for text in SPACED]
+
+
+def test_vocabulary_counts_equal_a_unigram_tokenizer(spark):
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    exact = Tokenizer(models.Unigram([("<none>", -1e9), *vocabulary], 0, True))
-    exact.pre_tokenizer = pre_tokenizers.Metaspace("▁", "always", True)
-    count = lambda text: len(exact.encode(text or "", add_special_tokens=False).ids)
     texts = {r[0]: r[1] for r in ROWS}
-    for r in token_counts.count_tokens(odd_documents(spark), vocabulary).collect():
-        assert r.n_tokens == count(texts[r.doc_id])
-    counter = token_counts.PieceCounter(vocabulary)
-    for text in [" ", "  a", "a  b ", "▁x y", "日本語🎉 \x00 é\n\nfoo", "<0x41> a", "a\tb", "aaaaaaaaa" * 9]:
-        assert counter.of(text) == count(text)
+    for pieces in (vocabulary, [*vocabulary, ("a▁▁b", -1.0)]):
+        exact = Tokenizer(models.Unigram([("<none>", -1e9), *pieces], 0, True))
+        exact.pre_tokenizer = pre_tokenizers.Metaspace("▁", "always", False)
+        # The tokenizer adds no space to a text that starts with one.
+        count = lambda text: len(exact.encode("▁" + text, add_special_tokens=False).ids) if text else 0
+        for r in token_counts.count_tokens(odd_documents(spark), pieces).collect():
+            assert r.n_tokens == count(texts[r.doc_id])
+        counter = token_counts.PieceCounter(pieces)
+        assert [counter.of(text) for text in SPACED] == [count(text) for text in SPACED]
 
 
 def test_ties_go_to_the_piece_that_starts_first():
