@@ -39,7 +39,7 @@ PATTERNS: dict[str, str] = {
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What every entity holds; texts without it are passed over quickly.
-HINT = rf"\d[ -]?\d|@|(?:{_TITLES})\.? \p{{Lu}}|\d\.\d"
+HINT = rf"\d[ -]?\d|@|(?:{_TITLES})\.? \p{{Lu}}|\d\.\d|[A-Za-z0-9_-]{{20}}"
 
 _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "ñçß", "αβγδεζηθικλμνξοπρστυφχψω",
           "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
