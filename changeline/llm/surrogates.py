@@ -9,8 +9,12 @@ different entities never share a surrogate, and one entity has the same
 surrogate wherever it occurs. Titles and the last letter of a name, which carry
 gender in many languages, are kept.
 
+A name is found by its title. Its words are then replaced wherever they stand in
+the same text, so a person's mentions with and without title agree.
+
 A surrogate could still equal another person's real data. Those cases are found
-over all texts and mapped with further keys until they are free.
+over all texts, word by word for names, and mapped with further keys until they
+are free.
 Everything is built from SQL functions.
 """
 
@@ -24,6 +28,14 @@ from changeline.sources.tables import read_table
 
 _EDGE, _OCTET = r"(?<![\p{L}\p{N}])", r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TITLES = "Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Srta|Г-н|Г-жа"
+_TITLE = rf"(?:(?:{_TITLES})\.? )"
+# Words in lower case that stand within names; they are kept.
+_PARTICLE = r"(?:(?:van|von|vom|zu|zum|zur|der|den|dem|de|del|della|di|da|do|dos|das|du|la|las|le|los|ten|ter|bin|ibn|al|el|y|e) )"
+# One capitalized word of a name, such as Weber, McDonald or O'Brien, or an initial with its dot.
+_WORD = (
+    rf"(?!(?:{_TITLES})(?![\p{{L}}\p{{N}}]))\p{{Lu}}"
+    r"(?:\.(?= )|[\p{L}\p{M}]*+(?:['’](?!(?:ll|re|ve)(?!\p{L}))\p{L}[\p{L}\p{M}]++)*+)"
+)
 # Kinds of personal data, tried in this order at each place of a text.
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -35,11 +47,11 @@ PATTERNS: dict[str, str] = {
     "account": _EDGE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
     "card": _EDGE + r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "social": _EDGE + r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
-    "name": _EDGE + rf"(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "name": _EDGE + rf"{_TITLE}+{_PARTICLE}*{_WORD}(?:[ -]{_PARTICLE}*{_WORD})*",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What every entity holds; texts without it are passed over quickly.
-HINT = rf"\d[ -]?\d|@|(?:{_TITLES})\.? \p{{Lu}}|\d\.\d|[A-Za-z0-9_-]{{20}}"
+HINT = rf"\d[ -]?\d|@|{_TITLE}\p{{L}}|\d\.\d|[A-Za-z0-9_-]{{20}}"
 
 _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "ñçß", "αβγδεζηθικλμνξοπρστυφχψω",
           "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
@@ -87,49 +99,86 @@ def _ip(address: Column, key: Column) -> Column:
     return F.array_join(F.transform(parts, lambda p, i: octet(p, i).cast("string")), ".")
 
 
-def _name(name: Column, key: Column) -> Column:
+def _name_parts(name: Column) -> tuple[Column, Column]:
+    """The titles of a name, and its words with the separators between them."""
+    title = F.regexp_extract(name, f"^{_TITLE}+", 0)
+    rest = F.substring(name, F.length(title) + 1, F.length(name))
+    return title, F.regexp_extract_all(rest, F.lit("[^ -]+|[ -]"), F.lit(0))
+
+
+def _name(name: Column, key: Column, others: Column | None) -> Column:
     """The name's words mapped one by one, so a surname keeps its surrogate with and without a first name."""
-    title = F.regexp_extract(name, rf"^(?:{_TITLES})\.? ", 0)
-    words = F.split(F.substring(name, F.length(title) + 1, F.length(name)), "(?<=[ -])")
-    body = lambda w: F.regexp_extract(w, r"^(.*)(\p{L}[ -]?)$", 1)
-    ending = lambda w: F.regexp_extract(w, r"^(.*)(\p{L}[ -]?)$", 2)
-    return F.concat(title, F.array_join(F.transform(words, lambda w: F.concat(_scramble(body(w), key), ending(w))), ""))
+    title, parts = _name_parts(name)
+    # The last letter stays, unless it is the only one.
+    body, ending = (lambda w, i=i: F.regexp_extract(w, r"^(.+?)(\p{L}?\P{L}*)$", i) for i in (1, 2))
+
+    def word(w: Column) -> Column:
+        own = F.concat(_scramble(body(w), key), ending(w))
+        return F.when(w.rlike(r"^\p{Lu}"), own if others is None else F.coalesce(others[w], own)).otherwise(w)
+
+    return F.concat(title, F.array_join(F.transform(parts, word), ""))
 
 
-def surrogate(entity: Column, key: str) -> Column:
+def _is_name(entity: Column) -> Column:
+    """Names are the only personal data without digits and @."""
+    return ~entity.rlike(r"[\d@]")
+
+
+def _identities(entity: Column) -> Column:
+    """What must not be taken for someone else's: each word of a name without initials, or the whole entity."""
+    words = F.filter(_name_parts(entity)[1], lambda w: w.rlike(r"^\p{Lu}[^.]+$"))
+    return F.when(_is_name(entity), words).otherwise(F.array(entity))
+
+
+def surrogate(entity: Column, key: str, others: Column | None = None) -> Column:
     """The surrogate of one detected entity.
 
     Emails move to the reserved domain ending ``.example``. Country codes of phone numbers are kept.
+    ``others`` maps single entities and words of names to surrogates that go before their own.
     """
     secret, code = F.lit(key), F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
     number = F.substring(entity, F.length(code) + 1, F.length(entity))
-    return (
+    own = (
         F.when(entity.contains("@"), F.concat(_scramble(entity, secret), F.lit(".example")))
         .when(entity.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"), _ip(entity, secret))
-        .when(entity.rlike(rf"^(?:{_TITLES})\.? "), _name(entity, secret))
         .when(entity.rlike("^(?:[0-9a-f]{20,}|[0-9A-F]{20,})$"), F.when(
             entity.rlike("[A-F]"), F.upper(_scramble(F.lower(entity), secret, HEX))
         ).otherwise(_scramble(entity, secret, HEX)))
         .otherwise(F.concat(code, _scramble(number, secret)))
     )
+    return F.when(_is_name(entity), _name(entity, secret, others)).otherwise(
+        own if others is None else F.coalesce(others[entity], own)
+    )
 
 
-def entities(text: Column) -> Column:
-    """All personal data in ``text``, in order."""
+def find_entities(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_replaced``, all personal data in ``text`` in order, and ``pattern_of_text``, which finds it."""
     none = F.array().cast("array<string>")
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(none)
+    first = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).otherwise(none)
+    words = F.array_distinct(F.flatten(F.transform(F.filter("n_replaced", _is_name), _identities)))
+    # Longer words stand before their own beginnings. A genitive s may follow.
+    either = F.concat(F.lit("(?:"), F.array_join(F.sort_array(words, asc=False), "|"), F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
+    bare = F.concat(F.lit(f"{ENTITY}|{_EDGE}"), either, F.lit("(?:[ -]"), either, F.lit(")*"))
+    named = F.exists("n_replaced", _is_name) & (F.size(words) > 0)
+    docs = docs.withColumn("n_replaced", first).withColumn("pattern_of_text", F.when(named, bare))
+    again = F.regexp_extract_all("text", F.col("pattern_of_text"), F.lit(0))
+    return docs.withColumns({
+        "n_replaced": F.when(F.col("pattern_of_text").isNotNull(), again).otherwise(F.col("n_replaced")),
+        "pattern_of_text": F.coalesce("pattern_of_text", F.lit(ENTITY)),
+    })
 
 
 def find_clashes(docs: DataFrame, key: str, replace: Callable[[Column, str], Column] = surrogate) -> DataFrame:
     """``entity`` and a free ``other`` surrogate for each entity whose own surrogate is real data in ``docs``.
 
-    Each attempt maps these entities with a new key, so they stay distinct among
-    themselves, and accepts what no entity and no surrogate equals. Very short
-    names may find none free in ATTEMPTS turns; they keep their own surrogate,
-    which is still no other entity's.
+    The words of names count one by one. Each attempt maps these entities with a
+    new key, so they stay distinct among themselves, and accepts what no entity
+    and no surrogate equals. Very short names may find none free in ATTEMPTS
+    turns; they keep their own surrogate, which is still no other entity's.
     """
     shared_root(docs.sparkSession)
-    real = docs.select(F.explode(entities(F.col("text"))).alias("entity")).distinct()
+    real = find_entities(docs.select("text")).select(F.explode("n_replaced").alias("entity")).distinct()
+    real = real.select(F.explode(_identities(F.col("entity"))).alias("entity")).distinct()
     real = real.withColumn("other", replace(F.col("entity"), key)).checkpoint()
     taken = real.select(F.col("entity").alias("other"))
     open_ = real.join(taken, "other", "left_semi").checkpoint()
@@ -153,27 +202,27 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     table gives no rows. The same ``key`` gives the same surrogates in every run.
     """
     clashes = find_clashes(docs, key).checkpoint()
-    found = docs.withColumn("n_replaced", entities(F.col("text")))
-    plain = F.transform("n_replaced", lambda e: surrogate(e, key))
+    found = find_entities(docs)
     if clashes.isEmpty():
-        return _rebuilt(found, plain)
+        return _rebuilt(found, F.transform("n_replaced", lambda e: surrogate(e, key)))
     # Texts that hold a clashing entity bring their exceptions along, found by the text's digest.
     digest = F.sha2("text", 256).alias("digest_of_text")
-    texts = docs.select(digest, F.explode(F.array_distinct(entities(F.col("text")))).alias("entity")).distinct()
+    texts = find_entities(docs.select("text")).select(digest, F.explode(F.array_distinct("n_replaced")).alias("entity"))
+    texts = texts.select("digest_of_text", F.explode(_identities(F.col("entity"))).alias("entity")).distinct()
     pairs = texts.join(clashes, "entity").groupBy("digest_of_text")
     pairs = pairs.agg(F.map_from_entries(F.collect_list(F.struct("entity", "other"))).alias("other_surrogates"))
     found = found.join(pairs, F.sha2("text", 256) == F.col("digest_of_text"), "left")
-    other = lambda e: F.coalesce(F.col("other_surrogates")[e], surrogate(e, key))
-    return _rebuilt(found, F.transform("n_replaced", other)).drop("digest_of_text", "other_surrogates")
+    others = F.transform("n_replaced", lambda e: surrogate(e, key, F.col("other_surrogates")))
+    return _rebuilt(found, others).drop("digest_of_text", "other_surrogates")
 
 
 def _rebuilt(found: DataFrame, surrogates: Column) -> DataFrame:
     """Put the text's gaps and its surrogates back together."""
-    gaps = F.split("text", ENTITY, -1)
+    gaps = F.split("text", F.col("pattern_of_text"), -1)
     text = F.array_join(F.zip_with(gaps, surrogates, lambda gap, s: F.concat(gap, F.coalesce(s, F.lit("")))), "")
     n = F.coalesce(F.size("n_replaced"), F.lit(0))
     text = F.when(F.size("n_replaced") > 0, text).otherwise(F.col("text"))
-    return found.withColumns({"text": text, "n_replaced": F.greatest(n, F.lit(0))})
+    return found.withColumns({"text": text, "n_replaced": F.greatest(n, F.lit(0))}).drop("pattern_of_text")
 
 
 def private_texts_from_tables(spark: SparkSession, tables_dir: str, key: str = "changeline") -> DataFrame:
