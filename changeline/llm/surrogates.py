@@ -57,7 +57,7 @@ _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäë
           "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
 ALPHABETS = ["0123456789", *_LATIN, *(a.replace("ß", "").upper() for a in _LATIN)]
 HEX = ["0123456789abcdef"]
-# Turns in which an entity looks for a surrogate that is nobody's real data.
+# Turns in which an entity looks for a surrogate of its own length that is nobody's real data.
 ATTEMPTS = 8
 
 
@@ -168,13 +168,20 @@ def find_entities(docs: DataFrame) -> DataFrame:
     })
 
 
+def _lengthened(other: Column, key: str, letters: int) -> Column:
+    """``other`` with keyed letters of its first character's alphabet behind that character."""
+    start = F.substring(other, 1, 1)
+    more = _scramble(F.repeat(F.lower(start), F.lit(letters)), F.concat(F.lit(key), other))
+    return F.concat(start, more, F.substring(other, F.lit(2), F.length(other)))
+
+
 def find_clashes(docs: DataFrame, key: str, replace: Callable[[Column, str], Column] = surrogate) -> DataFrame:
     """``entity`` and a free ``other`` surrogate for each entity whose own surrogate is real data in ``docs``.
 
     The words of names count one by one. Each attempt maps these entities with a
     new key, so they stay distinct among themselves, and accepts what no entity
     and no surrogate equals. Very short names may find none free in ATTEMPTS
-    turns; they keep their own surrogate, which is still no other entity's.
+    turns; from then on their surrogates grow by a letter a turn.
     """
     shared_root(docs.sparkSession)
     real = find_entities(docs.select("text")).select(F.explode("n_replaced").alias("entity")).distinct()
@@ -183,13 +190,16 @@ def find_clashes(docs: DataFrame, key: str, replace: Callable[[Column, str], Col
     taken = real.select(F.col("entity").alias("other"))
     open_ = real.join(taken, "other", "left_semi").checkpoint()
     taken, found = taken.union(real.select("other")), docs.sparkSession.createDataFrame([], "entity string, other string")
-    for turn in range(ATTEMPTS):
-        if open_.isEmpty():
-            break
+    turn = 0
+    while not open_.isEmpty():
         moved = open_.select("entity", replace(F.col("entity"), f"{key}|{turn}").alias("other")).checkpoint()
+        if turn >= ATTEMPTS:
+            longer = _lengthened(F.col("other"), f"{key}|{turn}", turn - ATTEMPTS + 1)
+            moved = moved.select("entity", longer.alias("other")).checkpoint()
         free = moved.join(taken, "other", "left_anti").select("entity", "other").checkpoint()
         open_ = moved.join(free, "entity", "left_anti").checkpoint()
         taken, found = taken.union(free.select("other")), found.union(free)
+        turn += 1
     return found
 
 
