@@ -60,15 +60,18 @@ def word_forms(doc_id: str | None, text: str | None) -> Counter:
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` of the words of all texts that occur MIN_COUNT times or more."""
 
+    def table(counts: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": list(counts.values())})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = Counter()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 total.update(word_forms(doc_id, text))
                 if len(total) > COUNTED:
-                    yield pd.DataFrame({"word": list(total), "n": list(total.values())})
+                    yield table(total)
                     total = Counter()
-        yield pd.DataFrame({"word": list(total), "n": list(total.values())})
+        yield table(total)
 
     found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(count, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
@@ -131,8 +134,9 @@ def _near_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         at = stop
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     one, other = np.concatenate([a, b]), np.concatenate([b, a])
-    names = np.array(words, object)
-    return pd.DataFrame({"word": names[one], "near": names[other], "near_n": counts[other]})
+    names = pd.Series(words, dtype=object).to_numpy()
+    near = {"word": pd.Series(names[one], dtype=object), "near": pd.Series(names[other], dtype=object)}
+    return pd.DataFrame(near | {"near_n": counts[other]})
 
 
 def near_words(words: DataFrame) -> DataFrame:
