@@ -4,6 +4,9 @@
 day). A DATE partition value reads back the same in every session time zone,
 which a TIMESTAMP partition value would not. Readers get the six rollup
 columns; ``day`` serves pruning.
+
+The whole table is replaced by a new version of it, and single days within the
+current version (see :mod:`changeline.sinks.versions`).
 """
 
 import datetime as dt
@@ -13,21 +16,22 @@ from pyspark.sql import functions as F
 
 from changeline.functions.time import utc_date
 from changeline.schemas import ROLLUP_COLUMNS, ROLLUP_PARTITION, ROLLUP_SCHEMA, ROLLUP_TABLE_SCHEMA
-from changeline.session import hadoop_delete_own, hadoop_list, scratch_path
+from changeline.session import hadoop_delete_own, scratch_path
+from changeline.sinks.versions import current_version, next_version
 
 
 def _day(day: str) -> dt.date:
     return dt.datetime.strptime(day, "%Y%m%d").date()
 
 
-def partition_path(table_path: str, day: str) -> str:
-    """Folder of one day's partition."""
-    return f"{table_path.rstrip('/')}/{ROLLUP_PARTITION}={_day(day).isoformat()}"
+def read_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rollup rows with their ``day``, from a folder partitioned by it."""
+    return spark.read.schema(ROLLUP_TABLE_SCHEMA).option("basePath", folder).parquet(folder)
 
 
 def read_rollup_table(spark: SparkSession, table_path: str, day: str | None = None) -> DataFrame:
     """The rollup table's six columns, optionally one day only (pruned by partition)."""
-    df = spark.read.schema(ROLLUP_TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
+    df = read_days(spark, current_version(spark, table_path) or table_path)
     if day is not None:
         df = df.where(F.col(ROLLUP_PARTITION) == F.lit(_day(day)))
     return df.select(*ROLLUP_COLUMNS)
@@ -40,7 +44,7 @@ def with_partition(df: DataFrame) -> DataFrame:
 
 def write_rollup_table(df: DataFrame, table_path: str) -> None:
     """Create or replace a whole rollup table from rollup rows."""
-    with_partition(df).write.mode("overwrite").partitionBy(ROLLUP_PARTITION).parquet(table_path)
+    with_partition(df).write.partitionBy(ROLLUP_PARTITION).parquet(next_version(df.sparkSession, table_path))
 
 
 def overwrite_partition(df: DataFrame, table_path: str, day: str) -> None:
@@ -53,8 +57,9 @@ def overwrite_partition(df: DataFrame, table_path: str, day: str) -> None:
     spark, stage = df.sparkSession, scratch_path(df.sparkSession, "day-stage")
     df.where(utc_date("ts") == F.lit(_day(day))).select(*ROLLUP_COLUMNS).write.parquet(stage)
     staged = spark.read.schema(ROLLUP_SCHEMA).parquet(stage)
-    if staged.isEmpty():
-        staged.write.mode("overwrite").parquet(partition_path(table_path, day))
+    current = current_version(spark, table_path)
+    if current and staged.isEmpty():
+        staged.write.mode("overwrite").parquet(f"{current}/{ROLLUP_PARTITION}={_day(day).isoformat()}")
     else:
         overwrite_days(staged, table_path)
     hadoop_delete_own(spark, stage)
@@ -67,28 +72,22 @@ def overwrite_days(df: DataFrame, table_path: str) -> None:
     new rows is swapped in at commit, days without new rows are untouched.
     One job covers all days.
     """
+    current = current_version(df.sparkSession, table_path)
+    if current is None:
+        write_rollup_table(df, table_path)
+        return
     (
         with_partition(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ROLLUP_PARTITION)
-        .parquet(table_path)
+        .parquet(current)
     )
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table_path: str) -> None:
-    """Replace every row of the rollup table with ``df``.
+    """Replace every row of the rollup table with ``df``, which may read the table.
 
-    The new rows are staged first and then swapped in by day, so a failure
-    while they are computed or written leaves the previous rows in place. Days
-    without new rows are cleared last.
+    Readers see all old rows until the new ones are complete, and then only those.
     """
-    stage = scratch_path(spark, "rollup-stage")
-    with_partition(df).write.partitionBy(ROLLUP_PARTITION).parquet(stage)
-    days = {name for name in hadoop_list(spark, stage) if name.startswith(f"{ROLLUP_PARTITION}=")}
-    old = {name for name in hadoop_list(spark, table_path) if name.startswith(f"{ROLLUP_PARTITION}=")}
-    staged = spark.read.schema(ROLLUP_TABLE_SCHEMA).option("basePath", stage).parquet(stage)
-    overwrite_days(staged, table_path)
-    for name in sorted(old - days):
-        staged.limit(0).select(*ROLLUP_COLUMNS).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{name}")
-    hadoop_delete_own(spark, stage)
+    write_rollup_table(df, table_path)

@@ -15,6 +15,7 @@ from changeline.functions.json import last_key_wins
 from changeline.functions.time import utc_day_key
 from changeline.operators.landing import with_parsed_value
 from changeline.session import hadoop_path_exists
+from changeline.sinks.tables import read_whole_table
 from changeline.streaming.merge import merge_small_table
 
 
@@ -60,9 +61,9 @@ def day_counts(
 
 def read_day_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts per processing day: messages, distinct events and unparsed messages."""
-    msgs = spark.read.parquet(f"{root}/messages")
+    msgs = read_whole_table(spark, f"{root}/messages")
     if hadoop_path_exists(spark, f"{root}/events"):
-        ev = spark.read.parquet(f"{root}/events")
+        ev = read_whole_table(spark, f"{root}/events")
     else:
         ev = spark.createDataFrame([], "ts string, events bigint")
     j = msgs.join(ev, "ts", "left")

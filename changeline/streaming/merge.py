@@ -11,8 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeline.session import hadoop_delete_own, hadoop_path_exists, scratch_path
+from changeline.schemas import ROLLUP_KEYS, ROLLUP_PARTITION
+from changeline.session import hadoop_path_exists
+from changeline.sinks.rollup_table import overwrite_days, read_days, with_partition
 from changeline.sinks.tables import truncate_load
+from changeline.sinks.versions import current_version
 
 
 def _same_key(keys: list[str], left: str, right: str) -> Column:
@@ -27,55 +30,29 @@ def upsert_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
 def merge_small_table(batch: DataFrame, path: str, keys: list[str]) -> None:
     """Upsert a micro-batch into a small unpartitioned table (a few rows per key)."""
-    spark = batch.sparkSession
-    if hadoop_path_exists(spark, path):
-        merged = upsert_rows(spark.read.parquet(path), batch, keys)
-    else:
-        merged = batch
-    truncate_load(merged, path)
+    current = current_version(batch.sparkSession, path)
+    truncate_load(upsert_rows(batch.sparkSession.read.parquet(current), batch, keys) if current else batch, path)
 
 
-def merge_partitions(
-    batch: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str,
-    partition_of: Column,
-    read_table,
-) -> None:
-    """Upsert a micro-batch into a partitioned table, rewriting only touched partitions.
+def merge_rollup_days(batch: DataFrame, target: str, stage: str) -> None:
+    """Upsert a micro-batch of rollup rows into the rollup table, rewriting only the days it touches.
 
-    ``partition_of`` derives the partition value from a row; ``read_table``
-    reads the table at ``path`` with its partition column. The merged
-    partitions are staged first, then swapped in with a dynamic partition
-    overwrite, so untouched partitions are never read or written.
+    The merged days are written to the folder ``stage`` first, one for each
+    micro-batch, then swapped in. A batch that failed while its days were swapped
+    in is done again from there, so the rows it does not bring again are kept.
     """
     spark = batch.sparkSession
-    # The micro-batch is read twice (its partitions, then the merge); keep it
-    # instead of running the streaming plan again.
-    new = batch.withColumn(partition_col, partition_of).persist()
-    try:
-        _merge_touched(spark, new, path, keys, partition_col, read_table)
-    finally:
-        new.unpersist()
-
-
-def _merge_touched(spark, new: DataFrame, path: str, keys: list[str], partition_col: str, read_table) -> None:
-    touched = [r[0] for r in new.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    if hadoop_path_exists(spark, path):
-        old = read_table(spark, path).where(F.col(partition_col).isin(touched))
-        merged = upsert_rows(old, new.select(*old.columns), keys)
-    else:
-        merged = new
-    stage = scratch_path(spark, "merge-stage")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    staged = read_table(spark, stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    hadoop_delete_own(spark, stage)
+    if not hadoop_path_exists(spark, f"{stage}/_SUCCESS"):
+        # The micro-batch is read twice (its days, then the merge); keep it
+        # instead of running the streaming plan again.
+        new = with_partition(batch).persist()
+        try:
+            touched = [r[0] for r in new.select(ROLLUP_PARTITION).distinct().collect()]
+            current = current_version(spark, target)
+            if current:
+                old = read_days(spark, current).where(F.col(ROLLUP_PARTITION).isin(touched))
+                new = upsert_rows(old, new, ROLLUP_KEYS)
+            new.write.mode("overwrite").partitionBy(ROLLUP_PARTITION).parquet(stage)
+        finally:
+            new.unpersist()
+    overwrite_days(read_days(spark, stage), target)

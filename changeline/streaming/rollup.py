@@ -15,15 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeline.functions.time import utc_date
 from changeline.operators.rollup import rollup_inputs
-from changeline.schemas import LANDING_SCHEMA, ROLLUP_COLUMNS, ROLLUP_KEYS, ROLLUP_PARTITION, ROLLUP_TABLE_SCHEMA
+from changeline.schemas import LANDING_SCHEMA, ROLLUP_COLUMNS, ROLLUP_KEYS
 from changeline.sources.files import parquet_stream
-from changeline.streaming.merge import merge_partitions
-
-
-def _read_rollup_with_day(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_TABLE_SCHEMA).option("basePath", path).parquet(path)
+from changeline.streaming.merge import merge_rollup_days
 
 
 def rollup_counts_stream(landed: DataFrame) -> DataFrame:
@@ -33,13 +28,6 @@ def rollup_counts_stream(landed: DataFrame) -> DataFrame:
     return counted.select(*ROLLUP_COLUMNS)
 
 
-def merge_rollup_batch(batch: DataFrame, target: str) -> None:
-    """Merge one micro-batch of changed groups into the rollup table at ``target``."""
-    merge_partitions(
-        batch.select(*ROLLUP_COLUMNS), target, ROLLUP_KEYS, ROLLUP_PARTITION, utc_date("ts"), _read_rollup_with_day
-    )
-
-
 def streaming_rollup(
     spark: SparkSession,
     landed: DataFrame,
@@ -52,7 +40,7 @@ def streaming_rollup(
         rollup_counts_stream(landed)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: merge_rollup_batch(df, target))
+        .foreachBatch(lambda df, batch_id: merge_rollup_days(df, target, f"{checkpoint}/merged/batch={batch_id}"))
     )
     if trigger:
         w = w.trigger(**trigger)

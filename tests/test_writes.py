@@ -201,3 +201,70 @@ def test_staff_record_needs_text_and_plain_digits(spark):
     lines = ["", 'a,b,c,d,e,f,g,"123\n",i']
     rows = spark.createDataFrame([("f", i + 2, x) for i, x in enumerate(lines)], "file string, line_no long, line string")
     assert all(r.problem for r in staff_records(rows).collect())
+
+
+class Stopped(RuntimeError):
+    """Stands for the loss of the driver between two steps of a write."""
+
+
+def stop_at(monkeypatch, method, call):
+    """Make the given call of a Parquet write fail, counted from 1, either before it starts or after its rows are written."""
+    from pyspark.sql import DataFrameWriter
+
+    write, calls = DataFrameWriter.parquet, []
+
+    def parquet(writer, path, *args, **kwargs):
+        calls.append(path)
+        if len(calls) == call and method == "before":
+            raise Stopped
+        write(writer, path, *args, **kwargs)
+        if len(calls) == call:
+            raise Stopped
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+@pytest.mark.parametrize("method", ["before", "after"])
+def test_a_replacement_leaves_all_old_rows_or_all_new_ones(spark, scratch, monkeypatch, method):
+    old = rollup_rows(spark, [("a", "u", None, "0", 1, day(1)), ("b", "u", None, "0", 1, day(2))])
+    new = rollup_rows(spark, [("c", "u", None, "0", 1, day(2))])
+    for name, write, read in [
+        ("rollup", lambda df, path: rollup_table.overwrite_table(spark, df, path), rollup_table.read_rollup_table),
+        ("table", truncate_load, read_whole_table),
+    ]:
+        path = f"{scratch}/{name}"
+        write(old, path)
+        for call in (1, 2, 3):
+            with monkeypatch.context() as patched:
+                stop_at(patched, method, call)
+                try:
+                    write(new, path)
+                except Stopped:
+                    pass
+            titles = sorted(r.title for r in read(spark, path).collect())
+            assert titles in (["a", "b"], ["c"])
+        write(read(spark, path).union(old), path)
+        assert sorted(r.title for r in read(spark, path).collect()) == ["a", "b", "c"]
+
+
+def test_a_merge_that_failed_while_days_were_swapped_in_keeps_other_groups(spark, scratch, monkeypatch):
+    from changeline.streaming import merge
+
+    target, stage = f"{scratch}/rollup", f"{scratch}/merged/batch="
+    first = rollup_rows(spark, [("a", "u", None, "0", 1, day(1)), ("b", "u", None, "0", 1, day(1))])
+    merge.merge_rollup_days(first, target, f"{stage}0")
+    changed = rollup_rows(spark, [("b", "u", None, "0", 2, day(1))])
+
+    def lose_the_day(days, table):
+        # The old files are gone and the new ones not yet in place.
+        days.limit(0).drop("day").write.mode("overwrite").parquet(f"{table}/version=1/day=2026-03-01")
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "overwrite_days", lose_the_day)
+        with pytest.raises(Stopped):
+            merge.merge_rollup_days(changed, target, f"{stage}1")
+    assert rollup_table.read_rollup_table(spark, target).count() == 0
+    merge.merge_rollup_days(changed, target, f"{stage}1")
+    got = sorted((r.title, r.count_comments) for r in rollup_table.read_rollup_table(spark, target).collect())
+    assert got == [("a", 1), ("b", 2)]
