@@ -15,6 +15,7 @@ from changeline.session import hadoop_list, scratch_path
 from changeline.sinks import rollup_table
 from changeline.sources.messages import message_stream
 from changeline.sources.tables import read_table
+from changeline.streaming import landing_table
 from changeline.streaming.landing import land_changes, land_changes_checked, read_landed
 
 # The processing day repaired by the registered re-landing job.
@@ -98,6 +99,15 @@ def reland_day(spark: SparkSession, messages: DataFrame, table: str, day: str) -
     return read_landed(spark, table)
 
 
+def repair_landed_day(spark: SparkSession, messages: DataFrame, name: str, checkpoint: str, day: str) -> None:
+    """Rebuild one lost day of the table that a stopped landing stream writes; the stream can then resume.
+
+    ``messages`` is the topic as a batch table, and ``name`` a table of
+    :mod:`changeline.streaming.landing_table` landed by the messages' own times.
+    """
+    landing_table.replace_day(spark, messages_of_day(messages, day), name, checkpoint, day)
+
+
 def land_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the captured topic into a fresh landing table from the earliest message; returns the table."""
     root = scratch_path(spark, "landing")
