@@ -1,6 +1,6 @@
 """Feed relay jobs: payload extraction, the freshness gate, and publishing to the topic."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeline.functions.json import last_key_wins
@@ -56,9 +56,10 @@ def relay_feed(
     topic: str | None = None,
     lookback_seconds: int = LOOKBACK_SECONDS,
     servers: str | None = None,
-    topic_partitions: int | None = None,
+    topic_partitions: int = 1,
     strict: bool = False,
     run: int | None = None,
+    append_time: Column | None = None,
 ) -> DataFrame:
     """Relay one delivery of captured feed lines to the topic through the freshness gate.
 
@@ -67,7 +68,10 @@ def relay_feed(
     the folder ``store``; lines that they read are skipped, whatever their text.
     Each accepted payload is published as one unkeyed UTF-8 message, in seq
     order per feed: to Kafka at ``servers``, in ``topic`` or else in the feed's
-    own topic, or as message files in ``store`` when no server is named.
+    own topic, or as message files in ``store`` when no server is named. All
+    messages of a feed go to one of the topic's first ``topic_partitions``
+    partitions. Files give each message the time ``append_time``, a column of
+    ``runs``, or else the current time.
 
     ``store`` keeps what became of each payload (see :func:`changeline.sinks.relay_store.read_payloads`):
     ``relayed``, ``invalid`` (met before the connection's stop) or ``late`` (no
@@ -105,7 +109,8 @@ def relay_feed(
     met = gate.before_stop(events, cursor).withColumn("status", status)
     relay_store.write_payloads(met.unionByName(late, allowMissingColumns=True), store, run)
     out = relay_store.read_run(spark, store, run, "relayed")
-    messages = shape_messages(out, runs, ordered=True, topic_partitions=topic_partitions)
+    stamp = None if servers else F.current_timestamp() if append_time is None else append_time
+    messages = shape_messages(out, runs, True, topic_partitions, stamp)
     if servers:
         kafka_publish(messages, servers, topic)
     else:

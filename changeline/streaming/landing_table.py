@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from changeline.functions.json import last_key_wins
 from changeline.operators.landing import land_messages
 from changeline.schemas import CHANGE_COLUMNS, LANDING_COLUMNS
-from changeline.session import hadoop_list, scratch_path
+from changeline.session import hadoop_list
+from changeline.sinks.partitions import new_folder
 from changeline.streaming.landing import CheckpointMismatch
 
 SOURCE = ["topic_name", "topic_partition", "topic_offset"]
@@ -52,6 +53,11 @@ def _landed(messages: DataFrame, clock: Column | None) -> DataFrame:
         return land_messages(named, clock, keep=tuple(SOURCE))
 
 
+def finished_offsets(landed: DataFrame) -> DataFrame:
+    """The last offset of every topic partition among ``landed`` rows."""
+    return landed.groupBy("topic_name", "topic_partition").agg(F.max("topic_offset").alias("topic_offset"))
+
+
 def land_into_table(
     spark: SparkSession,
     messages: DataFrame,
@@ -73,8 +79,7 @@ def land_into_table(
         rows = _landed(batch, clock).select(*CHANGE_COLUMNS, *SOURCE, "ts")
         _overwrite_batch(rows, f"{name}_rows", number)
         landed = batch.sparkSession.table(f"{name}_rows").where(F.col("batch") == number)
-        ends = landed.groupBy("topic_name", "topic_partition").agg(F.max("topic_offset").alias("topic_offset"))
-        _overwrite_batch(ends, f"{name}_offsets", number)
+        _overwrite_batch(finished_offsets(landed), f"{name}_offsets", number)
 
     writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -107,7 +112,7 @@ def replace_day(spark: SparkSession, messages: DataFrame, name: str, checkpoint:
     read = spark.table(f"{name}_offsets").where(F.col("batch") <= last)
     read = read.groupBy("topic_name", "topic_partition").agg(F.max("topic_offset").alias("read_to"))
     rows = _landed(messages, None).join(read, ["topic_name", "topic_partition"])
-    stage = scratch_path(spark, f"repair-{day}")
+    stage = new_folder(spark, f"{name}_rows", day)
     rows.where("topic_offset <= read_to").select(*CHANGE_COLUMNS, *SOURCE).write.parquet(stage)
     drop_day(spark, name, day)
     if last >= 0:

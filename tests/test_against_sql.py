@@ -4,7 +4,7 @@ import contextlib
 
 import pytest
 
-from changeline.plans import documents, landing, relay, reports, rollup, sql_text, staff, streams
+from changeline.plans import documents, landing, project, relay, reports, rollup, sql_text, staff, streams
 from changeline.sinks.relay_store import read_relayed
 from tests.conftest import assert_same_rows, data_dir
 
@@ -41,6 +41,7 @@ CASES = [
     (relay.relay_feed_from_tables, "relay_feed"),
     (relay.relay_quarantine_from_tables, "relay_quarantine"),
     (streams.relay_stream_from_tables, "relay_feed"),
+    (project.feed_to_rollup_from_tables, "feed_to_rollup"),
     (staff.staff_load_from_tables, "staff_load"),
     (staff.staff_quarantine_from_tables, "staff_quarantine"),
     (staff.staff_file_check_from_tables, "staff_file_check"),
