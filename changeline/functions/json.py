@@ -61,6 +61,11 @@ def json_document(text) -> Column:
     return F.when(single_json_value(text), F.try_parse_json(_col(text)))
 
 
+def has_long_number(text) -> Column:
+    """Whether the text has a run of digits that a parsed document may round (it keeps 38)."""
+    return _col(text).rlike("[0-9]{39}")
+
+
 def _scalar_kind(doc: Column) -> Column:
     s = F.schema_of_variant(doc)
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeline.functions.json import json_document, json_kind, object_key_count
+from changeline.functions.json import has_long_number, json_document, json_kind, object_key_count
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -29,7 +29,12 @@ def successful(responses: DataFrame) -> DataFrame:
 
 
 def parsed_successes(responses: DataFrame) -> DataFrame:
-    """2xx responses with the body parsed into ``doc`` (null when it does not parse)."""
-    return successful(responses).select(
-        "doc_id", "endpoint", "fetched_at", json_document("body").alias("doc")
-    )
+    """2xx responses with the body as one line of JSON in ``doc_json`` (null when it does not parse).
+
+    A body with a number that parsing may round keeps its own text; only its line
+    breaks, which JSON strings cannot hold, become blanks.
+    """
+    doc = json_document("body")
+    own_text = F.when(doc.isNotNull(), F.translate("body", "\r\n", "  "))
+    text = F.when(has_long_number("body"), own_text).otherwise(F.to_json(doc))
+    return successful(responses).select("doc_id", "endpoint", "fetched_at", text.alias("doc_json"))

@@ -29,11 +29,9 @@ from pyspark.sql import functions as F
 from changeline.functions.json import first_char, json_document, member_kind
 from changeline.functions.once import evaluate_once
 from changeline.functions.sse import sse_payload, sse_payload_strip_all
+from changeline.functions.time import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from changeline.operators.scan import DEFAULT_BLOCK_ROWS, ordered_scan
 
-# Largest absolute epoch microseconds that still fall in years 1-9999.
-_MAX_ABS_MICROS = 253_402_300_799_000_000
-
 FEED_KEYS = ["feed_id", "conn_id"]
 
 
@@ -54,7 +52,7 @@ def _payload_facts(doc: Column) -> Column:
     secs = F.try_variant_get(ts, "$", "decimal(38,6)")
     is_object = doc.isNotNull() & (first_char("payload") == F.lit("{"))
     # Numbers too large for the decimal are null there.
-    in_range = F.coalesce(F.abs(secs) <= F.lit(_MAX_ABS_MICROS // 1_000_000), F.lit(False))
+    in_range = F.coalesce((secs >= MIN_EPOCH_SECONDS) & (secs < MAX_EPOCH_SECONDS + 1), F.lit(False))
     reason = (
         F.when(~is_object, F.lit("bad_json"))
         .when(kind.isin("absent", "null"), F.lit("no_timestamp"))

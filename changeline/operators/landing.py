@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeline.functions.json import first_char, json_document
+from changeline.functions.json import first_char, has_long_number, json_document
 from changeline.functions.once import evaluate_once
 from changeline.functions.time import utc_day_key
 from changeline.schemas import META_FIELDS, TOP_FIELDS
 
 
+# How a parsed document writes a number that it had to round.
+_ROUNDED = r"^-?[0-9]\.[0-9]+E[0-9]+$"
+
+
 def stamp_ingest_day(clock: Column | None = None) -> Column:
     """The processing day key ``yyyyMMdd`` in UTC.
 
@@ -28,16 +32,19 @@ def _time_text(doc: Column) -> Column:
     )
 
 
-def document_fields(doc: Column) -> list[Column]:
+def document_fields(doc: Column, raw: Column) -> list[Column]:
     """The 25 landing columns read from a parsed event document as text.
 
     Strings come as they are, integers and booleans as their JSON text,
     fractions as exact decimal text and nested values as compact JSON; keys
     match case-sensitively and a missing or non-object ``meta`` gives null
-    ``meta_*`` fields.
+    ``meta_*`` fields. ``raw`` is the text that ``doc`` was parsed from; integers
+    too long for the parsed document are taken from there.
     """
     def text(path: str) -> Column:
-        return F.try_variant_get(doc, path, "string")
+        found = F.try_variant_get(doc, path, "string")
+        rounded = has_long_number(raw) & found.rlike(_ROUNDED)
+        return F.when(rounded, F.get_json_object(raw, path)).otherwise(found)
 
     cols = [text("$['$schema']").alias("schema")]
     cols += [text(f"$.meta.{f}").alias(f"meta_{f}") for f in META_FIELDS]
@@ -55,7 +62,7 @@ def land_messages(messages: DataFrame, clock: Column | None = None, keep: tuple[
     its last value.
     """
     day = stamp_ingest_day(clock if clock is not None else F.col("timestamp"))
-    return messages.select(*keep, *document_fields(parse_message_value(F.col("value"))), day)
+    return messages.select(*keep, *document_fields(parse_message_value(F.col("value")), message_text(F.col("value"))), day)
 
 
 def message_problem(value: Column, doc: Column, text: Column) -> Column:
@@ -107,4 +114,4 @@ def with_message_problem(messages: DataFrame) -> DataFrame:
 def land_parsed(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
     """Landing columns of messages already parsed by :func:`with_parsed_value`."""
     day = stamp_ingest_day(clock if clock is not None else F.col("timestamp"))
-    return parsed.select(*document_fields(F.col("doc")), day)
+    return parsed.select(*document_fields(F.col("doc"), message_text(F.col("value"))), day)

@@ -21,9 +21,9 @@ def archive_responses(
     """
     with last_key_wins(spark):
         parsed = documents.parsed_successes(responses).checkpoint(eager=True)
-    json_archive(parsed.where(F.col("doc").isNotNull()), destination)
+    json_archive(parsed.where(F.col("doc_json").isNotNull()), destination)
     if rejects:
-        parsed.where(F.col("doc").isNull()).select("doc_id").write.mode("overwrite").parquet(rejects)
+        parsed.where(F.col("doc_json").isNull()).select("doc_id").write.mode("overwrite").parquet(rejects)
     return read_json_archive(spark, destination)
 
 

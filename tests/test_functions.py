@@ -1,6 +1,7 @@
 """Edge cases of the column functions, on small rows built here."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -150,3 +151,29 @@ def test_event_times_with_exponents_land_as_plain_digits(spark):
     found = landed.collect()
     assert [r["at"] for r in found] == [1772400000, None, None, 5, 7, None]
     assert float(found[1]["timestamp"]) == 1e300 and float(found[2]["timestamp"]) == 1e-9
+
+
+def test_long_integers_land_and_archive_as_written(spark, scratch):
+    from changeline.functions.json import last_key_wins
+    from changeline.operators.landing import land_messages
+    from changeline.plans.documents import archive_responses
+
+    number = "123456789012345678901234567890123456789012"
+    text = f'{{"id": {number}, "meta": {{"offset": -{number}}}, "title": "1.2E41", "type": 1.5,\n "comment": "{number}"}}'
+    messages = spark.sql("SELECT encode({text}, 'UTF-8') AS value, timestamp_seconds(0) AS timestamp", text=text)
+    with last_key_wins(spark):
+        row = land_messages(messages).first()
+    assert (row.id, row.meta_offset, row.title, row.type, row.comment) == (number, f"-{number}", "1.2E41", "1.5", number)
+    responses = spark.sql(
+        "SELECT 1L AS doc_id, '/a,\"doc\":' AS endpoint, timestamp_micros(1) AS fetched_at, 200 AS status, {text} AS body", text=text
+    )
+    archived = archive_responses(spark, responses, f"{scratch}/archive").first()
+    assert json.loads(archived.doc_json) == json.loads(text) and archived.endpoint == '/a,"doc":'
+
+
+def test_event_times_cover_years_1_to_9999(spark):
+    from changeline.operators.gate import payload_times
+
+    times = {"-62135596800": True, "-62135596801": False, "-100000000000": False, "253402300799.5": True, "253402300800": False}
+    rows = spark.createDataFrame([(f'{{"timestamp": {t}}}',) for t in times], "payload string")
+    assert {r.payload[14:-1]: r.valid for r in payload_times(rows).select("payload", "valid").collect()} == times
