@@ -2,14 +2,13 @@
 
 Every character of a detected entity moves within its own alphabet (digits,
 vowels, consonants, accented letters, Greek, Cyrillic), so lengths, separators,
-letter case and script stay. How far it moves depends on a secret key and on
-all that stands before it, first from the left and then from the right.
-The mapping can therefore be undone by a holder of the key, which means that
-different entities never share a surrogate, and one entity has the same
-surrogate wherever it occurs. Titles and the last letter of a name, which carry
+letter case and script stay. How far it moves depends on a secret key, on its
+place and on the other half of the entity; the halves take turns. The mapping can
+therefore be undone by a holder of the key, which means that different entities
+never share a surrogate, and one entity has the same surrogate wherever it occurs. Titles and the last letter of a name, which carry
 gender in many languages, are kept.
 
-A name is found by its title. Its words are then replaced wherever they stand in
+A name is found by its title and has up to eight words. Its words are then replaced wherever they stand in
 the same text, so a person's mentions with and without title agree.
 
 A surrogate could still equal another person's real data. Those cases are found
@@ -36,9 +35,10 @@ _WORD = (
     rf"(?!(?:{_TITLES})(?![\p{{L}}\p{{N}}]))\p{{Lu}}"
     r"(?:\.(?= )|[\p{L}\p{M}]*+(?:['’](?!(?:ll|re|ve)(?!\p{L}))\p{L}[\p{L}\p{M}]++)*+)"
 )
-# Kinds of personal data, tried in this order at each place of a text.
+# Kinds of personal data, tried in this order at each place of a text. Repeated groups never give back
+# what they took (a second +), so long runs need no stack.
 PATTERNS: dict[str, str] = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": _EDGE + r"(?=[A-Za-z_-]*+\d)[A-Za-z0-9_-]{20,}+(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:" + _OCTET + r"\.){3}" + _OCTET + r"(?![\p{L}\p{N}]|\.\d)",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
@@ -47,7 +47,7 @@ PATTERNS: dict[str, str] = {
     "account": _EDGE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
     "card": _EDGE + r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "social": _EDGE + r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
-    "name": _EDGE + rf"{_TITLE}+{_PARTICLE}*{_WORD}(?:[ -]{_PARTICLE}*{_WORD})*",
+    "name": _EDGE + rf"{_TITLE}++{_PARTICLE}*+{_WORD}(?:[ -]{_PARTICLE}*+{_WORD}){{0,7}}+",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What every entity holds; texts without it are passed over quickly.
@@ -61,25 +61,23 @@ HEX = ["0123456789abcdef"]
 ATTEMPTS = 8
 
 
-def _shift(key: Column, before: Column) -> Column:
-    """A keyed number below 2^32 that depends on all characters in ``before``."""
-    return F.conv(F.substring(F.sha2(F.concat(key, F.lit("|"), before), 256), 1, 8), 16, 10).cast("long")
+def _shift(key: Column, at: Column) -> Column:
+    """A keyed number below 2^32 for the place or text ``at``."""
+    return F.conv(F.substring(F.sha2(F.concat(key, F.lit("|"), at), 256), 1, 8), 16, 10).cast("long")
 
 
 def _move(text: Column, key: Column, alphabets: list[str]) -> Column:
-    """Each character moved within its alphabet, by what stands to its left."""
+    """Each character moved within its alphabet, by the key and its place."""
 
-    def moved(i: Column) -> Column:
-        char, by = F.substring(text, i, F.lit(1)), _shift(key, F.substring(text, F.lit(1), i - 1))
-        out = char
+    def moved(char: Column, i: Column) -> Column:
+        out, by = char, _shift(key, i.cast("string"))
         for letters in reversed(alphabets):
             at = F.call_function("instr", F.lit(letters), char)
             step = (F.pmod(at - 1 + by, F.lit(len(letters))) + 1).cast("int")
-            out = F.when(at > 0, F.substring(F.lit(letters), step, F.lit(1))).otherwise(out)
+            out = F.when((char != "") & (at > 0), F.substring(F.lit(letters), step, F.lit(1))).otherwise(out)
         return out
 
-    indexes = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    return F.array_join(F.transform(indexes, moved), "")
+    return F.array_join(F.transform(F.split(text, ""), moved), "")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -89,8 +87,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _scramble(text: Column, key: Column, alphabets: list[str] = ALPHABETS) -> Column:
     """``text`` with every character depending on the key and on all others."""
-    back = F.concat(key, F.lit("<"))
-    return _let(F.reverse(_move(text, key, alphabets)), lambda t: F.reverse(_move(t, back, alphabets)))
+
+    def turn(moving: Column, other: Column, number: int) -> Column:
+        return _let(F.sha2(F.concat(key, F.lit(f"<{number}<"), other), 256), lambda seed: _move(moving, seed, alphabets))
+
+    middle = F.floor(F.length(text) / 2).cast("int")
+    first, second = F.substring(text, F.lit(1), middle), F.substring(text, middle + 1, F.length(text))
+    swapped = lambda b: _let(turn(first, b, 2), lambda a: F.concat(a, turn(b, a, 3)))
+    return _let(turn(second, first, 1), swapped)
 
 
 def _ip(address: Column, key: Column) -> Column:
@@ -101,7 +105,7 @@ def _ip(address: Column, key: Column) -> Column:
 
 def _name_parts(name: Column) -> tuple[Column, Column]:
     """The titles of a name, and its words with the separators between them."""
-    title = F.regexp_extract(name, f"^{_TITLE}+", 0)
+    title = F.regexp_extract(name, f"^{_TITLE}++", 0)
     rest = F.substring(name, F.length(title) + 1, F.length(name))
     return title, F.regexp_extract_all(rest, F.lit("[^ -]+|[ -]"), F.lit(0))
 
@@ -158,7 +162,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
     words = F.array_distinct(F.flatten(F.transform(F.filter("n_replaced", _is_name), _identities)))
     # Longer words stand before their own beginnings. A genitive s may follow.
     either = F.concat(F.lit("(?:"), F.array_join(F.sort_array(words, asc=False), "|"), F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
-    bare = F.concat(F.lit(f"{ENTITY}|{_EDGE}"), either, F.lit("(?:[ -]"), either, F.lit(")*"))
+    bare = F.concat(F.lit(f"{ENTITY}|{_EDGE}"), either, F.lit("(?:[ -]"), either, F.lit(")*+"))
     named = F.exists("n_replaced", _is_name) & (F.size(words) > 0)
     docs = docs.withColumn("n_replaced", first).withColumn("pattern_of_text", F.when(named, bare))
     again = F.regexp_extract_all("text", F.col("pattern_of_text"), F.lit(0))
@@ -212,18 +216,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     table gives no rows. The same ``key`` gives the same surrogates in every run.
     """
     clashes = find_clashes(docs, key).checkpoint()
-    found = find_entities(docs)
+    # The columns travel as one, so that none has the name of a column made here.
+    columns = [c for c in docs.columns if c.lower() != "n_replaced"]
+    found = find_entities(docs.select(F.struct(*columns).alias("row_of_text"), "text"))
     if clashes.isEmpty():
-        return _rebuilt(found, F.transform("n_replaced", lambda e: surrogate(e, key)))
-    # Texts that hold a clashing entity bring their exceptions along, found by the text's digest.
-    digest = F.sha2("text", 256).alias("digest_of_text")
-    texts = find_entities(docs.select("text")).select(digest, F.explode(F.array_distinct("n_replaced")).alias("entity"))
-    texts = texts.select("digest_of_text", F.explode(_identities(F.col("entity"))).alias("entity")).distinct()
-    pairs = texts.join(clashes, "entity").groupBy("digest_of_text")
-    pairs = pairs.agg(F.map_from_entries(F.collect_list(F.struct("entity", "other"))).alias("other_surrogates"))
-    found = found.join(pairs, F.sha2("text", 256) == F.col("digest_of_text"), "left")
-    others = F.transform("n_replaced", lambda e: surrogate(e, key, F.col("other_surrogates")))
-    return _rebuilt(found, others).drop("digest_of_text", "other_surrogates")
+        found = _rebuilt(found, F.transform("n_replaced", lambda e: surrogate(e, key)))
+    else:
+        # Texts that hold a clashing entity bring their exceptions along, found by the text's digest.
+        digest = F.sha2("text", 256).alias("digest_of_text")
+        texts = find_entities(docs.select("text")).select(digest, F.explode(F.array_distinct("n_replaced")).alias("entity"))
+        texts = texts.select("digest_of_text", F.explode(_identities(F.col("entity"))).alias("entity")).distinct()
+        pairs = texts.join(clashes, "entity").groupBy("digest_of_text")
+        pairs = pairs.agg(F.map_from_entries(F.collect_list(F.struct("entity", "other"))).alias("other_surrogates"))
+        found = found.join(pairs, F.sha2("text", 256) == F.col("digest_of_text"), "left")
+        found = _rebuilt(found, F.transform("n_replaced", lambda e: surrogate(e, key, F.col("other_surrogates"))))
+    return found.select(*[F.col("text") if c == "text" else F.col("row_of_text")[c].alias(c) for c in columns], "n_replaced")
 
 
 def _rebuilt(found: DataFrame, surrogates: Column) -> DataFrame:
