@@ -1,26 +1,24 @@
 """How the tokens of two tokenizers align over whole texts, and how usual each document's alignments are.
 
-Both tokenizers cut a text where a word ends and a space follows, so words are
-aligned one by one and a task remembers the ones it has met. A first pass over
-the documents writes each one's distinct pairs of overlapping tokens. A minimal
-perfect hash gives every pair of ids a place in a dense vector. Tasks count into
-vectors of their own, which are summed as a tree. A second pass aligns the
-documents again and looks their pairs up.
+A first pass over the documents writes each one's distinct pairs of overlapping
+tokens. A minimal perfect hash gives every pair of ids a place in a dense vector.
+Tasks count into vectors of their own, which are summed as a tree. A second pass
+aligns the documents again and looks their pairs up.
 """
 
 import hashlib
+import json
 import os
-import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from changeline.session import scratch_path
 from changeline.sources.tables import read_table
@@ -28,10 +26,12 @@ from changeline.sources.tables import read_table
 SPACE = "▁"
 # Pairs indexed at once, about 16 bytes each on every task; more pairs take further passes.
 PAIRS = 8_000_000
-# Words remembered by a task before it starts afresh, and documents aligned at once.
-REMEMBERED, TOGETHER = 400_000, 256
+# Characters of text aligned at once; a longer text is aligned alone.
+TOGETHER = 1_000_000
 # Counts in a piece of a vector, and vectors summed in one step.
 PIECE, SUMMED = 1 << 16, 16
+# How the byte-level tokenizer splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -46,73 +46,91 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class WordAligner:
-    """Aligns the words of texts by a byte-level tokenizer (A) and a sentencepiece model (B).
+class Aligned:
+    """The aligned tokens of several texts.
 
-    ``rows`` holds the counts of each word met, ``pairs`` its links as numbers
-    (A id times the size of B's vocabulary, plus B id), and ``groups`` the ids
-    between common cuts as text. A word whose tokens do not spell it has
-    ``groups`` None.
+    ``counts`` has one row for each text: its tokens of both kinds, groups and
+    links. ``links`` are the overlapping pairs of all texts in order, and
+    ``last`` tells where each text's links end.
     """
 
+    def __init__(self, a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], size_b: int) -> None:
+        """``a`` and ``b``: the ids of all texts' tokens, the bytes up to each one's end, and each text's tokens."""
+        (ids_a, ends_a, n_a), (ids_b, ends_b, n_b) = self.a, self.b = a, b
+        at_a, at_b = np.zeros((2, (ends_a[-1] if len(ends_a) else 0) + 1), bool)
+        at_a[ends_a], at_b[ends_b] = True, True
+        # Tokens of each side that end up to a byte.
+        self.up_to = np.cumsum(at_a), np.cumsum(at_b)
+        # Every place where either side ends a token closes one overlap.
+        ends = np.flatnonzero(at_a | at_b)
+        self.links = ids_a[(self.up_to[0] - at_a)[ends]] * size_b + ids_b[(self.up_to[1] - at_b)[ends]]
+        self.common = at_a & at_b
+        text_ends = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
+        self.last = np.cumsum(at_a | at_b)[text_ends]
+        groups = np.cumsum(self.common)[text_ends]
+        self.counts = np.stack([n_a, n_b, np.diff(groups, prepend=0), np.diff(self.last, prepend=0)], axis=1)
+
+    def of_texts(self, links: np.ndarray) -> Iterator[np.ndarray]:
+        """``links`` (one row for each link) split by text."""
+        return (links[i:j] for i, j in zip([0, *self.last.tolist()], self.last.tolist()))
+
+    def groups(self) -> list[str]:
+        """Each text's ids between common ends, as ``a1,a2|b1;a3|b2``."""
+        (ids_a, ends_a, n_a), (ids_b, ends_b, n_b) = self.a, self.b
+        edges = np.concatenate([[0], np.flatnonzero(self.common)])
+        group = np.cumsum(self.common) - self.common
+        # A token comes after all of its side and, of the other side, those in groups before it (A) or up to its own (B).
+        place_a = np.arange(len(ids_a)) + self.up_to[1][edges[group[ends_a]]]
+        place_b = np.arange(len(ids_b)) + self.up_to[0][edges[group[ends_b] + 1]]
+        texts = np.empty(len(ids_a) + len(ids_b), object)
+        for place, ids, ends, mark in ((place_a, ids_a, ends_a, "|"), (place_b, ids_b, ends_b, ";")):
+            names, which = np.unique(ids, return_inverse=True)
+            marked = np.array([[f"{i}," for i in names.tolist()], [f"{i}{mark}" for i in names.tolist()]], object)
+            texts[place] = marked[self.common[ends].astype(np.int64), which]
+        texts, stops = texts.tolist(), np.cumsum(n_a + n_b).tolist()
+        return ["".join(texts[i:j])[:-1] for i, j in zip([0, *stops], stops)]
+
+
+class Aligner:
+    """Aligns texts by a byte-level tokenizer whose ids follow its merge order (A) and a sentencepiece model (B)."""
+
     def __init__(self, byte_tokenizer: str, piece_model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.encode_special_tokens = True
+        values, rules = byte_values(), json.loads(byte_tokenizer)
+        special = {token["content"] for token in rules["added_tokens"]}
+        entries = {token: i for token, i in rules["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(map(values.__getitem__, token)): i for token, i in entries.items()}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        values, self.bytes_a = byte_values(), {}
-        for token, i in self.a.get_vocab().items():
-            self.bytes_a[i] = bytes(map(values.__getitem__, token)) if values.keys() >= set(token) else token.encode()
         self.size_b = self.b.get_piece_size()
         pieces = [self.b.id_to_piece(i) for i in range(self.size_b)]
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
-        # A piece that goes on after a word's end keeps texts whole.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
-        self.word = re.compile(r"(?s).+" if crossing else r"\s+\S*(?:[^\S ]\s*\S*)*")
-        self.forget()
-
-    def forget(self) -> None:
-        self.places, self.rows, self.pairs, self.groups = {}, np.zeros((1024, 4), np.int64), [], []
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> None:
-        parts_a, parts_b, raw = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b], word.encode()
-        at = self.places[word] = len(self.groups)
-        if at == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
-            self.pairs.append(())
-            self.groups.append(None)
-            return
-        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        links, groups, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] * self.size_b + b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                from_i, from_j = i, j
-        self.rows[at] = len(a), len(b), len(groups), len(links)
-        self.pairs.append(links)
-        self.groups.append(";".join(groups))
-
-    def places_of(self, texts: list[str | None]) -> list[np.ndarray]:
-        """For each text the places of its words in ``rows``, ``pairs`` and ``groups``; none if it cannot be aligned."""
-        if len(self.groups) > REMEMBERED:
-            self.forget()
-        texts = [self.word.findall(" " + text) if text else [] for text in texts]
-        new = list({word for words in texts for word in words if word not in self.places})
-        found = self.a.encode_batch_fast(new, add_special_tokens=False)
-        for word, a, b in zip(new, found, self.b.encode([word[1:] for word in new], num_threads=1)):
-            # Only a text's last space stands alone; the model gives an empty text no space of its own.
-            self._align(word, a.ids, [self.b.piece_to_id(SPACE)] if word == " " else b)
-        out = []
-        for words in texts:
-            places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-            out.append(places if self.rows[places, 0].all() else places[:0])
-        return out
+        sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        sizes_a[list(ranks.values())] = list(map(len, ranks))
+        self.sizes = sizes_a, np.array(list(map(len, self.bytes_b)))
+
+    def align(self, texts: list[str | None]) -> Aligned:
+        """Align each text after a space; one that a tokenizer does not spell exactly has no tokens."""
+        spaced = [" " + text if text else "" for text in texts]
+        a = [self.a.encode_ordinary(text) for text in spaced]
+        b = [ids if text else [] for ids, text in zip(self.b.encode([text or "" for text in texts], num_threads=1), texts)]
+        for i, text in enumerate(spaced):
+            if not self.a.decode_bytes(a[i]) == text.encode() == b"".join(map(self.bytes_b.__getitem__, b[i])):
+                a[i], b[i] = [], []
+        sides = []
+        for ids, sizes in zip((a, b), self.sizes):
+            n = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, n.sum())
+            sides.append((flat, np.cumsum(sizes[flat]), n))
+        return Aligned(*sides, self.size_b)
+
+    def runs(self, texts: pd.Series) -> Iterator[tuple[slice, Aligned]]:
+        """Align ``texts`` in runs of about TOGETHER characters."""
+        run = np.cumsum([len(text or "") for text in texts]) // TOGETHER
+        edges = np.flatnonzero(np.diff(run, prepend=-1, append=-1)).tolist()
+        for i, j in zip(edges[:-1], edges[1:]):
+            yield slice(i, j), self.align(texts.iloc[i:j].tolist())
 
 
 class PairIndex:
@@ -211,10 +229,10 @@ def _count_pairs(pairs: DataFrame, index: PairIndex) -> np.ndarray:
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
     """How two tokenizers' tokens align over each whole text of ``docs``.
 
-    ``byte_tokenizer`` is the JSON of a byte-level tokenizer (A) that cuts
-    before a space that follows a word, and ``piece_model`` the content of a
-    sentencepiece model file (B) that starts texts with a space. A reads each
-    text after a space too. Special tokens are plain text.
+    ``byte_tokenizer`` is the JSON of a byte-level tokenizer (A) whose ids
+    follow its merge order, and ``piece_model`` the content of a sentencepiece
+    model file (B) that starts texts with a space. A reads each text after a
+    space too. Special tokens are plain text.
 
     Columns: ``doc_id``; ``n_a`` and ``n_b`` tokens; ``n_groups`` between places
     where both end a token; ``n_links``, the pairs of tokens that overlap;
@@ -230,17 +248,12 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Da
     spark = docs.sparkSession
     tokenizers = spark.sparkContext.broadcast((byte_tokenizer, piece_model))
 
-    def aligned(texts: pd.Series, aligner: WordAligner) -> Iterator[tuple[int, list[np.ndarray]]]:
-        for at in range(0, len(texts), TOGETHER):
-            yield at, aligner.places_of(texts.iloc[at : at + TOGETHER].tolist())
-
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = WordAligner(*tokenizers.value)
+        aligner = Aligner(*tokenizers.value)
         for batch in batches:
-            for _, found in aligned(batch["text"], aligner):
-                pairs = [set().union(*map(aligner.pairs.__getitem__, set(p.tolist()))) for p in found]
-                arrays = [np.fromiter(p, np.int64, len(p)) for p in pairs if p]
-                yield pd.DataFrame({"pairs": pd.Series(arrays, dtype=object)})
+            for _, found in aligner.runs(batch["text"]):
+                pairs = [np.unique(links) for links in found.of_texts(found.links) if len(links)]
+                yield pd.DataFrame({"pairs": pd.Series(pairs, dtype=object)})
 
     path = scratch_path(spark, "token-pairs")
     docs.select("text").mapInPandas(link, "pairs array<long>").write.parquet(path)
@@ -251,19 +264,16 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Da
 
     def look_up(index):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            aligner, (places, counts, best) = WordAligner(*tokenizers.value), index.value
-            known, words = np.zeros((0, 2), np.int64), aligner.pairs
+            aligner, (places, values) = Aligner(*tokenizers.value), index.value
             for batch in batches:
-                for at, found in aligned(batch["text"], aligner):
-                    if words is not aligner.pairs:
-                        known, words = known[:0], aligner.pairs
-                    known = np.concatenate([known, sums_of(aligner.pairs[len(known) :], places, counts, best)])
-                    out = batch.iloc[at : at + TOGETHER].copy()
-                    sums = np.array([[*aligner.rows[p].sum(axis=0), *known[p].sum(axis=0)] for p in found], np.int64)
-                    out[COUNTS[:4]] = sums[:, :4]
-                    out[COUNTS[4:]] += sums[:, 4:]
-                    texts = [";".join(map(aligner.groups.__getitem__, p.tolist())) for p in found]
-                    digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
+                for run, found in aligner.runs(batch["text"]):
+                    out = batch.iloc[run].copy()
+                    place = places.places(found.links)
+                    sums = np.cumsum(np.where((place < 0)[:, None], 0, values[place]), axis=0)
+                    sums = np.concatenate([np.zeros((1, 2), np.int64), sums])[found.last]
+                    out[COUNTS[:4]] = found.counts
+                    out[COUNTS[4:]] += np.diff(sums, axis=0, prepend=0)
+                    digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in found.groups()]
                     out["groups_sha256"] = pd.Series(digests, index=out.index, dtype=object)
                     yield out
 
@@ -280,23 +290,13 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Da
         ids = index.numbers // size_b
         highest = np.zeros(ids.max(initial=0) + 1, np.int64)
         np.maximum.at(highest, ids, counts)
-        shared = spark.sparkContext.broadcast((index, counts, counts == highest[ids]))
+        # A last row of zeros serves an index without pairs.
+        values = np.concatenate([np.stack([counts == highest[ids], counts], axis=1), np.zeros((1, 2))]).astype(np.int64)
+        shared = spark.sparkContext.broadcast((index, values))
         result = result.mapInPandas(look_up(shared), schema)
     return result.drop("text")
 
 
-def sums_of(words: list, index: PairIndex, counts: np.ndarray, best: np.ndarray) -> np.ndarray:
-    """For each word's links, how many are their A id's best, and the sum of their counts."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    links = np.fromiter((pair for word in words for pair in word), np.int64, sizes.sum())
-    places = index.places(links)
-    known = places >= 0
-    values = np.zeros((len(links) + 1, 2), np.int64)
-    values[1:][known] = np.stack([best[places[known]], counts[places[known]]], axis=1)
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return np.diff(np.cumsum(values, axis=0)[ends], axis=0)
-
-
 def token_alignment_from_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Token alignment of all documents, with the tokenizer files in ``folder`` (default: TOKENIZER_DIR)."""
     folder = folder or os.environ["TOKENIZER_DIR"]

@@ -60,7 +60,7 @@ def expected(rows):
     ), key=repr)
 
 
-@pytest.mark.parametrize("limits", [{}, {"PAIRS": 90, "PIECE": 16, "SUMMED": 2, "REMEMBERED": 20, "TOGETHER": 3}])
+@pytest.mark.parametrize("limits", [{}, {"PAIRS": 90, "PIECE": 16, "SUMMED": 2, "TOGETHER": 40}])
 def test_alignment_equals_the_walk(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(token_alignment, name, value)
