@@ -74,8 +74,8 @@ class Aligned:
         """``links`` (one row for each link) split by text."""
         return (links[i:j] for i, j in zip([0, *self.last.tolist()], self.last.tolist()))
 
-    def groups(self) -> list[str]:
-        """Each text's ids between common ends, as ``a1,a2|b1;a3|b2``."""
+    def groups(self, names: tuple[np.ndarray, np.ndarray]) -> list[str]:
+        """Each text's ids between common ends, as ``a1,a2|b1;a3|b2``, from the ``names`` of the aligner."""
         (ids_a, ends_a, n_a), (ids_b, ends_b, n_b) = self.a, self.b
         edges = np.concatenate([[0], np.flatnonzero(self.common)])
         group = np.cumsum(self.common) - self.common
@@ -83,10 +83,8 @@ class Aligned:
         place_a = np.arange(len(ids_a)) + self.up_to[1][edges[group[ends_a]]]
         place_b = np.arange(len(ids_b)) + self.up_to[0][edges[group[ends_b] + 1]]
         texts = np.empty(len(ids_a) + len(ids_b), object)
-        for place, ids, ends, mark in ((place_a, ids_a, ends_a, "|"), (place_b, ids_b, ends_b, ";")):
-            names, which = np.unique(ids, return_inverse=True)
-            marked = np.array([[f"{i}," for i in names.tolist()], [f"{i}{mark}" for i in names.tolist()]], object)
-            texts[place] = marked[self.common[ends].astype(np.int64), which]
+        for place, ids, ends, marked in ((place_a, ids_a, ends_a, names[0]), (place_b, ids_b, ends_b, names[1])):
+            texts[place] = marked[2 * ids + self.common[ends]]
         texts, stops = texts.tolist(), np.cumsum(n_a + n_b).tolist()
         return ["".join(texts[i:j])[:-1] for i, j in zip([0, *stops], stops)]
 
@@ -109,6 +107,11 @@ class Aligner:
         sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
         sizes_a[list(ranks.values())] = list(map(len, ranks))
         self.sizes = sizes_a, np.array(list(map(len, self.bytes_b)))
+        # Each id as text twice: within a group, and at its end.
+        self.names = tuple(
+            np.array([f"{i}{end}" for i in range(len(sizes)) for end in ("," + mark)], object)
+            for sizes, mark in zip(self.sizes, "|;")
+        )
 
     def align(self, texts: list[str | None]) -> Aligned:
         """Align each text after a space; one that a tokenizer does not spell exactly has no tokens."""
@@ -273,7 +276,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Da
                     sums = np.concatenate([np.zeros((1, 2), np.int64), sums])[found.last]
                     out[COUNTS[:4]] = found.counts
                     out[COUNTS[4:]] += np.diff(sums, axis=0, prepend=0)
-                    digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in found.groups()]
+                    digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in found.groups(aligner.names)]
                     out["groups_sha256"] = pd.Series(digests, index=out.index, dtype=object)
                     yield out
 
