@@ -11,7 +11,7 @@ from changeline.session import scratch_path
 from changeline.sinks.partitions import replace_partition
 from changeline.sources.messages import message_stream
 from changeline.sources.tables import read_table
-from changeline.streaming.landing_table import create_landing_table, land_into_table
+from changeline.streaming.landing_table import create_landing_table, land_into_table, rows_table
 from changeline.streaming.relay import feed_line_stream, relay_to_topic
 
 BOUNDED = {"availableNow": True}
@@ -35,7 +35,7 @@ def roll_up_new_days(spark: SparkSession, landing: str, rollup: str) -> list[str
     Returns the days.
     """
     noted = spark.sql(f"SHOW TBLPROPERTIES {rollup}").where(F.col("key") == ROLLED).first()
-    new = spark.table(f"{landing}_rows").where(F.col("batch") > int(noted.value if noted else -1))
+    new = spark.table(rows_table(spark, landing)).where(F.col("batch") > int(noted.value if noted else -1))
     parts = new.select("batch", "ts").distinct().collect()
     days = sorted({part.ts for part in parts})
     for day in days:

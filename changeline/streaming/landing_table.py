@@ -4,12 +4,15 @@
 runs again after a failure overwrites its own partitions and no others, so no
 message is landed twice. ``<name>_offsets`` keeps the last offset that each batch
 read of every topic partition. Readers use the view ``<name>``, which has the
-landing columns only.
+landing columns only and names the table of rows that is in use: merging small
+files makes a new one and then switches the view to it.
 
 Messages of one topic partition must arrive in offset order, as Kafka delivers them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,23 +24,39 @@ from changeline.sinks.partitions import new_folder
 from changeline.streaming.landing import CheckpointMismatch
 
 SOURCE = ["topic_name", "topic_partition", "topic_offset"]
+SOURCE_TYPES = "topic_name STRING, topic_partition INT, topic_offset BIGINT"
 
+# The folder name that Spark gives to rows without a partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-def create_landing_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the tables and the view of a landing table, with its files under ``location``, if missing."""
+
+def _create_rows(spark: SparkSession, table: str, location: str) -> None:
     columns = ", ".join(f"`{c}` STRING" for c in CHANGE_COLUMNS)
-    source = "topic_name STRING, topic_partition INT, topic_offset BIGINT"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name}_rows ({columns}, {source}, batch BIGINT, ts STRING) "
-        f"USING parquet PARTITIONED BY (batch, ts) LOCATION '{location}/rows'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {SOURCE_TYPES}, batch BIGINT, ts STRING) "
+        f"USING parquet PARTITIONED BY (batch, ts) LOCATION '{location}'"
     )
+
+
+def _view(name: str, table: str) -> str:
+    columns = ", ".join(f"`{c}`" for c in LANDING_COLUMNS)
+    return f"{name} TBLPROPERTIES ('rows' = '{table}') AS SELECT {columns} FROM {table}"
+
+
+def create_landing_table(spark: SparkSession, name: str, location: str) -> None:
+    """Create the tables and the view of a landing table, with its files under ``location``, if missing."""
+    if not spark.catalog.tableExists(name):
+        _create_rows(spark, f"{name}_rows", f"{location}/rows")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name}_offsets ({source}, batch BIGINT) "
+        f"CREATE TABLE IF NOT EXISTS {name}_offsets ({SOURCE_TYPES}, batch BIGINT) "
         f"USING parquet PARTITIONED BY (batch) LOCATION '{location}/offsets'"
     )
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(f'`{c}`' for c in LANDING_COLUMNS)} FROM {name}_rows"
-    )
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {_view(name, f'{name}_rows')}")
+
+
+def rows_table(spark: SparkSession, name: str) -> str:
+    """The table of rows that the landing table ``name`` uses now."""
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('rows')").first().value
 
 
 def _overwrite_batch(rows: DataFrame, table: str, number: int) -> None:
@@ -58,6 +77,18 @@ def finished_offsets(landed: DataFrame) -> DataFrame:
     return landed.groupBy("topic_name", "topic_partition").agg(F.max("topic_offset").alias("topic_offset"))
 
 
+def write_batch(rows: DataFrame, name: str, number: int) -> None:
+    """Put the rows of one micro-batch in the landing table ``name``, in place of what an earlier try left.
+
+    ``rows`` have the landing columns and those of ``SOURCE``.
+    """
+    spark = rows.sparkSession
+    table = rows_table(spark, name)
+    _overwrite_batch(rows.select(*CHANGE_COLUMNS, *SOURCE, "ts"), table, number)
+    landed = spark.table(table).where(F.col("batch") == number)
+    _overwrite_batch(finished_offsets(landed), f"{name}_offsets", number)
+
+
 def land_into_table(
     spark: SparkSession,
     messages: DataFrame,
@@ -72,14 +103,11 @@ def land_into_table(
     checkpoint on a table that holds rows is refused, as it would count its
     batches from 0 again.
     """
-    if not hadoop_list(spark, f"{checkpoint}/offsets") and not spark.sql(f"SHOW PARTITIONS {name}_rows").isEmpty():
+    if not hadoop_list(spark, f"{checkpoint}/offsets") and not spark.sql(f"SHOW PARTITIONS {rows_table(spark, name)}").isEmpty():
         raise CheckpointMismatch(f"table {name} already holds rows; resume with its own checkpoint")
 
     def land(batch: DataFrame, number: int) -> None:
-        rows = _landed(batch, clock).select(*CHANGE_COLUMNS, *SOURCE, "ts")
-        _overwrite_batch(rows, f"{name}_rows", number)
-        landed = batch.sparkSession.table(f"{name}_rows").where(F.col("batch") == number)
-        _overwrite_batch(finished_offsets(landed), f"{name}_offsets", number)
+        write_batch(_landed(batch, clock), name, number)
 
     writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -92,11 +120,12 @@ def finished_batch(spark: SparkSession, checkpoint: str) -> int:
 
 def drop_day(spark: SparkSession, name: str, day: str) -> None:
     """Take a processing day out of a landing table; its files stay where they are."""
-    shown = spark.sql(f"SHOW PARTITIONS {name}_rows PARTITION (ts = '{day}')").collect()
+    table = rows_table(spark, name)
+    shown = spark.sql(f"SHOW PARTITIONS {table} PARTITION (ts = '{day}')").collect()
     batches = [row.partition.split("/")[0].removeprefix("batch=") for row in shown]
     if batches:
         parts = ", ".join(f"PARTITION (batch = {batch}, ts = '{day}')" for batch in batches)
-        spark.sql(f"ALTER TABLE {name}_rows DROP IF EXISTS {parts}")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
 
 
 def replace_day(spark: SparkSession, messages: DataFrame, name: str, checkpoint: str, day: str) -> None:
@@ -112,8 +141,58 @@ def replace_day(spark: SparkSession, messages: DataFrame, name: str, checkpoint:
     read = spark.table(f"{name}_offsets").where(F.col("batch") <= last)
     read = read.groupBy("topic_name", "topic_partition").agg(F.max("topic_offset").alias("read_to"))
     rows = _landed(messages, None).join(read, ["topic_name", "topic_partition"])
-    stage = new_folder(spark, f"{name}_rows", day)
+    stage = new_folder(spark, f"{name}_offsets", day)
     rows.where("topic_offset <= read_to").select(*CHANGE_COLUMNS, *SOURCE).write.parquet(stage)
     drop_day(spark, name, day)
     if last >= 0:
-        spark.sql(f"ALTER TABLE {name}_rows ADD PARTITION (batch = {last}, ts = '{day}') LOCATION '{stage}'")
+        spark.sql(f"ALTER TABLE {rows_table(spark, name)} ADD PARTITION (batch = {last}, ts = '{day}') LOCATION '{stage}'")
+
+
+def _partition(batch: int | str, day: str | None) -> str:
+    """A partition of a table of rows in SQL."""
+    return f"PARTITION (batch = {batch}, ts = {'null' if day is None else repr(day)})"
+
+
+def _days_to_merge(rows: DataFrame, file_bytes: int) -> list[Row]:
+    """Days (``ts``) with more files than their bytes need, and the number of files they need."""
+    files = rows.select("ts", "_metadata.file_path", "_metadata.file_size").distinct().groupBy("ts")
+    needed = F.ceil(F.sum("file_size") / file_bytes).alias("files")
+    return files.agg(F.count("*").alias("found"), needed).where("found > files").select("ts", "files").collect()
+
+
+def merge_small_files(spark: SparkSession, name: str, checkpoint: str, file_bytes: int = 128 << 20) -> list[str | None]:
+    """Merge the files of each processing day into as few as hold about ``file_bytes`` each; returns the days merged.
+
+    Stop the stream first; it can resume afterwards. Only batches that it will not
+    run again are merged. The merged days and the partitions left alone form a new
+    table of rows, and one change of the view then puts it in use: a run that fails
+    before leaves the landing table as it was. Old files stay for readers still at
+    them. A day that is merged already is left alone.
+    """
+    last, table = finished_batch(spark, checkpoint), rows_table(spark, name)
+    finished = spark.table(table).where(F.col("batch") <= last)
+    plan = _days_to_merge(finished, file_bytes)
+    if not plan:
+        return []
+    days = spark.createDataFrame([(row.ts, row.files) for row in plan], "day string, files long")
+    piece = F.pmod(F.xxhash64(*SOURCE), F.col("files"))
+    merged = finished.join(days, F.col("ts").eqNullSafe(F.col("day"))).repartition("ts", piece)
+    stage = new_folder(spark, f"{name}_offsets", "merged")
+    merged.select(*CHANGE_COLUMNS, *SOURCE, "ts").write.partitionBy("ts").parquet(stage)
+
+    merged_days = {row.ts for row in plan}
+    parts = []
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        batch, day = (value.split("=", 1)[1] for value in row.partition.split("/"))
+        day = None if day in (NO_DAY, "null") else day
+        if int(batch) > last or day not in merged_days:
+            facts = spark.sql(f"DESCRIBE FORMATTED {table} {_partition(batch, day)}")
+            # The partition's own location comes before the table's.
+            parts.append((batch, day, facts.where("col_name = 'Location'").first().data_type))
+    parts += [(last, day, f"{stage}/ts={NO_DAY if day is None else day}") for day in merged_days]
+    new = f"{name}_rows_{uuid.uuid4().hex[:12]}"
+    _create_rows(spark, new, new_folder(spark, f"{name}_offsets", "rows"))
+    added = " ".join(f"{_partition(batch, day)} LOCATION '{folder}'" for batch, day, folder in parts)
+    spark.sql(f"ALTER TABLE {new} ADD {added}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_view(name, new)}")
+    return sorted(merged_days, key=str)

@@ -67,3 +67,40 @@ def test_a_lost_day_is_repaired_wherever_the_stream_stopped(spark, scratch, monk
     assert same_rows(spark.table(name), want)
     with pytest.raises(CheckpointMismatch):
         land_into_table(spark, message_stream(spark, f"{scratch}/inbox/*"), name, f"{scratch}/other", trigger=ONCE)
+
+
+def test_small_files_are_merged_while_the_stream_lives(spark, scratch, monkeypatch):
+    messages = spark.read.parquet(f"{data_dir('odd')}/change_messages.parquet")
+    with last_key_wins(spark):
+        want = land_messages(messages)
+    name, checkpoint = f"landing_{uuid.uuid4().hex[:8]}", f"{scratch}/checkpoint"
+    create_landing_table(spark, name, scratch)
+
+    def land(parts):
+        for part in parts:
+            messages.where(F.col("offset") % 6 == part).write.parquet(f"{scratch}/inbox/part-{part}")
+        land_into_table(spark, message_stream(spark, f"{scratch}/inbox/*", 1), name, checkpoint, trigger=ONCE).awaitTermination()
+
+    def files():
+        found = spark.table(landing_table.rows_table(spark, name)).select("ts", "_metadata.file_path").distinct()
+        return {r.ts: r["count"] for r in found.groupBy("ts").count().collect()}
+
+    land(range(3))
+    before, rows = files(), spark.table(name).collect()
+    with monkeypatch.context() as patched:
+        patched.setattr(landing_table, "_view", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            landing_table.merge_small_files(spark, name, checkpoint)
+    assert files() == before and sorted(map(str, spark.table(name).collect())) == sorted(map(str, rows))
+    merged = landing_table.merge_small_files(spark, name, checkpoint)
+    assert set(merged) == {day for day, n in before.items() if n > 1} and set(files().values()) == {1}
+    assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, rows))
+    assert landing_table.merge_small_files(spark, name, checkpoint) == []
+    land(range(3, 6))
+    assert same_rows(spark.table(name), want)
+    day = want.where("ts is not null").first().ts
+    drop_day(spark, name, day)
+    repair_landed_day(spark, messages, name, checkpoint, day)
+    assert same_rows(spark.table(name), want)
+    landing_table.merge_small_files(spark, name, checkpoint)
+    assert same_rows(spark.table(name), want) and set(files().values()) == {1}
