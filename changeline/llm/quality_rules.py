@@ -63,6 +63,10 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) < WINDOW, 0).otherwise(_let(windows, count))
 
 
+# Measurements that results list first.
+BASE_NUMBERS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -149,7 +153,9 @@ def quality_verdicts(docs: DataFrame, policy: str = "web-1") -> DataFrame:
     """Each document's measurements, its failures, whether the base rules failed, and whether ``policy`` keeps it."""
     failed = F.col("failed_rules").bitwiseAND(policy_mask("base-1")) != 0
     verdicts = apply_policy(build_ledger(docs), policy).withColumn("base_failed", failed)
-    return verdicts.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
+    verdicts = verdicts.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
+    first = ["doc_id", *BASE_NUMBERS, "base_failed", "kept"]
+    return verdicts.select(*first, *[c for c in verdicts.columns if c not in first])
 
 
 def quality_verdicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

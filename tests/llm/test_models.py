@@ -168,3 +168,28 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     unseen = [r for r in found if r.held_out and r.doc_id < 1000]
     assert unseen and sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert np.isfinite([r.score for r in found]).all()
+
+
+def test_language_model_gives_every_word_its_own_share(spark):
+    rng = random.Random(9)
+    # Invented words: most are rare, and each of a few rare ones has its own follower.
+    common = [f"common{i}" for i in range(600)]
+    texts = [" ".join([*rng.choices(common, k=30), f"rare{i % 8}", f"next{i % 8}"]) for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    counts = language_model.count_words(docs)
+    model = language_model.fit_language_model(docs, counts)
+    n = {bytes(r.word): r.n for r in counts.collect()}
+    number = language_model.WordIds(model.ids)
+    start, depth = language_model.START, len(model.weights.priors)
+
+    def chances(before):
+        """The chance of each word after ``before``, then those of unseen words by the end of their path."""
+        words = [number[w] for w in n] + list(range(start + 1, start + 1 + 16 * 32 ** (depth - 1)))
+        stream = np.array([[start, start, number[before], w] for w in words]).ravel()
+        times = [1 if w in model.ids else n[w] + 1 for w in n] + [1] * (len(words) - len(n))
+        return 10 ** language_model._log10_model(model, stream)[3::4] * times
+
+    for before in (b"rare3", b"common5", b"unseen"):
+        assert chances(before).sum() == pytest.approx(1, abs=1e-3)
+    after = dict(zip(n, chances(b"rare3")))
+    assert after[b"next3"] > 5 * after[b"next4"]
