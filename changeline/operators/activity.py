@@ -72,7 +72,8 @@ def page_growth_by_day(messages: DataFrame) -> DataFrame:
 
     An edit is a message whose document gives the page's new length; a missing
     old length counts as 0. Messages of one event count once, as the earliest
-    of them. Build inside :func:`changeline.functions.json.last_key_wins`.
+    of them. A sum beyond 64 bits is null. Build inside
+    :func:`changeline.functions.json.last_key_wins`.
     """
     place = ["timestamp", "topic", "partition", "offset"]
     edits = evaluate_once(messages.select(*place, "value"), place, parse_message_value(F.col("value")), _edit)
@@ -81,9 +82,10 @@ def page_growth_by_day(messages: DataFrame) -> DataFrame:
     first = edits.where(F.col("event").isNotNull()).groupBy("event").agg(F.min(F.struct(*place, *facts)).alias("edit"))
     counted = first.select("edit.day", "edit.wiki", "edit.title", "edit.change")
     counted = counted.unionByName(edits.where(F.col("event").isNull()).select(*facts))
-    change = F.col("change")
+    change = F.col("change").cast("decimal(20,0)")
+    total = lambda part: F.sum(F.greatest(part, F.lit(0))).try_cast("long")
     return counted.groupBy("day", "wiki", "title").agg(
         F.count(F.lit(1)).alias("edits"),
-        F.sum(F.greatest(change, F.lit(0))).alias("bytes_added"),
-        F.sum(F.greatest(-change, F.lit(0))).alias("bytes_removed"),
+        total(change).alias("bytes_added"),
+        total(-change).alias("bytes_removed"),
     )

@@ -18,7 +18,7 @@ WITH texts AS (
   WHERE new IS NOT NULL
 )
 SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, wiki, title, count(*) AS edits,
-       CAST(sum(greatest(change, 0)) AS BIGINT) AS bytes_added, CAST(sum(greatest(-change, 0)) AS BIGINT) AS bytes_removed
+       TRY_CAST(sum(greatest(change, 0)) AS BIGINT) AS bytes_added, TRY_CAST(sum(greatest(-change, 0)) AS BIGINT) AS bytes_removed
 FROM ranked
 WHERE event IS NULL OR place = 1
 GROUP BY ALL
