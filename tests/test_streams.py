@@ -11,6 +11,7 @@ from changeline.streaming.landing import CheckpointMismatch, guard_checkpoint, l
 from changeline.streaming.relay import feed_line_stream, relay_to_topic
 from changeline.streaming.rollup import landed_stream, streaming_rollup
 from changeline.plans.relay import relay_feed_from_tables
+from changeline.plans.streams import stream_day_counts_from_tables, streaming_rollup_from_tables
 from tests.conftest import data_dir
 
 ONCE = {"availableNow": True}
@@ -147,3 +148,14 @@ def test_checked_landing_splits_good_and_unusable(spark, scratch):
     assert good.count() + bad.count() == msgs.count()
     assert bad.select("topic", "partition", "offset", "problem").exceptAll(want_bad).count() == 0
     assert want_bad.count() == bad.count()
+
+
+def test_streams_read_a_table_of_several_files(spark, scratch):
+    """A table's folder may be named like a file, as Spark names it after the table."""
+    base = data_dir("sf0.001")
+    for name in ("change_messages", "landed_changes"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (stream_day_counts_from_tables, streaming_rollup_from_tables):
+        got, want = job(spark, scratch), job(spark, base)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
