@@ -204,14 +204,18 @@ def relay_deliveries(spark: SparkSession, deliveries: DataFrame, runs: DataFrame
     """Relay feeds whose lines arrive in numbered deliveries, some again and some late.
 
     Each feed's deliveries are taken in ``delivery_id`` order, those of
-    different feeds side by side. Returns every payload's outcome.
+    different feeds side by side. Lines are sorted by their turn once, in a folder
+    of their own, so that each turn reads no others. Returns every payload's outcome.
     """
     feeds = Window.partitionBy("feed_id").orderBy("delivery_id")
-    turns = deliveries.select("feed_id", "delivery_id").distinct().withColumn("_turn", F.row_number().over(feeds))
+    turns = deliveries.select("feed_id", "delivery_id").distinct().withColumn("turn", F.row_number().over(feeds))
     turns = turns.checkpoint(eager=True)
-    for turn in range(1, (turns.agg(F.max("_turn")).first()[0] or 0) + 1):
-        lines = deliveries.join(turns.where(F.col("_turn") == turn), ["feed_id", "delivery_id"])
-        relay_feed(spark, lines.select("feed_id", "conn_id", "seq", "line"), runs, store)
+    lines = deliveries.join(turns, ["feed_id", "delivery_id"]).select("feed_id", "conn_id", "seq", "line", "turn")
+    folder = scratch_path(spark, "relay-turns")
+    lines.write.partitionBy("turn").parquet(folder)
+    for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        delivery = spark.read.schema(lines.drop("turn").schema).parquet(f"{folder}/turn={turn}")
+        relay_feed(spark, delivery, runs, store)
     return relay_store.read_payloads(spark, store)
 
 

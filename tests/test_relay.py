@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changeline.operators import resume
+from changeline.plans import relay
 from changeline.plans.relay import RelayFailure, feed_cursor_state_from_tables, gate_feed, relay_deliveries, relay_feed
 from changeline.operators.gate import accepted_events
 from changeline.sinks import relay_store
@@ -160,3 +161,19 @@ def test_messages_keep_a_feed_on_one_topic_partition(spark):
     by_value = {bytes(r.value).decode("utf-8"): r.partition for r in rows}
     assert len({p for v, p in by_value.items() if v != "{}"}) == 1
     assert all(0 <= p < 6 for p in by_value.values())
+
+
+def test_each_turn_reads_only_its_own_deliveries(spark, scratch, monkeypatch):
+    # Made-up feed lines: two feeds with three deliveries of one line each.
+    rows = [(feed, turn * 10, 1, turn, ": line") for feed in (1, 2) for turn in range(3)]
+    spark.createDataFrame(rows, "feed_id long, delivery_id long, conn_id long, seq long, line string").write.parquet(f"{scratch}/in")
+    runs, turns, relay_one = spark.createDataFrame([(1, "t", EPOCH), (2, "t", EPOCH)], "feed_id long, topic string, started_at timestamp"), [], relay.relay_feed
+
+    def relay_feed_noted(spark, lines, *rest):
+        turns.append((set(lines.inputFiles()), sorted(r.seq for r in lines.collect())))
+        return relay_one(spark, lines, *rest)
+
+    monkeypatch.setattr(relay, "relay_feed", relay_feed_noted)
+    relay_deliveries(spark, spark.read.parquet(f"{scratch}/in"), runs, f"{scratch}/store")
+    assert [seqs for _, seqs in turns] == [[0, 0], [1, 1], [2, 2]]
+    assert not turns[0][0] & turns[1][0] and not turns[1][0] & turns[2][0]
