@@ -11,6 +11,9 @@ Messages of one topic partition must arrive in offset order, as Kafka delivers t
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -160,6 +163,27 @@ def _days_to_merge(rows: DataFrame, file_bytes: int) -> list[Row]:
     return files.agg(F.count("*").alias("found"), needed).where("found > files").select("ts", "files").collect()
 
 
+def _joined_files(rows: DataFrame, plan: list[Row]) -> DataFrame:
+    """The rows of the days in ``plan``, each in as many partitions as it needs files.
+
+    Files are joined as they are read: no row moves, and no task reads more than it writes.
+    """
+    days = [rows.where(F.col("ts").eqNullSafe(F.lit(r.ts))).coalesce(r.files) for r in plan]
+    return reduce(DataFrame.union, days)
+
+
+@contextmanager
+def _days_apart(spark: SparkSession) -> Iterator[None]:
+    """Keep a union from putting days of one partition each into the same task."""
+    setting = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def merge_small_files(spark: SparkSession, name: str, checkpoint: str, file_bytes: int = 128 << 20) -> list[str | None]:
     """Merge the files of each processing day into as few as hold about ``file_bytes`` each; returns the days merged.
 
@@ -174,11 +198,10 @@ def merge_small_files(spark: SparkSession, name: str, checkpoint: str, file_byte
     plan = _days_to_merge(finished, file_bytes)
     if not plan:
         return []
-    days = spark.createDataFrame([(row.ts, row.files) for row in plan], "day string, files long")
-    piece = F.pmod(F.xxhash64(*SOURCE), F.col("files"))
-    merged = finished.join(days, F.col("ts").eqNullSafe(F.col("day"))).repartition("ts", piece)
+    merged = _joined_files(finished, plan)
     stage = new_folder(spark, f"{name}_offsets", "merged")
-    merged.select(*CHANGE_COLUMNS, *SOURCE, "ts").write.partitionBy("ts").parquet(stage)
+    with _days_apart(spark):
+        merged.select(*CHANGE_COLUMNS, *SOURCE, "ts").write.partitionBy("ts").parquet(stage)
 
     merged_days = {row.ts for row in plan}
     parts = []

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from changeline.functions.json import last_key_wins
@@ -104,3 +105,17 @@ def test_small_files_are_merged_while_the_stream_lives(spark, scratch, monkeypat
     assert same_rows(spark.table(name), want)
     landing_table.merge_small_files(spark, name, checkpoint)
     assert same_rows(spark.table(name), want) and set(files().values()) == {1}
+
+
+def test_files_of_a_day_are_joined_without_moving_rows(spark, scratch):
+    rows = spark.range(0, 90, 1, 9).selectExpr("id", "nullif(cast(id % 3 as string), '2') ts")
+    rows.write.partitionBy("ts").parquet(f"{scratch}/days")
+    rows = spark.read.schema("id long, ts string").parquet(f"{scratch}/days")
+    days = [Row(ts="0", files=1), Row(ts=None, files=1)]
+    with landing_table._days_apart(spark):
+        joined = landing_table._joined_files(rows, days)
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in found) == [i for i in range(90) if i % 3 != 1]
+    # Each day has a task of its own.
+    assert len({(r.ts, r.task) for r in found}) == len({r.task for r in found}) == 2
