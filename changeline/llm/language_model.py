@@ -3,10 +3,11 @@
 Every word has a path of classes. Frequent words have one of their own, all
 others one from the hash of the whole word. The probability of a word is the
 product of the probabilities of its steps, each a softmax over 32 choices in the
-context: the word before and the two words before, hashed with the place on the
-path into a table of weights. Words that share a whole path share its probability
-by frequency, so every word of any corpus has one. Table and paths grow with the
-number of distinct words.
+context: the word before, the two words before, and the second and the third word
+before by themselves, each hashed with the place on the path into a table of
+weights. Words that share a whole path share its probability by frequency, so
+every word of any corpus has one. Table and paths grow with the number of distinct
+words.
 
 Word counts are exact and cover the whole training corpus; they are joined to
 the texts by word, save for the most frequent ones, whose number is bounded.
@@ -46,7 +47,7 @@ BLOCKS = 16
 TRAINER_PARTITIONS, MERGED_AT_ONCE = 2, 64
 END = b""
 START = FREQUENT_WORDS
-BACK = 2
+BACK = 3
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 # A row times this matrix is the row's running sum.
 RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
@@ -106,10 +107,12 @@ class Weights(NamedTuple):
 
 
 def contexts(ids: np.ndarray) -> np.ndarray:
-    """Keys of the contexts at each place of ``ids``: the word before, and the two before."""
+    """Keys of the contexts at each place of ``ids``: the three words before, each by itself, and the last two together."""
     ids = ids.astype(np.uint64)
-    one, two = (np.concatenate([np.full(k, START, np.uint64), ids[:-k]])[: len(ids)] for k in (1, 2))
-    keys = np.stack([one + np.uint64(1), one * STEP + two]) * MIX
+    back = [np.concatenate([np.full(k, START, np.uint64), ids[:-k]])[: len(ids)] for k in range(1, BACK + 1)]
+    # The two highest bits, which no word's number needs, say how far back a single word stands.
+    single = [words + np.uint64(k << 62) for k, words in enumerate(back, 1)]
+    keys = np.stack([*single, back[0] * STEP + back[1]]) * MIX
     return keys ^ (keys >> np.uint64(29))
 
 

@@ -193,3 +193,12 @@ def test_language_model_gives_every_word_its_own_share(spark):
         assert chances(before).sum() == pytest.approx(1, abs=1e-3)
     after = dict(zip(n, chances(b"rare3")))
     assert after[b"next3"] > 5 * after[b"next4"]
+
+
+def test_language_model_sees_single_words_further_back():
+    """A word two or three places back has a context of its own, whatever stands between."""
+    start = language_model.START
+    one = language_model.contexts(np.array([start] * 3 + [7, 8, 9, 5]))[:, -1]
+    other = language_model.contexts(np.array([start] * 3 + [7, 8, 4, 5]))[:, -1]
+    third = language_model.contexts(np.array([start] * 3 + [7, 3, 4, 5]))[:, -1]
+    assert len(set(one) & set(other)) == 2 and len(set(other) & set(third)) == 2 and len(set(one) & set(third)) == 1
