@@ -15,6 +15,7 @@ Trainers each stream over their own part of the corpus; what they learn is merge
 in a tree after every round.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log2
@@ -22,7 +23,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ KNOWN_SHARE = 500_000
 ROUNDS = 2
 STEP_WORDS = 4096
 RATE = 0.2
+# Weights are whole numbers of such parts, of at most LIMIT, so that the sum of four of them fits 16 bits.
+PARTS, LIMIT = 1024, 8191
 # Squared slopes that every weight starts with: weights that are seldom used stay small.
 CALM = 10
 BLOCKS = 16
@@ -51,8 +53,11 @@ BACK = 3
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 # A row times this matrix is the row's running sum.
 RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
-# Words that a task remembers the number of before it starts afresh.
-REMEMBERED = 500_000
+# Bytes of text whose words are hashed at once.
+PIECE = 1 << 14
+SPACE = re.compile(rb"\s")
+# White space is 0, and A-Z are as a-z.
+CODES = np.array([0 if SPACE.match(bytes([b])) else bytes([b]).lower()[0] + 1 for b in range(256)], np.uint64)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -60,20 +65,57 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-class WordIds(dict):
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]).cumprod(dtype=np.uint64)
+
+
+# Words are hashed as polynomials of their bytes, all words of a piece of text at once.
+POWERS, INVERSES = _powers(int(MIX), 2 * PIECE), _powers(pow(int(MIX), -1, 1 << 64), 2 * PIECE)
+
+
+def _hash_piece(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` start, and their hashes of 62 bits with A-Z in lower case."""
+    codes, n = CODES.take(np.frombuffer(data, np.uint8)), len(data)
+    powers, inverses = (POWERS, INVERSES) if n <= 2 * PIECE else (_powers(int(MIX), n), _powers(int(INVERSES[1]), n))
+    edges = np.flatnonzero(np.diff(codes > 0, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(np.multiply(codes, powers[:n], out=codes), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    for factor in (STEP, MIX):
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * factor
+    return starts, ((hashes ^ (hashes >> np.uint64(32))) >> np.uint64(2)).astype(np.int64)
+
+
+def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_hash_piece`, for any length: in pieces that end at white space."""
+    found, at = [], 0
+    while at < len(data) or not found:
+        space = SPACE.search(data, at + PIECE)
+        end = space.start() if space else len(data)
+        starts, hashes = _hash_piece(data[at:end])
+        found.append((starts + at, hashes))
+        at = end
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+class WordIds:
     """Numbers of words: their rank for the frequent ones, a hash above all ranks for any other."""
 
     def __init__(self, frequent: dict[bytes, int]) -> None:
-        super().__init__(frequent)
-        self.frequent = frequent
+        words = [word for word in frequent if word != END]
+        hashes = hash_words(b"\n".join(words))[1]
+        order = np.argsort(hashes)
+        # The last entry is above all hashes, so that every search ends at an entry.
+        self.hashes = np.append(hashes[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.array([frequent[word] for word in words], np.int64)[order], 0)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.update(self.frequent)
-        number = self.frequent.get(word)
-        self[word] = number = START + 1 + (xxhash.xxh64_intdigest(word, 42) >> 2) if number is None else number
-        return number
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, hashes)
+        return np.where(self.hashes[at] == hashes, self.ranks[at], hashes + (START + 1))
+
+    def __getitem__(self, word: bytes) -> int:
+        return int(self.of(hash_words(word)[1])[0]) if word else 0
 
 
 def path_steps(ids: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -100,7 +142,7 @@ def leaf_of(ids: np.ndarray, depth: int) -> np.ndarray:
 
 
 class Weights(NamedTuple):
-    """What is learned, by hashed context and place, and the log shares of all choices by word counts alone."""
+    """What is learned (in PARTS), by hashed context and place, and the log shares of all choices by word counts alone."""
 
     table: np.ndarray
     priors: list[np.ndarray]
@@ -124,10 +166,12 @@ def _rows(keys: np.ndarray, node: np.ndarray, step: int, size: int) -> np.ndarra
 def _steps(weights: Weights, keys: np.ndarray, ids: np.ndarray):
     """For each step: the words that take it, their rows of the table, their choice, and exp(score) of all choices."""
     for step, (which, node, choice) in enumerate(path_steps(ids, len(weights.priors))):
-        rows = _rows(keys[:, which], node, step, len(weights.table))
-        scores = weights.priors[step].take(node, axis=0)
-        for r in rows:
-            scores += weights.table.take(r, axis=0)
+        rows = _rows(keys if len(which) == len(ids) else keys.take(which, axis=1), node, step, len(weights.table))
+        total = weights.table.take(rows[0], axis=0)
+        for r in rows[1:]:
+            total += weights.table.take(r, axis=0)
+        scores = total * np.float32(1 / PARTS)
+        scores += weights.priors[step].take(node, axis=0)
         # Priors are log shares and weights stay small, so nothing overflows here.
         yield which, rows, choice, np.exp(scores, out=scores)
 
@@ -137,7 +181,8 @@ def train_on(weights: Weights, batches: Iterator[np.ndarray]) -> tuple[np.ndarra
 
     The model's side of the gradient is one draw from its distribution for each
     choice. Its mean is the exact gradient, at the cost of two cells instead of a
-    whole row for each context.
+    whole row for each context. Changes are rounded up or down at random, so that
+    small ones count in the mean.
     """
     weights = weights._replace(table=weights.table.copy())
     seen = np.full(weights.table.size, CALM, np.float32)
@@ -146,27 +191,37 @@ def train_on(weights: Weights, batches: Iterator[np.ndarray]) -> tuple[np.ndarra
         real, keys = np.flatnonzero(stream != START), contexts(stream)
         for at in range(0, len(real), STEP_WORDS):
             part = real[at : at + STEP_WORDS]
-            for which, rows, choice, heap in _steps(weights, keys[:, part], stream[part]):
+            for which, rows, choice, heap in _steps(weights, keys.take(part, axis=1), stream[part]):
                 heap = heap @ RUNNING_SUM
                 below = heap < rng.random(len(which), np.float32)[:, None] * heap[:, -1:]
                 drawn = np.bitwise_count(np.packbits(below, axis=1).view(np.uint32))[:, 0].astype(np.int64)
                 off = np.flatnonzero(drawn != choice)
-                for sign, chosen in ((RATE, choice), (-RATE, drawn)):
-                    used = (rows[:, off] * WIDTH + chosen[off]).ravel()
+                rows = rows.take(off, axis=1) * WIDTH
+                for add, chosen in ((np.add, choice), (np.subtract, drawn)):
+                    used = (rows + chosen[off]).ravel()
                     np.add.at(seen, used, np.float32(1))
-                    np.add.at(cells, used, np.float32(sign) / np.sqrt(seen[used]))
+                    change = np.float32(RATE * PARTS) / np.sqrt(seen.take(used))
+                    add.at(cells, used, (change + rng.random(len(used), np.float32)).astype(np.int16))
             words += len(part)
+        np.clip(cells, -LIMIT, LIMIT, out=cells)
     return weights.table, seen.reshape(weights.table.shape) - CALM, words
 
 
-def _stream(texts: list[list[bytes]], number: WordIds) -> np.ndarray:
-    """Word numbers of several texts in a row, with starts in front of each so that contexts never cross texts."""
-    out = np.full(sum(map(len, texts)) + BACK * len(texts), START, np.int64)
-    at = 0
-    for words in texts:
-        at += BACK + len(words)
-        out[at - len(words) : at] = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    return out
+def _stream(texts: list[str | None], number: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of several texts in a row, and where each text begins.
+
+    Starts stand in front of each text, so that contexts never cross texts, and an end after it.
+    """
+    data = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    starts, hashes = hash_words(b"\n".join(data))
+    # The place of every text's first byte, then that of every text's first word.
+    first = np.cumsum([0, *(len(text) + 1 for text in data)])
+    words = np.searchsorted(starts, first)
+    begins = words + np.arange(len(words)) * (BACK + 1)
+    out = np.full(begins[-1], START, np.int64)
+    out[np.arange(len(starts)) + np.repeat(np.arange(len(data)) * (BACK + 1) + BACK, np.diff(words))] = number.of(hashes)
+    out[begins[1:] - 1] = 0
+    return out, begins[:-1]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -204,15 +259,22 @@ def model_size(n_distinct: int) -> tuple[int, int]:
 def _leaf_sizes(counts: DataFrame, known: dict[bytes, int], ids: dict[bytes, int], depth: int) -> np.ndarray:
     """At the end of every path: the counts of its words, one more for each, and one for words never seen."""
     tails = FREQUENT_CLASSES * WIDTH ** (depth - 1)
-    hashes = F.shiftrightunsigned(F.xxhash64("word"), 2)
-    # All digits of a path lie in this many low bits of the hash, so there are never more groups than paths.
-    low = hashes.bitwiseAND(tails - 1).alias("low")
-    found = counts.groupBy(low).agg((F.sum("n") + F.count("*")).alias("n")).toPandas()
+
+    def by_low_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # All digits of a path lie in this many low bits of the hash, so there are never more groups than paths.
+        found = np.zeros(tails, np.int64)
+        for batch in batches:
+            np.add.at(found, hash_words(b"\n".join(batch["word"]))[1] % tails, batch["n"].to_numpy() + 1)
+        low = np.flatnonzero(found)
+        yield pd.DataFrame({"low": low, "n": found[low]})
+
+    found = counts.where(F.length("word") > 0).mapInPandas(by_low_bits, "low long, n long")
+    found = found.groupBy("low").agg(F.sum("n").alias("n")).toPandas()
     sizes = np.zeros(WIDTH**depth)
     sizes[tails:] = 1
     sizes[leaf_of(found["low"].to_numpy(np.int64) + START + 1, depth)] += found["n"].to_numpy()
     for word, i in ids.items():
-        if word in known:
+        if word in known and word != END:
             sizes[leaf_of(np.array([WordIds({})[word]]), depth)] -= known[word] + 1
         sizes[i * WIDTH ** (depth - 2)] = known.get(word, 0) + 1
     return sizes
@@ -242,13 +304,13 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     for step in range(depth):
         share = np.maximum(sizes.reshape(WIDTH ** (step + 1), -1).sum(axis=1).reshape(-1, WIDTH), 1e-6)
         priors.append(np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32))
-    weights = Weights(np.zeros((n_rows, WIDTH), np.float32), priors)
+    weights = Weights(np.zeros((n_rows, WIDTH), np.int16), priors)
 
     def trainer(now):
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             number, old = WordIds(ids), Weights(*now.value)
             streams = (
-                _stream([tokens_of(t) for t in batch["text"][at : at + 256]], number)
+                _stream(batch["text"][at : at + 256], number)[0]
                 for batch in batches for at in range(0, len(batch), 256)
             )
             table, seen, words = train_on(old, streams)
@@ -274,7 +336,8 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
         changes = sorted(learned.select("block", "change").collect(), key=lambda r: r.block)
         if changes:
             change = np.concatenate([np.frombuffer(r.change, np.float16) for r in changes])
-            weights = weights._replace(table=weights.table + change.reshape(n_rows, WIDTH))
+            table = np.rint(weights.table + change.reshape(n_rows, WIDTH).astype(np.float32))
+            weights = weights._replace(table=np.clip(table, -LIMIT, LIMIT).astype(np.int16))
     return LanguageModel(weights, known, ids, sizes, int(totals.n or 0), totals.v)
 
 
@@ -286,7 +349,7 @@ def _log10_model(model: LanguageModel, stream: np.ndarray) -> np.ndarray:
         part = real[at : at + STEP_WORDS]
         ids = stream[part]
         score = np.zeros(len(ids))
-        for which, _, choice, heap in _steps(model.weights, keys[:, part], ids):
+        for which, _, choice, heap in _steps(model.weights, keys.take(part, axis=1), ids):
             score[which] += np.log(heap[np.arange(len(which)), choice] / (heap @ ones))
         rare = np.flatnonzero(ids > START)
         score[rare] -= np.log(model.leaf_sizes[leaf_of(ids[rare], len(model.weights.priors))])
@@ -321,9 +384,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             for at in range(0, len(batch), 256):
                 some = batch.iloc[at : at + 256]
                 texts = [tokens_of(t) for t in some["text"]]
-                stream = _stream(texts, number)
-                starts = np.cumsum([0, *(len(words) + BACK for words in texts[:-1])])
-                scores = np.add.reduceat(_log10_model(model, stream), starts)
+                stream, begins = _stream(some["text"], number)
+                scores = np.add.reduceat(_log10_model(model, stream), begins)
                 out = []
                 for words, by_model in zip(texts, scores):
                     base = seen = tail = 0

@@ -195,6 +195,32 @@ def test_language_model_gives_every_word_its_own_share(spark):
     assert after[b"next3"] > 5 * after[b"next4"]
 
 
+def test_words_have_the_same_number_wherever_they_stand():
+    """Texts of any length, with white space of every kind, give the numbers that their words have by themselves."""
+    number = language_model.WordIds({b"": 0, b"the": 1, b"\xc3\x89a": 2})
+    texts = [None, "", " \t", "The end\x0b\x0cÉA the\x00", "long" * 20_000 + " Word", "a bc\n" * 20_000, "É\u2003x"]
+    stream, begins = language_model._stream(texts, number)
+    start, ends = language_model.START, [*begins[1:], len(stream)]
+    for text, begin, end in zip(texts, begins, ends):
+        words = language_model.tokens_of(text)
+        own = {word: number[word] for word in set(words)}
+        assert stream[begin:end].tolist() == [start] * 3 + [own[word] for word in words]
+    assert number[b"the"] == 1 and number[b"end"] > start and len({number[b"%d" % i] for i in range(1000)}) == 1000
+    assert language_model.WordIds({})[b"the"] > start
+
+
+def test_trained_weights_stay_within_their_16_bits():
+    """One word said over and over pushes a few weights as far as they go, and its chance comes near one."""
+    start, priors = language_model.START, [np.full((32**step, 32), -np.log(32), np.float32) for step in range(3)]
+    weights = language_model.Weights(np.zeros((1024, 32), np.int16), priors)
+    stream = np.array([start] * 3 + [40] * 50_000)
+    table, seen, words = language_model.train_on(weights, iter([stream] * 4))
+    assert (table.dtype, seen.shape, words) == (np.int16, table.shape, 200_000)
+    assert np.abs(table.astype(int)).max() <= language_model.LIMIT
+    model = language_model.LanguageModel(weights._replace(table=table), {}, {}, np.ones(32**3), 1, 1)
+    assert 10 ** language_model._log10_model(model, stream)[-1] > 0.9
+
+
 def test_language_model_sees_single_words_further_back():
     """A word two or three places back has a context of its own, whatever stands between."""
     start = language_model.START
