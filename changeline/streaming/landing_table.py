@@ -142,10 +142,11 @@ def replace_day(spark: SparkSession, messages: DataFrame, name: str, checkpoint:
     """
     last = finished_batch(spark, checkpoint)
     read = spark.table(f"{name}_offsets").where(F.col("batch") <= last)
-    read = read.groupBy("topic_name", "topic_partition").agg(F.max("topic_offset").alias("read_to"))
-    rows = _landed(messages, None).join(read, ["topic_name", "topic_partition"])
+    read = finished_offsets(read).toDF("topic", "partition", "read_to")
+    # One row for each topic partition: messages stay in their own tasks, and only those to be landed are parsed.
+    messages = messages.join(F.broadcast(read), ["topic", "partition"]).where("offset <= read_to")
     stage = new_folder(spark, f"{name}_offsets", day)
-    rows.where("topic_offset <= read_to").select(*CHANGE_COLUMNS, *SOURCE).write.parquet(stage)
+    _landed(messages, None).select(*CHANGE_COLUMNS, *SOURCE).write.parquet(stage)
     drop_day(spark, name, day)
     if last >= 0:
         spark.sql(f"ALTER TABLE {rows_table(spark, name)} ADD PARTITION (batch = {last}, ts = '{day}') LOCATION '{stage}'")

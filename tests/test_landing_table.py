@@ -70,6 +70,26 @@ def test_a_lost_day_is_repaired_wherever_the_stream_stopped(spark, scratch, monk
         land_into_table(spark, message_stream(spark, f"{scratch}/inbox/*"), name, f"{scratch}/other", trigger=ONCE)
 
 
+def test_a_repaired_day_is_written_by_many_tasks(spark, scratch):
+    messages = spark.range(400, numPartitions=4).selectExpr(
+        "CAST(null AS BINARY) AS key", "CAST('{}' AS BINARY) AS value", "'t' AS topic", "CAST(id % 1 AS INT) AS partition", "id AS offset",
+        "TIMESTAMP '2026-03-03 10:00:00' AS timestamp", "0 AS timestampType",
+    )
+    name, checkpoint = f"landing_{uuid.uuid4().hex[:8]}", f"{scratch}/checkpoint"
+    create_landing_table(spark, name, scratch)
+    messages.where("offset < 350").write.parquet(f"{scratch}/inbox/first")
+    land_into_table(spark, message_stream(spark, f"{scratch}/inbox/*"), name, checkpoint, trigger=ONCE).awaitTermination()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repair_landed_day(spark, messages, name, checkpoint, "20260303")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = spark.table(landing_table.rows_table(spark, name))
+    assert rows.count() == 350
+    assert rows.select("_metadata.file_path").distinct().count() == 4
+
+
 def test_small_files_are_merged_while_the_stream_lives(spark, scratch, monkeypatch):
     messages = spark.read.parquet(f"{data_dir('odd')}/change_messages.parquet")
     with last_key_wins(spark):
