@@ -17,12 +17,15 @@ in a tree after every round.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from math import log2
+from collections.abc import Callable, Iterator
+from itertools import repeat
+from math import log2, sumprod
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ FREQUENT_WORDS = FREQUENT_CLASSES * WIDTH
 KNOWN_SHARE = 500_000
 ROUNDS = 2
 STEP_WORDS = 4096
+# So many rows of scores stay in a processor's own cache.
+CACHED_ROWS = 1024
 RATE = 0.2
 # Weights are whole numbers of such parts, of at most LIMIT, so that the sum of four of them fits 16 bits.
 PARTS, LIMIT = 1024, 8191
@@ -121,15 +126,16 @@ class WordIds:
 def path_steps(ids: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each step on the paths of words: which words take it, where they stand, and what they choose."""
     rare, hashes = ids > START, ids - START - 1
-    node = np.where(rare, FREQUENT_CLASSES + hashes % FREQUENT_CLASSES, ids // WIDTH)
-    choice = np.where(rare, (hashes >> 4) % WIDTH, ids % WIDTH)
+    # Both numbers are powers of two, so a remainder is the low bits, which take less time.
+    node = np.where(rare, FREQUENT_CLASSES + (hashes & (FREQUENT_CLASSES - 1)), ids // WIDTH)
+    choice = np.where(rare, hashes >> 4, ids) & (WIDTH - 1)
     every = np.arange(len(ids))
     yield every, np.zeros(len(ids), np.int64), node
     yield every, node, choice
     left = np.flatnonzero(rare)
     node, hashes, choice = node[left], hashes[left] >> 9, choice[left]
     for _ in range(depth - 2):
-        node, choice, hashes = node * WIDTH + choice, hashes % WIDTH, hashes >> 5
+        node, choice, hashes = node * WIDTH + choice, hashes & (WIDTH - 1), hashes >> 5
         yield left, node, choice
 
 
@@ -163,17 +169,25 @@ def _rows(keys: np.ndarray, node: np.ndarray, step: int, size: int) -> np.ndarra
     return ((keys + place) * MIX >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
-def _steps(weights: Weights, keys: np.ndarray, ids: np.ndarray):
-    """For each step: the words that take it, their rows of the table, their choice, and exp(score) of all choices."""
+def _steps(weights: Weights, keys: np.ndarray, ids: np.ndarray, read: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """For each step: the words that take it, their rows of the table, their choice, and what ``read`` makes of the scores.
+
+    ``read`` gets exp(score) of all choices and the words' own choices, for some of the words at a time.
+    """
     for step, (which, node, choice) in enumerate(path_steps(ids, len(weights.priors))):
         rows = _rows(keys if len(which) == len(ids) else keys.take(which, axis=1), node, step, len(weights.table))
-        total = weights.table.take(rows[0], axis=0)
-        for r in rows[1:]:
-            total += weights.table.take(r, axis=0)
-        scores = total * np.float32(1 / PARTS)
-        scores += weights.priors[step].take(node, axis=0)
-        # Priors are log shares and weights stay small, so nothing overflows here.
-        yield which, rows, choice, np.exp(scores, out=scores)
+        found = []
+        for at in range(0, len(which), CACHED_ROWS):
+            part = slice(at, at + CACHED_ROWS)
+            total = weights.table.take(rows[0, part], axis=0)
+            for r in rows[1:, part]:
+                total += weights.table.take(r, axis=0)
+            scores = total.astype(np.float32)
+            scores *= np.float32(1 / PARTS)
+            scores += weights.priors[step].take(node[part], axis=0) if step else weights.priors[0]
+            # Priors are log shares and weights stay small, so nothing overflows here.
+            found.append(read(np.exp(scores, out=scores), choice[part]))
+        yield which, rows, choice, np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
 def train_on(weights: Weights, batches: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -187,14 +201,17 @@ def train_on(weights: Weights, batches: Iterator[np.ndarray]) -> tuple[np.ndarra
     weights = weights._replace(table=weights.table.copy())
     seen = np.full(weights.table.size, CALM, np.float32)
     cells, rng, words = weights.table.reshape(-1), np.random.default_rng(42), 0
+
+    def draw(heap: np.ndarray, _: np.ndarray) -> np.ndarray:
+        heap = heap @ RUNNING_SUM
+        below = heap < rng.random(len(heap), np.float32)[:, None] * heap[:, -1:]
+        return np.bitwise_count(np.packbits(below.reshape(-1)).view(np.uint32)).astype(np.int64)
+
     for stream in batches:
         real, keys = np.flatnonzero(stream != START), contexts(stream)
         for at in range(0, len(real), STEP_WORDS):
             part = real[at : at + STEP_WORDS]
-            for which, rows, choice, heap in _steps(weights, keys.take(part, axis=1), stream[part]):
-                heap = heap @ RUNNING_SUM
-                below = heap < rng.random(len(which), np.float32)[:, None] * heap[:, -1:]
-                drawn = np.bitwise_count(np.packbits(below, axis=1).view(np.uint32))[:, 0].astype(np.int64)
+            for _, rows, choice, drawn in _steps(weights, keys.take(part, axis=1), stream[part], draw):
                 off = np.flatnonzero(drawn != choice)
                 rows = rows.take(off, axis=1) * WIDTH
                 for add, chosen in ((np.add, choice), (np.subtract, drawn)):
@@ -227,14 +244,15 @@ def _stream(texts: list[str | None], number: WordIds) -> tuple[np.ndarray, np.nd
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and its exact count ``n`` over all texts, one end for each text."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for text in batch["text"]:
-                seen.update(tokens_of(text))
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+            words = pc.list_flatten(pc.ascii_split_whitespace(pc.ascii_lower(batch.column(0))))
+            found = words.filter(pc.not_equal(words, "")).value_counts()
+            counts = [(found.field("values"), found.field("counts")), (pa.array([""], words.type), pa.array([len(batch)]))]
+            for word, n in counts:
+                yield pa.RecordBatch.from_arrays([word.cast(pa.binary()), n.cast(pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel(NamedTuple):
@@ -345,12 +363,16 @@ def _log10_model(model: LanguageModel, stream: np.ndarray) -> np.ndarray:
     """For each place of a stream, log10 of its word's probability, or of its path's share by 1/size for rare words."""
     out, real, keys = np.zeros(len(stream)), np.flatnonzero(stream != START), contexts(stream)
     ones = np.ones(WIDTH, np.float32)
+
+    def log_share(heap: np.ndarray, choice: np.ndarray) -> np.ndarray:
+        return np.log(heap[np.arange(len(heap)), choice] / (heap @ ones))
+
     for at in range(0, len(real), STEP_WORDS):
         part = real[at : at + STEP_WORDS]
         ids = stream[part]
         score = np.zeros(len(ids))
-        for which, _, choice, heap in _steps(model.weights, keys.take(part, axis=1), ids):
-            score[which] += np.log(heap[np.arange(len(which)), choice] / (heap @ ones))
+        for which, _, _, logs in _steps(model.weights, keys.take(part, axis=1), ids, log_share):
+            score[which] += logs
         rare = np.flatnonzero(ids > START)
         score[rare] -= np.log(model.leaf_sizes[leaf_of(ids[rare], len(model.weights.priors))])
         out[part] = score / np.log(10)
@@ -380,23 +402,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         model, row = LanguageModel(Weights(*weights), *rest), TaskContext.get().partitionId() << 40
         number, known = WordIds(model.ids), model.known
         logs = {word: float(np.log10(n + 1)) for word, n in known.items()}
+        # By word number; starts and words that are not frequent count nothing.
+        frequent = np.zeros(START + 1)
+        frequent[: len(model.ids)] = [logs.get(word, 0) for word in model.ids]
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.iloc[at : at + 256]
-                texts = [tokens_of(t) for t in some["text"]]
                 stream, begins = _stream(some["text"], number)
                 scores = np.add.reduceat(_log10_model(model, stream), begins)
+                # The model has no place for single words but the frequent ones: others take their share of a path.
+                scores -= np.add.reduceat(frequent[np.minimum(stream, START)], begins)
                 out = []
-                for words, by_model in zip(texts, scores):
-                    base = seen = tail = 0
-                    rare: dict[bytes, int] = {}
-                    for word, n in Counter(words).items():
-                        if word in logs:
-                            seen, base = seen + n, base + n * logs[word]
-                            tail += 0 if word in model.ids else n * logs[word]
-                        else:
-                            rare[word] = n
-                    out.append((row, len(words), seen, base, by_model + tail, list(rare), list(rare.values())))
+                for text, by_model in zip(some["text"], scores):
+                    words = Counter(tokens_of(text))
+                    found = list(map(logs.get, words, repeat(0.0)))
+                    base, size = sumprod(found, words.values()), words.total()
+                    rare = {word: words[word] for word, log in zip(words, found) if not log}
+                    out.append((row, size, size - sum(rare.values()), base, by_model + base, list(rare), list(rare.values())))
                     row += 1
                 names = ["row", "n_tokens", "n_known", "base", "model", "rare", "times"]
                 yield pd.concat([some[["doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(out, columns=names)], axis=1)

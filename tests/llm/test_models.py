@@ -228,3 +228,11 @@ def test_language_model_sees_single_words_further_back():
     other = language_model.contexts(np.array([start] * 3 + [7, 8, 4, 5]))[:, -1]
     third = language_model.contexts(np.array([start] * 3 + [7, 3, 4, 5]))[:, -1]
     assert len(set(one) & set(other)) == 2 and len(set(other) & set(third)) == 2 and len(set(one) & set(third)) == 1
+
+
+def test_words_are_counted_as_they_are_split(spark):
+    texts = ["", None, " \t a  A\x0bb\x0c\r\n", "É é\x1cé\u00a0x\u2003y \x00", "A" * 300, *PROSE.split("."), *(r[1] for r in ROWS)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = {bytes(r.word): r.n for r in language_model.count_words(docs).collect()}
+    assert found == Counter(word for text in texts for word in language_model.tokens_of(text))
+    assert language_model.count_words(docs.limit(0)).where("n > 0").isEmpty()
