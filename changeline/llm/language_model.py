@@ -16,10 +16,8 @@ in a tree after every round.
 """
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
-from math import log2, sumprod
+from math import log2
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +45,10 @@ CACHED_ROWS = 1024
 RATE = 0.2
 # Weights are whole numbers of such parts, of at most LIMIT, so that the sum of four of them fits 16 bits.
 PARTS, LIMIT = 1024, 8191
+# The exponential of every sum of weights, by its 16 bits: looking one up takes less time than computing it.
+EXP = np.exp(np.arange(1 << 16, dtype=np.uint16).view(np.int16) / PARTS).astype(np.float32)
+# Random numbers made at once, and how many blocks of draws take theirs from them, each from another place.
+NOISE, NOISE_BLOCKS = 1 << 18, 256
 # Squared slopes that every weight starts with: weights that are seldom used stay small.
 CALM = 10
 BLOCKS = 16
@@ -56,8 +58,8 @@ END = b""
 START = FREQUENT_WORDS
 BACK = 3
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-# A row times this matrix is the row's running sum.
-RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
+# Texts that are numbered at once, and texts whose words are looked up at once.
+STREAM_TEXTS, COUNTED_TEXTS = 256, 1024
 # Bytes of text whose words are hashed at once.
 PIECE = 1 << 14
 SPACE = re.compile(rb"\s")
@@ -169,28 +171,51 @@ def _rows(keys: np.ndarray, node: np.ndarray, step: int, size: int) -> np.ndarra
     return ((keys + place) * MIX >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
-def _steps(weights: Weights, keys: np.ndarray, ids: np.ndarray, read: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-    """For each step: the words that take it, their rows of the table, their choice, and what ``read`` makes of the scores.
+Reader = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-    ``read`` gets exp(score) of all choices and the words' own choices, for some of the words at a time.
+
+def _steps(table: np.ndarray, priors: list[np.ndarray], keys: np.ndarray, ids: np.ndarray, read: Reader):
+    """For each step: the words that take it, their rows of the table, their choice, and what ``read`` makes of the weights.
+
+    ``read`` gets the sums of weights and the priors of all choices, and the words' own choices, for some of the
+    words at a time.
     """
-    for step, (which, node, choice) in enumerate(path_steps(ids, len(weights.priors))):
-        rows = _rows(keys if len(which) == len(ids) else keys.take(which, axis=1), node, step, len(weights.table))
+    for step, (which, node, choice) in enumerate(path_steps(ids, len(priors))):
+        rows = _rows(keys if len(which) == len(ids) else keys.take(which, axis=1), node, step, len(table))
         found = []
         for at in range(0, len(which), CACHED_ROWS):
             part = slice(at, at + CACHED_ROWS)
-            total = weights.table.take(rows[0, part], axis=0)
+            # No place is out of range; in this mode numpy takes rows without a copy between.
+            total = table.take(rows[0, part], axis=0, mode="clip")
             for r in rows[1:, part]:
-                total += weights.table.take(r, axis=0)
-            scores = total.astype(np.float32)
-            scores *= np.float32(1 / PARTS)
-            scores += weights.priors[step].take(node[part], axis=0) if step else weights.priors[0]
-            # Priors are log shares and weights stay small, so nothing overflows here.
-            found.append(read(np.exp(scores, out=scores), choice[part]))
+                total += table.take(r, axis=0, mode="clip")
+            prior = priors[step].take(node[part], axis=0, mode="clip") if step else priors[0]
+            found.append(read(total, prior, choice[part]))
         yield which, rows, choice, np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def train_on(weights: Weights, batches: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+def _noise(rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Blocks of Gumbel noise in PARTS, one number for each choice of CACHED_ROWS words."""
+    size = CACHED_ROWS * WIDTH
+    while True:
+        pool = rng.standard_exponential(NOISE, np.float32)
+        # The smallest number that can come up is zero, which has no logarithm.
+        np.log(np.maximum(pool, np.float32(1e-30), out=pool), out=pool)
+        pool *= np.float32(-PARTS)
+        for at in rng.integers(0, NOISE - size, NOISE_BLOCKS, endpoint=True):
+            yield pool[at : at + size].reshape(CACHED_ROWS, WIDTH)
+
+
+def drawer(rng: np.random.Generator) -> Reader:
+    """Draws one choice for each row of scores, in PARTS, with the probability that its softmax gives.
+
+    The highest score with Gumbel noise is such a draw. It needs no exponentials and no running sums.
+    """
+    noise = _noise(rng)
+    return lambda total, prior, _: np.add(total + prior, next(noise)[: len(total)]).argmax(axis=1)
+
+
+def train_on(weights: Weights, batches: Iterator[np.ndarray], seed: int = 42) -> tuple[np.ndarray, np.ndarray, int]:
     """Adagrad steps over streams of word numbers: the new table, the slopes' squared sums, and the words seen.
 
     The model's side of the gradient is one draw from its distribution for each
@@ -198,30 +223,28 @@ def train_on(weights: Weights, batches: Iterator[np.ndarray]) -> tuple[np.ndarra
     whole row for each context. Changes are rounded up or down at random, so that
     small ones count in the mean.
     """
-    weights = weights._replace(table=weights.table.copy())
-    seen = np.full(weights.table.size, CALM, np.float32)
-    cells, rng, words = weights.table.reshape(-1), np.random.default_rng(42), 0
-
-    def draw(heap: np.ndarray, _: np.ndarray) -> np.ndarray:
-        heap = heap @ RUNNING_SUM
-        below = heap < rng.random(len(heap), np.float32)[:, None] * heap[:, -1:]
-        return np.bitwise_count(np.packbits(below.reshape(-1)).view(np.uint32)).astype(np.int64)
-
+    # Arrays from another process have a copy of numpy's type object, with which np.add.at takes 20 times as long.
+    table, priors = weights.table.astype(np.int16), [prior * np.float32(PARTS) for prior in weights.priors]
+    seen = np.full(table.size, CALM, np.float32)
+    cells, rng, words = table.reshape(-1), np.random.default_rng(seed), 0
+    draw = drawer(rng)
     for stream in batches:
         real, keys = np.flatnonzero(stream != START), contexts(stream)
         for at in range(0, len(real), STEP_WORDS):
             part = real[at : at + STEP_WORDS]
-            for _, rows, choice, drawn in _steps(weights, keys.take(part, axis=1), stream[part], draw):
+            for _, rows, choice, drawn in _steps(table, priors, keys.take(part, axis=1), stream[part], draw):
                 off = np.flatnonzero(drawn != choice)
                 rows = rows.take(off, axis=1) * WIDTH
                 for add, chosen in ((np.add, choice), (np.subtract, drawn)):
                     used = (rows + chosen[off]).ravel()
                     np.add.at(seen, used, np.float32(1))
-                    change = np.float32(RATE * PARTS) / np.sqrt(seen.take(used))
-                    add.at(cells, used, (change + rng.random(len(used), np.float32)).astype(np.int16))
+                    change = seen.take(used, mode="clip")
+                    np.divide(np.float32(RATE * PARTS), np.sqrt(change, out=change), out=change)
+                    change += rng.random(len(used), np.float32)
+                    add.at(cells, used, change.astype(np.int16))
             words += len(part)
         np.clip(cells, -LIMIT, LIMIT, out=cells)
-    return weights.table, seen.reshape(weights.table.shape) - CALM, words
+    return table, seen.reshape(table.shape) - CALM, words
 
 
 def _stream(texts: list[str | None], number: WordIds) -> tuple[np.ndarray, np.ndarray]:
@@ -241,12 +264,21 @@ def _stream(texts: list[str | None], number: WordIds) -> tuple[np.ndarray, np.nd
     return out, begins[:-1]
 
 
+def _streams(texts: list[str | None], number: WordIds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_stream(texts[at : at + STREAM_TEXTS], number) for at in range(0, len(texts), STREAM_TEXTS))
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text with A-Z in lower case, and empty ones where white space begins or ends a text."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and its exact count ``n`` over all texts, one end for each text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pc.list_flatten(pc.ascii_split_whitespace(pc.ascii_lower(batch.column(0))))
+            words = pc.list_flatten(_split(batch.column(0)))
             found = words.filter(pc.not_equal(words, "")).value_counts()
             counts = [(found.field("values"), found.field("counts")), (pa.array([""], words.type), pa.array([len(batch)]))]
             for word, n in counts:
@@ -327,15 +359,12 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     def trainer(now):
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             number, old = WordIds(ids), Weights(*now.value)
-            streams = (
-                _stream(batch["text"][at : at + 256], number)[0]
-                for batch in batches for at in range(0, len(batch), 256)
-            )
-            table, seen, words = train_on(old, streams)
+            streams = (stream for batch in batches for stream, _ in _streams(batch["text"], number))
+            place = TaskContext.get().partitionId()
+            table, seen, words = train_on(old, streams, place)
             if words:
                 changes = [p.astype(np.float16).tobytes() for p in np.split(table - old.table, BLOCKS)]
                 shares = [p.astype(np.float16).tobytes() for p in np.split(np.sqrt(seen / words), BLOCKS)]
-                place = TaskContext.get().partitionId()
                 yield pd.DataFrame({"block": range(BLOCKS), "trainer": place, "change": changes, "seen": shares})
 
         return train
@@ -362,23 +391,59 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
 def _log10_model(model: LanguageModel, stream: np.ndarray) -> np.ndarray:
     """For each place of a stream, log10 of its word's probability, or of its path's share by 1/size for rare words."""
     out, real, keys = np.zeros(len(stream)), np.flatnonzero(stream != START), contexts(stream)
-    ones = np.ones(WIDTH, np.float32)
+    ones, shares = np.ones(WIDTH, np.float32), [np.exp(prior) for prior in model.weights.priors]
 
-    def log_share(heap: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    def log_share(total: np.ndarray, share: np.ndarray, choice: np.ndarray) -> np.ndarray:
+        # Weights stay small, so nothing overflows here.
+        heap = EXP.take(total.view(np.uint16), mode="clip")
+        heap *= share
         return np.log(heap[np.arange(len(heap)), choice] / (heap @ ones))
 
     for at in range(0, len(real), STEP_WORDS):
         part = real[at : at + STEP_WORDS]
         ids = stream[part]
         score = np.zeros(len(ids))
-        for which, _, _, logs in _steps(model.weights, keys.take(part, axis=1), ids, log_share):
+        for which, _, _, logs in _steps(model.weights.table, shares, keys.take(part, axis=1), ids, log_share):
             score[which] += logs
         rare = np.flatnonzero(ids > START)
-        score[rare] -= np.log(model.leaf_sizes[leaf_of(ids[rare], len(model.weights.priors))])
+        score[rare] -= np.log(model.leaf_sizes[leaf_of(ids[rare], len(shares))])
         out[part] = score / np.log(10)
     return out
 
 
+class KnownWords:
+    """Looks up the words of texts among those whose counts every task holds."""
+
+    def __init__(self, known: dict[bytes, int]) -> None:
+        self.words = pa.array([word for word in known if word != END], pa.binary())
+        # The last entry is for all other words.
+        self.logs = np.log10([*(n + 1 for word, n in known.items() if word != END), 1])
+        self.ends = known.get(END, 0)
+
+    def count(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """For each text: its tokens, those found, the sum of log10(count + 1) over these, and all others with their times."""
+        lists = _split(texts.fill_null(""))
+        place, coded = pc.list_parent_indices(lists).to_numpy().astype(np.int64), pc.list_flatten(lists).dictionary_encode()
+        code, words = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
+        found = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        real = pc.binary_length(words).to_numpy() > 0
+        rare = real & (found == len(self.words))
+
+        def sums(values: np.ndarray) -> np.ndarray:
+            return np.bincount(place, values[code], len(texts))
+
+        others = np.flatnonzero(rare[code])
+        pairs, times = np.unique(place[others] * len(words) + code[others], return_counts=True)
+        begins = pa.array(np.searchsorted(pairs, np.arange(len(texts) + 1) * len(words)), pa.int32())
+        return {
+            "n_tokens": sums(real).astype(np.int64) + 1,
+            "n_known": sums(real & ~rare).astype(np.int64) + (self.ends > 0),
+            "base": sums(self.logs[found]) + np.log10(self.ends + 1),
+            "rare": pa.ListArray.from_arrays(begins, words.take(pa.array(pairs % len(words)))),
+            "times": pa.ListArray.from_arrays(begins, pa.array(times, pa.int64())),
+        }
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score each text with a model trained on all texts that are not ``held_out``.
 
@@ -397,36 +462,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     model = fit_language_model(train, counts)
     shared = spark.sparkContext.broadcast((tuple(model.weights), *model[1:]))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, *rest = shared.value
         model, row = LanguageModel(Weights(*weights), *rest), TaskContext.get().partitionId() << 40
-        number, known = WordIds(model.ids), model.known
-        logs = {word: float(np.log10(n + 1)) for word, n in known.items()}
+        number, known = WordIds(model.ids), KnownWords(model.known)
         # By word number; starts and words that are not frequent count nothing.
         frequent = np.zeros(START + 1)
-        frequent[: len(model.ids)] = [logs.get(word, 0) for word in model.ids]
+        frequent[: len(model.ids)] = [np.log10(model.known.get(word, 0) + 1) for word in model.ids]
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
-                stream, begins = _stream(some["text"], number)
-                scores = np.add.reduceat(_log10_model(model, stream), begins)
+            for at in range(0, len(batch), COUNTED_TEXTS):
+                some = batch.slice(at, COUNTED_TEXTS)
                 # The model has no place for single words but the frequent ones: others take their share of a path.
-                scores -= np.add.reduceat(frequent[np.minimum(stream, START)], begins)
-                out = []
-                for text, by_model in zip(some["text"], scores):
-                    words = Counter(tokens_of(text))
-                    found = list(map(logs.get, words, repeat(0.0)))
-                    base, size = sumprod(found, words.values()), words.total()
-                    rare = {word: words[word] for word, log in zip(words, found) if not log}
-                    out.append((row, size, size - sum(rare.values()), base, by_model + base, list(rare), list(rare.values())))
-                    row += 1
-                names = ["row", "n_tokens", "n_known", "base", "model", "rare", "times"]
-                yield pd.concat([some[["doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(out, columns=names)], axis=1)
+                by_model = np.concatenate([
+                    np.add.reduceat(_log10_model(model, stream) - frequent[np.minimum(stream, START)], begins)
+                    for stream, begins in _streams(some.column("text").to_pylist(), number)
+                ])
+                counted = known.count(some.column("text"))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": some.column("doc_id"), "held_out": some.column("held_out"),
+                    "row": np.arange(row, row + len(some)), "model": by_model + counted["base"], **counted,
+                })
+                row += len(some)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_known long, base double, model double"
+    schema = f"doc_id {kind}, held_out boolean, row long, model double, n_tokens long, n_known long, base double"
     # Row numbers hold only for this run of the tasks, so they are written before anything is joined by them.
-    scored = docs.mapInPandas(score, schema + ", rare array<binary>, times array<long>").checkpoint()
+    scored = docs.mapInArrow(score, schema + ", rare array<binary>, times array<long>").checkpoint()
     rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))))
     rare = rare.toDF("row", "word", "times").join(counts, "word").groupBy("row")
     rare = rare.agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("extra"))

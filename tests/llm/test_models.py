@@ -2,10 +2,12 @@
 
 import math
 import os
+import pickle
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -236,3 +238,40 @@ def test_words_are_counted_as_they_are_split(spark):
     found = {bytes(r.word): r.n for r in language_model.count_words(docs).collect()}
     assert found == Counter(word for text in texts for word in language_model.tokens_of(text))
     assert language_model.count_words(docs.limit(0)).where("n > 0").isEmpty()
+
+
+def test_draws_follow_the_softmax_of_their_scores():
+    """Weights and priors add up, and every choice comes up as often as its share says, unlikely ones too."""
+    rng, rows, parts = np.random.default_rng(3), language_model.CACHED_ROWS, language_model.PARTS
+    weights, priors = rng.integers(-3 * parts, 3 * parts, 32).astype(np.int16), np.log(rng.dirichlet(np.ones(32)))
+    draw, total = language_model.drawer(rng), np.tile(weights, (rows, 1))
+    drawn = np.concatenate([draw(total, (priors * parts).astype(np.float32)[None], None) for _ in range(2000)])
+    share = np.exp(weights / parts + priors)
+    share /= share.sum()
+    found = np.bincount(drawn, minlength=32) / len(drawn)
+    assert found == pytest.approx(share, rel=0.05, abs=2e-4)
+
+
+def test_words_of_many_texts_are_looked_up_at_once():
+    texts = ["", None, " \t a  A\x0bb\x0c\r\n", "É é\x1cé\u00a0x\u2003y \x00 a b zz zz", *(r[1] for r in ROWS), "zz a"]
+    known = {b"": 9, b"a": 5, "é".encode(): 1, b"the": 30}
+    found = language_model.KnownWords(known).count(pa.array(texts, pa.string()))
+    rare, times = found["rare"].to_pylist(), found["times"].to_pylist()
+    for i, text in enumerate(texts):
+        words = Counter(language_model.tokens_of(text))
+        assert dict(zip(rare[i], times[i], strict=True)) == {w: n for w, n in words.items() if w not in known}
+        assert (found["n_tokens"][i], found["n_known"][i]) == (words.total(), sum(words[w] for w in known))
+        assert found["base"][i] == pytest.approx(sum(words[w] * math.log10(n + 1) for w, n in known.items()))
+    nothing = language_model.KnownWords({}).count(pa.array([None, "a"], pa.string()))
+    assert nothing["n_known"].tolist() == [0, 0] and nothing["n_tokens"].tolist() == [1, 2]
+
+
+def test_weights_from_another_process_train_like_new_ones():
+    """In-place sums are fast only with numpy's own type object, which arrays lose on their way to a worker."""
+    start, priors = language_model.START, [np.full((32**step, 32), -np.log(32), np.float32) for step in range(3)]
+    new = language_model.Weights(np.zeros((1024, 32), np.int16), priors)
+    sent = language_model.Weights(*pickle.loads(pickle.dumps(tuple(new), protocol=5)))
+    stream = np.array([start] * 3 + [40, 50, 60] * 1000)
+    (table, *_), (other, *_) = (language_model.train_on(weights, iter([stream])) for weights in (new, sent))
+    assert np.array_equal(table, other) and table.any() and not sent.table.any()
+    assert other.dtype is np.dtype(np.int16)
